@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import reports as rep
+from sensorlake.plans import pipeline as pipe
 from sensorlake.session import configure, run_dir
+from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 
 # Default report parameters: the report day ("as of"), the day before it,
@@ -230,3 +233,146 @@ def scan_stored_anomalies(
     """Stored anomaly rows of a day range, dt and hour kept as text."""
     df = _stored(spark, root)
     return df.where((F.col("dt") >= since) & (F.col("dt") <= until))
+
+
+# ------------------------------------------------------------- landing zone
+
+# The landing hours of the sample period, as yyyy-MM-ddTHH.
+FIRST_HOUR = "2024-03-04T00"
+LAST_HOUR = "2024-03-06T23"
+
+
+def _objects(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return table(spark, root, "landing_objects")
+
+
+def list_landing_objects(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    return land.list_landing_objects(_objects(spark, root), start, end)
+
+
+def ingest_landing_objects(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_landing_objects(_objects(spark, root))
+
+
+def ingest_object_report(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_object_report(_objects(spark, root))
+
+
+def ingest_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_jsonl(_objects(spark, root))
+
+
+def ingest_json_array(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_json_array(_objects(spark, root))
+
+
+def ingest_concatenated_json(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_concatenated_json(_objects(spark, root))
+
+
+def ingest_csv(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_csv(_objects(spark, root))
+
+
+def ingest_gzip_objects(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_gzip_objects(_objects(spark, root))
+
+
+def ingest_lossy_utf8(spark: SparkSession, root: str) -> DataFrame:
+    return land.ingest_lossy_utf8(_objects(spark, root))
+
+
+# ------------------------------------------------------- alerts and status
+
+
+def top_devices_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return al.top_devices_per_hour(anomalies(spark, root))
+
+
+def alert_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return al.alert_summaries(anomalies(spark, root))
+
+
+def alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    return al.alert_messages(al.alert_summaries(anomalies(spark, root)))
+
+
+def hour_status(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    raw = _readings(spark, root)
+    cur_rows = cur.curate_readings(raw)
+    return al.hour_status(
+        spark, start, end, raw, cur.required_columns_check(raw), cur_rows, det.detect_anomalies(cur_rows)
+    )
+
+
+def run_hours(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    """The whole hourly job over the landing objects, into a fresh output folder."""
+    return pipe.run_hours(spark, _objects(spark, root), run_dir(spark, "run-hours"), start, end)
+
+
+def merge_anomalies(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    """Merge a fresh detection over the readings into the stored anomalies table.
+
+    The stored table is first laid out as a dt/hour-partitioned folder (as it
+    lives in storage); the merge then rewrites only the affected hours.
+    """
+    table_root = run_dir(spark, "anomalies-merge")
+    tbl.write_partitioned(_stored(spark, root), table_root)
+    raw = _readings(spark, root)
+    cur_rows = cur.curate_readings(raw)
+    new = det.detect_anomalies(cur_rows)
+    status = al.hour_status(spark, start, end, raw, cur.required_columns_check(raw), cur_rows, new)
+    return pipe.write_merge(spark, table_root, new, status)
+
+
+# ------------------------------------------------------------------ catalog
+
+DATABASE = "iotdb"
+
+
+def _registered_tables(spark: SparkSession, root: str) -> tuple[str, str]:
+    base = run_dir(spark, "warehouse")
+    curated_root, anomalies_root = f"{base}/iot/curated", f"{base}/iot/anomalies"
+    tbl.write_partitioned(curated(spark, root), curated_root)
+    tbl.write_partitioned(_stored(spark, root), anomalies_root)
+    return curated_root, anomalies_root
+
+
+def register_tables(spark: SparkSession, root: str, database: str = DATABASE) -> DataFrame:
+    """Create the database and both external tables, register partitions, describe them."""
+    curated_root, anomalies_root = _registered_tables(spark, root)
+    tbl.create_database(spark, database, curated_root.rsplit("/iot/", 1)[0])
+    tbl.create_curated_table(spark, curated_root, f"{database}.{tbl.CURATED_TABLE}")
+    tbl.create_anomalies_table(spark, anomalies_root, f"{database}.{tbl.ANOMALIES_TABLE}")
+    for t in (tbl.CURATED_TABLE, tbl.ANOMALIES_TABLE):
+        tbl.repair_partitions(spark, f"{database}.{t}")
+    return tbl.describe_columns(spark, f"{database}.{tbl.CURATED_TABLE}").unionByName(
+        tbl.describe_columns(spark, f"{database}.{tbl.ANOMALIES_TABLE}")
+    )
+
+
+def show_table_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Partitions registered for both tables after writing them (fresh tables per call)."""
+    curated_root, anomalies_root = _registered_tables(spark, root)
+    suffix = curated_root.rsplit("/", 3)[-3].rsplit("-", 1)[-1]
+    c, a = f"{tbl.CURATED_TABLE}_{suffix}", f"{tbl.ANOMALIES_TABLE}_{suffix}"
+    tbl.create_curated_table(spark, curated_root, c)
+    tbl.create_anomalies_table(spark, anomalies_root, a)
+    for t in (c, a):
+        tbl.repair_partitions(spark, t)
+    parts = tbl.show_partitions(spark, c).unionByName(tbl.show_partitions(spark, a))
+    return parts.select(
+        F.regexp_replace("table_name", "_" + suffix + "$", "").alias("table_name"), "partition"
+    )
+
+
+def add_partition(spark: SparkSession, root: str, dt: str = REPORT_DAY, hour: str = "05") -> DataFrame:
+    """Register one partition of a fresh anomalies table, twice; read what is visible."""
+    anomalies_root = run_dir(spark, "anomalies-table")
+    tbl.write_partitioned(_stored(spark, root), anomalies_root)
+    name = f"{tbl.ANOMALIES_TABLE}_{anomalies_root.rsplit('-', 1)[-1]}"
+    tbl.create_anomalies_table(spark, anomalies_root, name)
+    tbl.add_partition(spark, name, dt, hour)
+    tbl.add_partition(spark, name, dt, hour)
+    return spark.table(name)
