@@ -24,6 +24,9 @@ from sensorlake.plans import pipeline as pipe
 from sensorlake.session import configure, run_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
+from sensorlake.streaming import jobs as sj
+from sensorlake.streaming import messages as sm
+from sensorlake.streaming import windows as sw
 
 # Default report parameters: the report day ("as of"), the day before it,
 # and the first landing day of the sample period.
@@ -376,3 +379,64 @@ def add_partition(spark: SparkSession, root: str, dt: str = REPORT_DAY, hour: st
     tbl.add_partition(spark, name, dt, hour)
     tbl.add_partition(spark, name, dt, hour)
     return spark.table(name)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _message_stream(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return sj.message_stream(spark, root, "messages.parquet")
+
+
+def stream_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Decode and curate the message stream into a checkpointed Parquet sink."""
+    run = run_dir(spark, "stream-readings")
+    sj.run_to_files(sm.stream_readings(_message_stream(spark, root)), f"{run}/data", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/data")
+
+
+def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that cannot become readings, written to their own table."""
+    run = run_dir(spark, "quarantine")
+    sj.run_to_files(sm.quarantine_bad_messages(_message_stream(spark, root)), f"{run}/data", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/data")
+
+
+def land_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stream written into hourly landing folders by arrival hour, read back."""
+    run = run_dir(spark, "landed")
+    sj.land_stream(_message_stream(spark, root), f"{run}/data", f"{run}/checkpoint")
+    return sj.read_landed(spark, f"{run}/data").select(
+        "sequence_number", "timestamp", "device_id", "sensor_a", "sensor_b", "sensor_c", "location", "dt", "hour", "fields"
+    )
+
+
+def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Windowed streaming detection, emitted once per closed event-time hour."""
+    run = run_dir(spark, "stream-anomalies")
+    readings = sm.stream_readings(_message_stream(spark, root))
+    sj.stream_anomalies_to_files(readings, f"{run}/data", f"{run}/checkpoint")
+    return sj.read_anomalies(spark, f"{run}/data")
+
+
+def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for each closed window of the streaming detection."""
+    run = run_dir(spark, "stream-alerts")
+    anomalies_stream = sw.stream_anomalies(sm.stream_readings(_message_stream(spark, root)))
+    sj.write_stream_alerts(anomalies_stream, f"{run}/data", f"{run}/checkpoint", f"{run}/anomalies")
+    return spark.read.parquet(f"{run}/data").select(
+        "dt", "hour", "hour_start", "count", "max_abs_robust_z", "top_devices", "uri", "threshold", "subject"
+    )
+
+
+def stream_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival hour: messages, decodable, curated and distinct devices."""
+    run = run_dir(spark, "stream-quality")
+    sj.write_stream_quality(_message_stream(spark, root), f"{run}/data", f"{run}/checkpoint")
+    return sj.read_stream_quality(spark, f"{run}/data")
+
+
+def publish_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Curated readings as keyed JSON messages, ready for a message sink."""
+    return sm.publish_readings(curated(spark, root))
