@@ -297,3 +297,75 @@ def approx_active_devices(curated: DataFrame, relative_error: float = 0.02) -> D
     return curated.groupBy("dt").agg(
         F.approx_count_distinct("device_id", rsd=relative_error).alias("approx_devices")
     )
+
+
+# Reference SQL (DuckDB) for the reports, over views named ``readings`` and
+# ``stored_anomalies``, with the default report days. Used to test the plans.
+def _reference_sql() -> dict[str, str]:
+    from sensorlake.operators.curate import CURATED_READINGS_SQL
+
+    c = f"WITH curated AS ({CURATED_READINGS_SQL}) "
+    day, prev = "2024-03-06", "2024-03-05"
+    a = "stored_anomalies"
+    band = (
+        "CASE WHEN abs(robust_z) BETWEEN 3 AND 4 THEN 'Low (3-4)' "
+        "WHEN abs(robust_z) > 4 AND abs(robust_z) <= 6 THEN 'Medium (4-6)' "
+        "WHEN abs(robust_z) > 6 AND abs(robust_z) <= 8 THEN 'High (6-8)' "
+        "WHEN abs(robust_z) > 8 THEN 'Critical (>8)' END"
+    )
+    return {
+        "recent_readings": c + f"SELECT * FROM curated WHERE dt = '{day}' ORDER BY timestamp DESC NULLS LAST, "
+        "device_id NULLS LAST, sensor_a NULLS LAST, sensor_b NULLS LAST, sensor_c NULLS LAST, location NULLS LAST, "
+        "dt, hour LIMIT 10",
+        "recent_anomalies": f"SELECT * FROM {a} WHERE dt = '{day}' ORDER BY timestamp DESC NULLS LAST, "
+        "device_id NULLS LAST, sensor_a, sensor_b, sensor_c, metric, median, mad, robust_z, dt, hour LIMIT 10",
+        "daily_record_counts": c + "SELECT dt, count(*) AS record_count FROM curated GROUP BY dt",
+        "anomalies_by_hour": f"SELECT dt, hour, count(*) AS anomaly_count FROM {a} WHERE dt = '{day}' GROUP BY dt, hour",
+        "top_anomalous_devices": f"SELECT device_id, count(*) AS anomaly_count FROM {a} WHERE dt = '{day}' "
+        "GROUP BY device_id ORDER BY anomaly_count DESC, device_id NULLS LAST LIMIT 10",
+        "anomalies_by_metric": f"SELECT metric, count(*) AS anomaly_count FROM {a} WHERE dt = '{day}' GROUP BY metric",
+        "most_severe_anomalies": f"SELECT device_id, metric, robust_z, timestamp FROM {a} WHERE dt = '{day}' "
+        "AND NOT isnan(robust_z) AND abs(robust_z) > 5.0 ORDER BY abs(robust_z) DESC, device_id NULLS LAST, "
+        "metric NULLS LAST, robust_z, timestamp NULLS LAST LIMIT 20",
+        "hourly_anomaly_trend": f"SELECT dt, hour, count(*) AS anomaly_count, avg(abs(robust_z)) AS avg_severity "
+        f"FROM {a} WHERE dt >= '{prev}' GROUP BY dt, hour",
+        "daily_anomaly_summary": f"SELECT dt, count(*) AS total_anomalies, count(DISTINCT device_id) AS affected_devices, "
+        f"avg(abs(robust_z)) AS avg_severity, max(abs(robust_z)) AS max_severity FROM {a} GROUP BY dt",
+        "silent_devices": c + f"SELECT DISTINCT device_id, location FROM curated WHERE dt = '{prev}' "
+        f"AND device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM curated WHERE dt = '{day}')",
+        "sensor_distribution": c + "SELECT dt, avg(sensor_a) AS avg_sensor_a, stddev_samp(sensor_a) AS stddev_sensor_a, "
+        "min(sensor_a) AS min_sensor_a, max(sensor_a) AS max_sensor_a, avg(sensor_b) AS avg_sensor_b, "
+        "stddev_samp(sensor_b) AS stddev_sensor_b, avg(sensor_c) AS avg_sensor_c, stddev_samp(sensor_c) AS stddev_sensor_c "
+        f"FROM curated WHERE dt >= '{prev}' GROUP BY dt",
+        "severity_distribution": f"SELECT {band} AS severity_level, count(*) AS anomaly_count FROM {a} "
+        f"WHERE dt = '{day}' GROUP BY 1",
+        "anomaly_timeseries": f"SELECT timestamp, count(*) AS anomaly_count FROM {a} WHERE dt = '{day}' GROUP BY timestamp",
+        "sensor_timeseries": c + "SELECT timestamp, avg(sensor_a) AS avg_sensor_a, avg(sensor_b) AS avg_sensor_b, "
+        f"avg(sensor_c) AS avg_sensor_c FROM curated WHERE dt = '{day}' GROUP BY timestamp",
+        "total_anomalies_today": f"SELECT count(*) AS total_anomalies FROM {a} WHERE dt = '{day}'",
+        "active_devices_today": c + f"SELECT count(DISTINCT device_id) AS active_devices FROM curated WHERE dt = '{day}'",
+        "table_row_counts": c + f"SELECT 'iot_curated' AS table_name, count(*) AS row_count FROM curated WHERE dt = '{day}' "
+        f"UNION ALL SELECT 'iot_anomalies', count(*) FROM {a} WHERE dt = '{day}'",
+        "data_quality": c + "SELECT dt, hour, count(*) AS total_records, count(DISTINCT device_id) AS unique_devices, "
+        "CAST(count(*) FILTER (WHERE sensor_a IS NULL) AS BIGINT) AS null_sensor_a, "
+        "CAST(count(*) FILTER (WHERE sensor_b IS NULL) AS BIGINT) AS null_sensor_b, "
+        "CAST(count(*) FILTER (WHERE sensor_c IS NULL) AS BIGINT) AS null_sensor_c "
+        f"FROM curated WHERE dt = '{day}' GROUP BY dt, hour",
+        "partition_volume": c + "SELECT dt, hour, count(*) AS record_count, count(*) * 100 AS estimated_bytes "
+        "FROM curated GROUP BY dt, hour",
+        "device_health": c + f"""SELECT c.device_id, c.location,
+  CAST(count(*) FILTER (WHERE c.device_id IS NOT NULL) AS BIGINT) AS total_readings,
+  CAST(count(a.metric) AS BIGINT) AS anomaly_count,
+  CASE WHEN count(*) FILTER (WHERE c.device_id IS NOT NULL) = 0 THEN NULL
+       ELSE round(CAST(100 * count(a.metric) AS DECIMAL(38, 10))
+                  / count(*) FILTER (WHERE c.device_id IS NOT NULL), 2)::DOUBLE END AS anomaly_rate_percent
+FROM curated c LEFT JOIN {a} a ON c.device_id = a.device_id AND c.dt = a.dt AND c.hour = a.hour
+WHERE c.dt = '{day}' GROUP BY c.device_id, c.location""",
+        "scan_stored_anomalies": f"SELECT * FROM {a} WHERE dt >= '2024-03-04' AND dt <= '{prev}'",
+        "recent_critical_anomalies": f"SELECT timestamp, device_id, metric, robust_z FROM {a} WHERE dt = '{day}' "
+        "AND NOT isnan(robust_z) AND abs(robust_z) > 6.0 ORDER BY timestamp DESC NULLS LAST, device_id NULLS LAST, "
+        "metric NULLS LAST, robust_z LIMIT 50",
+    }
+
+
+REPORT_REFERENCE_SQL = _reference_sql()

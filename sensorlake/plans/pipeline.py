@@ -5,8 +5,8 @@ scores them, writes both tables and the alerts, and reports each hour's
 outcome. Hours are independent: a range run writes the same rows as running
 each hour alone, and a rerun gives the same tables.
 
-Stages are separated by written tables, not by caching: the parsed raw rows
-go to a staging folder, and detection reads the curated table back. A lost
+Stages are separated by written tables, not by caching: each run stages its
+raw, curated and anomaly rows in a fresh folder and reads them back. A lost
 executor then costs at most one stage, and the Python parsing runs once.
 """
 
@@ -21,6 +21,7 @@ from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.schema import ANOMALY_SCHEMA, CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA
+from sensorlake.session import run_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 
@@ -43,10 +44,6 @@ class RunLayout:
     def alerts(self) -> str:
         return f"{self.root.rstrip('/')}/iot/alerts"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root.rstrip('/')}/_staging/raw"
-
 
 def _in_range(start: str, end: str) -> F.Column:
     slot = F.concat(F.col("dt"), F.lit("T"), F.col("hour"))
@@ -77,37 +74,37 @@ def run_hours(
     status``. Hours that end with no rows or no anomalies are cleared in the
     tables they have nothing for; ``no_data`` and ``missing_columns`` hours
     are left untouched. A failed write raises.
+
+    Every stage is first written to a fresh staging folder of this run (in
+    the session's shared work folder) and read back from there, so the
+    statistics, statuses and alerts see exactly this run's rows, never rows
+    an earlier run left in the tables.
     """
     layout = RunLayout(out_root)
+    staging = run_dir(spark, "run-staging")
     listed = land.list_landing_objects(objects, start, end)
-    raw = stage_raw(spark, objects, start, end, layout.staging)
-
-    curated = cur.curate_readings(raw)
-    tbl.write_partitioned(curated, layout.curated)
-    curated_back = tbl.scan_curated(spark, layout.curated).where(_in_range(start, end))
-    # Only hours processed in this run: those with raw rows now.
-    processed = raw.select("dt", "hour").distinct()
-    curated_run = curated_back.join(F.broadcast(processed), list(PARTITION_COLUMNS), "left_semi")
+    raw = stage_raw(spark, objects, start, end, f"{staging}/raw")
 
-    anomalies = det.detect_anomalies(curated_run, threshold)
-    tbl.write_partitioned(anomalies, layout.anomalies, sort_by=("timestamp",))
-    anomalies_run = (
-        tbl.scan_anomalies(spark, layout.anomalies)
-        .where(_in_range(start, end))
-        .join(F.broadcast(processed), list(PARTITION_COLUMNS), "left_semi")
-    )
+    tbl.write_partitioned(cur.curate_readings(raw), f"{staging}/curated")
+    curated = tbl.scan_curated(spark, f"{staging}/curated")
+    tbl.write_partitioned(det.detect_anomalies(curated, threshold), f"{staging}/anomalies", sort_by=("timestamp",))
+    anomalies = tbl.scan_anomalies(spark, f"{staging}/anomalies")
 
     checks = cur.required_columns_check(raw)
-    status = al.hour_status(spark, start, end, raw, checks, curated_run, anomalies_run, objects=listed)
+    status = al.hour_status(spark, start, end, raw, checks, curated, anomalies, objects=listed)
     # One row per hour of the range: small enough to bring to the driver.
     outcome = status.collect()
-    clear_curated = [(r.dt, r.hour) for r in outcome if r.status == al.NO_ROWS]
-    clear_anomalies = [(r.dt, r.hour) for r in outcome if r.status in (al.NO_ROWS, al.NO_ANOMALIES)]
-    tbl.clear_hours(spark, layout.curated, clear_curated, CURATED_SCHEMA)
-    tbl.clear_hours(spark, layout.anomalies, clear_anomalies, ANOMALY_SCHEMA)
 
-    messages = al.alert_messages(al.alert_summaries(anomalies_run, threshold, layout.anomalies))
-    write_alerts(messages, layout.alerts)
+    tbl.write_partitioned(curated, layout.curated)
+    tbl.write_partitioned(anomalies, layout.anomalies, sort_by=("timestamp",))
+    tbl.clear_hours(spark, layout.curated, [(r.dt, r.hour) for r in outcome if r.status == al.NO_ROWS], CURATED_SCHEMA)
+    tbl.clear_hours(
+        spark,
+        layout.anomalies,
+        [(r.dt, r.hour) for r in outcome if r.status in (al.NO_ROWS, al.NO_ANOMALIES)],
+        ANOMALY_SCHEMA,
+    )
+    write_alerts(al.alert_messages(al.alert_summaries(anomalies, threshold, layout.anomalies)), layout.alerts)
 
     return spark.createDataFrame(
         [(r.dt, r.hour, r.objects, r.raw_rows, r.curated_rows, r.anomaly_rows, r.status) for r in outcome],

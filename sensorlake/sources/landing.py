@@ -14,6 +14,8 @@ large landing zones parallelize across objects.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +79,8 @@ def list_landing_objects(
     ``start``/``end`` are ``yyyy-MM-ddTHH`` (inclusive). Objects at any depth
     below an hour folder are listed; folder markers (keys ending in "/") are not.
     """
-    under = F.col("object_key").startswith(prefix.rstrip("/") + "/dt=")
+    # Keys from a table start with the prefix; paths from storage hold it after a "/".
+    under = F.col("object_key").rlike("(^|/)" + re.escape(prefix.rstrip("/") + "/dt="))
     listed = with_landing_hour(objects.where(under & ~F.col("object_key").endswith("/")))
     slot = F.concat("dt", F.lit("T"), "hour")
     return listed.where((F.col("dt") != "") & (slot >= start) & (slot <= end)).select(
