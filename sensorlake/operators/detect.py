@@ -119,10 +119,12 @@ def device_hour_baselines(
     return stats.select(*keys, "n", F.inline(entries)).select(*keys, "metric", "n", "median", "mad")
 
 
-def _score(with_median: DataFrame, stats: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Rows with ``mad_<m>`` and ``z_<m>`` for each metric (wide form)."""
-    mads = stats.select(*keys, *[f"mad_{m}" for m in metrics])
-    scored = with_median.join(mads, list(keys), "inner")
+def _score(rows: DataFrame, stats: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Rows with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` for each metric (wide form).
+
+    One join of the rows with the per-group statistics (a row per group).
+    """
+    scored = _non_null_keys(rows, keys).join(stats.drop("n"), list(keys), "inner")
     for m in metrics:
         z = (F.lit(MAD_SCALE) * (F.col(m) - F.col(f"median_{m}"))) / F.col(f"mad_{m}")
         scored = scored.withColumn(f"z_{m}", z)
@@ -136,8 +138,8 @@ def score_readings(
     median_fn: MedianFn = exact_median,
 ) -> DataFrame:
     """Every scored row once, with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` columns."""
-    with_median, stats = group_statistics(curated, keys, metrics, median_fn)
-    return _score(with_median, stats, list(keys), metrics)
+    _, stats = group_statistics(curated, keys, metrics, median_fn)
+    return _score(curated, stats, list(keys), metrics)
 
 
 def _unpivot(scored: DataFrame, metrics: Sequence[str], value_col: bool) -> Column:
@@ -164,8 +166,7 @@ def robust_scores(
     median_fn: MedianFn = exact_median,
 ) -> DataFrame:
     """The signed score of every reading on every metric, flagged or not."""
-    with_median, stats = group_statistics(curated, keys, metrics, median_fn)
-    scored = _score(with_median, stats, keys, metrics)
+    scored = score_readings(curated, keys, metrics, median_fn)
     return scored.select(
         "timestamp", "device_id", "dt", "hour", _unpivot(scored, metrics, value_col=True)
     ).select("timestamp", "device_id", "dt", "hour", "metric", "value", "median", "mad", "robust_z")

@@ -21,7 +21,7 @@ from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import reports as rep
 from sensorlake.plans import pipeline as pipe
-from sensorlake.session import configure, run_dir
+from sensorlake.session import configure, run_dir, spread, work_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 from sensorlake.streaming import jobs as sj
@@ -42,7 +42,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return table(spark, root, "readings")
+    return spread(table(spark, root, "readings"))
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +55,16 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
     return cur.curate_readings(_readings(spark, root))
 
 
+def curated_once(spark: SparkSession, root: str) -> DataFrame:
+    """Curated rows, materialized once in the shared checkpoint folder.
+
+    Scoring reads its input several times (statistics, then the rows again);
+    a reliable checkpoint parses the raw text once and cuts the lineage.
+    """
+    work_dir(spark)
+    return curated(spark, root).checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- curation
 
 
@@ -93,16 +103,16 @@ def data_quality_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_hour_baselines(spark: SparkSession, root: str) -> DataFrame:
-    return det.device_hour_baselines(curated(spark, root))
+    return det.device_hour_baselines(curated_once(spark, root))
 
 
 def robust_scores(spark: SparkSession, root: str) -> DataFrame:
-    return det.robust_scores(curated(spark, root))
+    return det.robust_scores(curated_once(spark, root))
 
 
 def anomalies(spark: SparkSession, root: str, threshold: float = det.DEFAULT_THRESHOLD) -> DataFrame:
     """Anomaly rows derived from the raw readings (not written)."""
-    return det.detect_anomalies(curated(spark, root), threshold)
+    return det.detect_anomalies(curated_once(spark, root), threshold)
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -113,20 +123,20 @@ def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_by_event_hour(spark: SparkSession, root: str) -> DataFrame:
-    return det.detect_by_event_hour(cur.event_hour_partition(curated(spark, root)))
+    return det.detect_by_event_hour(cur.event_hour_partition(curated_once(spark, root)))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return det.threshold_sweep(curated(spark, root))
+    return det.threshold_sweep(curated_once(spark, root))
 
 
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
-    base = det.device_hour_baselines(curated(spark, root), median_fn=det.approx_median())
+    base = det.device_hour_baselines(curated_once(spark, root), median_fn=det.approx_median())
     return base.select("dt", "hour", "device_id", "metric", "n", F.col("median").alias("approx_median"))
 
 
 def approx_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
-    return det.detect_anomalies(curated(spark, root), median_fn=det.approx_median())
+    return det.detect_anomalies(curated_once(spark, root), median_fn=det.approx_median())
 
 
 # ----------------------------------------------------------------- reports
@@ -173,7 +183,7 @@ def device_health(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataF
 
 
 def device_health_per_reading(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
-    return rep.device_health_per_reading(curated(spark, root), dt)
+    return rep.device_health_per_reading(curated_once(spark, root), dt)
 
 
 def silent_devices(
@@ -247,7 +257,7 @@ LAST_HOUR = "2024-03-06T23"
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return table(spark, root, "landing_objects")
+    return spread(table(spark, root, "landing_objects"))
 
 
 def list_landing_objects(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
@@ -303,7 +313,7 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_status(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
     raw = _readings(spark, root)
-    cur_rows = cur.curate_readings(raw)
+    cur_rows = curated_once(spark, root)
     return al.hour_status(
         spark, start, end, raw, cur.required_columns_check(raw), cur_rows, det.detect_anomalies(cur_rows)
     )
@@ -323,7 +333,7 @@ def merge_anomalies(spark: SparkSession, root: str, start: str = FIRST_HOUR, end
     table_root = run_dir(spark, "anomalies-merge")
     tbl.write_partitioned(_stored(spark, root), table_root)
     raw = _readings(spark, root)
-    cur_rows = cur.curate_readings(raw)
+    cur_rows = curated_once(spark, root)
     new = det.detect_anomalies(cur_rows)
     status = al.hour_status(spark, start, end, raw, cur.required_columns_check(raw), cur_rows, new)
     return pipe.write_merge(spark, table_root, new, status)

@@ -6,7 +6,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC so that day and hour strings are the same
 # everywhere, adaptive execution so that small statistic tables are broadcast
@@ -55,3 +55,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one job run."""
     base = work_dir(spark).rstrip("/")
     return posixpath.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    A large input already has many splits and is returned unchanged (no
+    shuffle). A small one, such as a single-row-group file, would otherwise
+    run its per-row parsing in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
