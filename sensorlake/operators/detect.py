@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.operators.median import exact_medians_by_selection
 from sensorlake.schema import ANOMALY_COLUMNS, GROUP_KEYS, METRICS
 
 DEFAULT_THRESHOLD = 3.5
@@ -39,6 +40,10 @@ ZERO_MAD_SUBSTITUTE = 1e-9
 
 MedianFn = Callable[[Column], Column]
 
+# Groups with more rows than this are scored with the bounded-memory exact
+# median (see ``operators.median``) when the strategy is "auto".
+HOT_GROUP_ROWS = 2_000_000
+
 
 def exact_median(c: Column) -> Column:
     """Exact, interpolated median."""
@@ -62,20 +67,37 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.max("n")).first()[0] or 0
+
+
 def group_statistics(
     rows: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
     median_fn: MedianFn = exact_median,
-) -> tuple[DataFrame, DataFrame]:
+    strategy: str = "auto",
+    hot_rows: int = HOT_GROUP_ROWS,
+    accuracy: int = 10000,
+) -> tuple[DataFrame | None, DataFrame]:
     """Median and MAD of each metric per group.
 
     Returns ``(with_median, stats)``: the rows with ``median_<m>`` columns
-    attached, and one row per group with ``n``, ``median_<m>``, ``mad_<m>``.
-    Rows with a null key are not scored.
+    attached (None for the selection strategy), and one row per group with
+    ``n``, ``median_<m>``, ``mad_<m>``. Rows with a null key are not scored.
+
+    ``strategy`` picks how exact medians are found: "aggregate" (Spark's
+    ``median``; memory per group grows with its distinct values), "selection"
+    (bounded memory, see ``operators.median``), or "auto": selection when the
+    largest group has more than ``hot_rows`` rows, which costs one small
+    aggregation to find out.
     """
     keys = list(keys)
     rows = _non_null_keys(rows, keys)
+    if median_fn is exact_median and strategy != "aggregate":
+        if strategy == "selection" or _largest_group(rows, keys) > hot_rows:
+            return None, _selection_statistics(rows, keys, metrics, accuracy)
     medians = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         *[median_fn(F.col(m)).alias(f"median_{m}") for m in metrics],
@@ -98,14 +120,43 @@ def group_statistics(
     return with_median, stats
 
 
+def _selection_statistics(rows: DataFrame, keys: list[str], metrics: Sequence[str], accuracy: int) -> DataFrame:
+    """Group statistics with the bounded-memory exact median, in long form per metric."""
+    long = rows.select(
+        *keys,
+        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])),
+    )
+    gkeys = keys + ["metric"]
+    medians = exact_medians_by_selection(long, gkeys, "value", accuracy)
+    devs = long.join(medians.select(*gkeys, "median"), gkeys, "inner").select(
+        *gkeys, F.abs(F.col("value") - F.col("median")).alias("dev")
+    )
+    mads = exact_medians_by_selection(devs, gkeys, "dev", accuracy).select(*gkeys, F.col("median").alias("raw_mad"))
+    per_metric = medians.join(mads, gkeys, "inner")
+    return per_metric.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        *[F.max(F.when(F.col("metric") == m, F.col("median"))).alias(f"median_{m}") for m in metrics],
+        *[
+            F.max(
+                F.when(
+                    F.col("metric") == m,
+                    F.when(F.col("raw_mad") == 0, F.lit(ZERO_MAD_SUBSTITUTE)).otherwise(F.col("raw_mad")),
+                )
+            ).alias(f"mad_{m}")
+            for m in metrics
+        ],
+    )
+
+
 def device_hour_baselines(
     curated: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
     median_fn: MedianFn = exact_median,
+    **strategy,
 ) -> DataFrame:
     """One row per group and metric: ``n``, ``median`` and ``mad``."""
-    _, stats = group_statistics(curated, keys, metrics, median_fn)
+    _, stats = group_statistics(curated, keys, metrics, median_fn, **strategy)
     entries = F.array(
         *[
             F.struct(
@@ -136,9 +187,14 @@ def score_readings(
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
     median_fn: MedianFn = exact_median,
+    **strategy,
 ) -> DataFrame:
-    """Every scored row once, with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` columns."""
-    _, stats = group_statistics(curated, keys, metrics, median_fn)
+    """Every scored row once, with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` columns.
+
+    ``strategy`` options (``strategy``, ``hot_rows``, ``accuracy``) go to
+    ``group_statistics``.
+    """
+    _, stats = group_statistics(curated, keys, metrics, median_fn, **strategy)
     return _score(curated, stats, list(keys), metrics)
 
 
@@ -192,13 +248,14 @@ def detect_anomalies(
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
     median_fn: MedianFn = exact_median,
+    **strategy,
 ) -> DataFrame:
     """The anomalies table: one row per (reading, offending metric).
 
     ``keys`` default to the landing hour and device. Columns follow the
     anomalies table; ``dt``/``hour`` are the group's hour columns.
     """
-    scored = score_readings(curated, keys, metrics, median_fn)
+    scored = score_readings(curated, keys, metrics, median_fn, **strategy)
     return (
         scored.where(any_flagged(threshold, metrics))
         .select("timestamp", "device_id", *metrics, "dt", "hour", _unpivot(scored, metrics, value_col=False))
