@@ -34,20 +34,23 @@ def sorted_median(sorted_values: Column) -> Column:
     return F.when(lo == hi, lo).otherwise(F.lit(0.5) * lo + F.lit(0.5) * hi)
 
 
-def _window_stats(readings: Column, m: str) -> tuple[Column, Column]:
-    values = F.array_sort(F.transform(readings, lambda r: r[m]))
-    med = sorted_median(values)
-    devs = F.array_sort(F.transform(values, lambda x: F.abs(x - med)))
-    raw_mad = sorted_median(devs)
-    mad = F.when(raw_mad == 0, F.lit(ZERO_MAD_SUBSTITUTE)).otherwise(raw_mad)
-    return med, mad
+def _field(name: str):
+    return lambda r: r[name]
+
+
+def _deviations(sorted_values: Column, median: Column) -> Column:
+    """|x - median| for every value; the median is evaluated once per group."""
+    return F.zip_with(sorted_values, F.array_repeat(median, F.size(sorted_values)), lambda x, m: F.abs(x - m))
 
 
 def stream_anomalies(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Anomaly rows per closed one-hour event-time window and device.
 
     ``readings`` are curated stream readings (``stream_readings``), batch or
-    streaming. Rows with a null timestamp or device are not scored.
+    streaming. Rows with a null timestamp or device are not scored. Each
+    closed group is handled once: its values are sorted per metric, the
+    median and MAD are read off the sorted arrays, and the group's readings
+    are then exploded and scored with plain column arithmetic.
     """
     rows = (
         readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
@@ -60,40 +63,54 @@ def stream_anomalies(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     groups = rows.groupBy(F.window("timestamp", WINDOW).alias("w"), "device_id").agg(
         F.collect_list(F.struct("timestamp", *METRICS)).alias("readings")
     )
-    stats = []
-    for m in METRICS:
-        med, mad = _window_stats(F.col("readings"), m)
-        stats += [med.alias(f"median_{m}"), mad.alias(f"mad_{m}")]
-    scored = groups.select(
+    keys = ["dt", "hour", "device_id"]
+    sorted_groups = groups.select(
         F.date_format("w.start", "yyyy-MM-dd").alias("dt"),
         F.date_format("w.start", "HH").alias("hour"),
         "device_id",
         "readings",
-        *stats,
+        *[F.array_sort(F.transform("readings", _field(m))).alias(f"sorted_{m}") for m in METRICS],
+    )
+    with_medians = sorted_groups.select(
+        *keys,
+        "readings",
+        *[F.col(f"sorted_{m}") for m in METRICS],
+        *[sorted_median(F.col(f"sorted_{m}")).alias(f"median_{m}") for m in METRICS],
+    )
+    stats = with_medians.select(
+        *keys,
+        "readings",
+        *[F.col(f"median_{m}") for m in METRICS],
+        *[
+            sorted_median(F.array_sort(_deviations(F.col(f"sorted_{m}"), F.col(f"median_{m}")))).alias(f"raw_mad_{m}")
+            for m in METRICS
+        ],
+    )
+    per_reading = stats.select(
+        *keys,
+        *[F.col(f"median_{m}") for m in METRICS],
+        *[
+            F.when(F.col(f"raw_mad_{m}") == 0, F.lit(ZERO_MAD_SUBSTITUTE)).otherwise(F.col(f"raw_mad_{m}")).alias(f"mad_{m}")
+            for m in METRICS
+        ],
+        F.inline("readings"),
     )
-    entries = F.flatten(
-        F.transform(
-            "readings",
-            lambda r: F.array(
-                *[
-                    F.struct(
-                        r["timestamp"].alias("timestamp"),
-                        r["sensor_a"].alias("sensor_a"),
-                        r["sensor_b"].alias("sensor_b"),
-                        r["sensor_c"].alias("sensor_c"),
-                        F.lit(m).alias("metric"),
-                        F.col(f"median_{m}").alias("median"),
-                        F.col(f"mad_{m}").alias("mad"),
-                        ((F.lit(MAD_SCALE) * (r[m] - F.col(f"median_{m}"))) / F.col(f"mad_{m}")).alias("robust_z"),
-                    )
-                    for m in METRICS
-                ]
-            ),
+    entries = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(m).alias("metric"),
+                    F.col(f"median_{m}").alias("median"),
+                    F.col(f"mad_{m}").alias("mad"),
+                    ((F.lit(MAD_SCALE) * (F.col(m) - F.col(f"median_{m}"))) / F.col(f"mad_{m}")).alias("robust_z"),
+                )
+                for m in METRICS
+            ]
         )
     )
     z = F.col("robust_z")
     return (
-        scored.select("dt", "hour", "device_id", F.inline(entries))
+        per_reading.select("timestamp", "device_id", *METRICS, "dt", "hour", entries)
         .where(~F.isnan(z) & (F.abs(z) >= F.lit(float(threshold))))
         .select(*ANOMALY_COLUMNS)
     )
