@@ -3,8 +3,9 @@
 A message carries one reading as a UTF-8 JSON object (no trailing newline),
 keyed by device. Decoding is JVM-side: bytes are made valid UTF-8 (each bad
 sequence becomes U+FFFD), the text must be exactly one JSON object, and each
-field is read from the parsed variant with its JSON type, so a number and a
-numeric string are told apart where it matters.
+field is read from the parsed variant. Sensors and timestamps go through the
+text rules whatever their JSON type (a number's text always parses as that
+number, a boolean's never does); device and location must be JSON strings.
 
 All functions here are plain DataFrame transformations and work on a batch
 or a streaming DataFrame alike; ``streaming.jobs`` wires them to sources,
@@ -22,8 +23,6 @@ from sensorlake.schema import METRICS, READING_FIELDS
 NOT_JSON_OBJECT = "not_json_object"
 MISSING_SENSOR = "missing_sensor"
 
-_NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-
 
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
@@ -44,10 +43,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     second = F.variant_get(wrapped, "$[1]", "variant")
-    decoded = (
-        wrapped.isNotNull()
-        & second.isNull()
-        & F.coalesce(_type_of(first).startswith("OBJECT"), F.lit(False))
+    # One element that starts with "{" is one JSON object.
+    decoded = F.coalesce(
+        wrapped.isNotNull() & second.isNull() & text.rlike(r"^\s*\{"),
+        F.lit(False),
     )
     return (
         messages.withColumn("text", text)
@@ -61,35 +60,41 @@ def _string_field(name: str) -> Column:
     return F.when(_type_of(f) == "STRING", F.variant_get(f, "$", "string"))
 
 
-def _sensor_field(name: str) -> Column:
-    f = _field(F.col("payload"), name)
-    t = _type_of(f)
-    return (
-        F.when(t == "STRING", parse_sensor(F.variant_get(f, "$", "string")))
-        .when(t.rlike(_NUMERIC_TYPES), F.variant_get(f, "$", "double"))
-    )
-
-
 def _text_field(name: str) -> Column:
-    """A field as text: strings unchanged, numbers as text, null or absent as null."""
-    f = _field(F.col("payload"), name)
-    return F.when(_type_of(f) != "VOID", F.variant_get(f, "$", "string"))
+    """A field as text: strings unchanged, numbers and booleans as their text, null or absent as null."""
+    return F.variant_get(F.col("payload"), f"$.{name}", "string")
 
 
 def typed_messages(decoded: DataFrame) -> DataFrame:
-    """Decoded messages with typed reading fields (sensors null when missing)."""
-    sensors = {m: _sensor_field(m) for m in METRICS}
-    return decoded.select(
+    """Decoded messages with typed reading fields (sensors null when missing).
+
+    The field texts are extracted from the variant once, in their own
+    projection, and parsed from there: the text rules look at their input
+    several times, and each look must not walk the variant again.
+    """
+    texts = decoded.select(
         "sequence_number",
         "shard_id",
         "arrival_time",
         "data",
         "decoded",
-        parse_timestamp(_string_field("timestamp")).alias("timestamp"),
+        _text_field("timestamp").alias("_timestamp"),
         _string_field("device_id").alias("device_id"),
-        *[F.when(~F.isnan(c), c).alias(m) for m, c in sensors.items()],
+        *[_text_field(m).alias(f"_{m}") for m in METRICS],
         _string_field("location").alias("location"),
     )
+    sensors = {m: parse_sensor(f"_{m}") for m in METRICS}
+    return texts.select(
+        "sequence_number",
+        "shard_id",
+        "arrival_time",
+        "data",
+        "decoded",
+        parse_timestamp("_timestamp").alias("timestamp"),
+        "device_id",
+        *[F.when(~F.isnan(c), c).alias(m) for m, c in sensors.items()],
+        "location",
+    )
 
 
 def _complete() -> Column:
@@ -99,34 +104,48 @@ def _complete() -> Column:
     return cond
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """Rows meeting ``condition``, as the given columns.
+
+    Written as a generator over a one-element (or null) array instead of a
+    filter: a filter on computed columns is pushed below their projection
+    with every expression inlined into each condition, and the message
+    parse would then run once per condition instead of once per row.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def stream_readings(messages: DataFrame) -> DataFrame:
     """Curated readings of the decodable messages whose three sensors parse.
 
     Resent copies of a message each give a row (no deduplication).
     """
     typed = typed_messages(decode_messages(messages))
-    return typed.where(_complete()).select(
-        "sequence_number", "shard_id", "arrival_time", "timestamp", "device_id", *METRICS, "location"
-    )
+    cols = ["sequence_number", "shard_id", "arrival_time", "timestamp", "device_id", *METRICS, "location"]
+    return keep_where(typed, _complete(), [F.col(c) for c in cols])
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not become readings, with the reason, data unchanged."""
     typed = typed_messages(decode_messages(messages))
     reason = F.when(~F.col("decoded"), F.lit(NOT_JSON_OBJECT)).otherwise(F.lit(MISSING_SENSOR))
-    return typed.where(~_complete()).select("sequence_number", "arrival_time", reason.alias("reason"), "data")
+    return keep_where(
+        typed, ~_complete(), [F.col("sequence_number"), F.col("arrival_time"), reason.alias("reason"), F.col("data")]
+    )
 
 
 def landing_rows(messages: DataFrame) -> DataFrame:
     """Decodable messages as uncleaned landing rows, dt and hour of arrival."""
-    decoded = decode_messages(messages).where("decoded")
-    return decoded.select(
-        "sequence_number",
+    decoded = decode_messages(messages)
+    cols = [
+        F.col("sequence_number"),
         *[_text_field(f).alias(f) for f in READING_FIELDS],
         utc_day("arrival_time").alias("dt"),
         utc_hour("arrival_time").alias("hour"),
         F.json_object_keys("text").alias("fields"),
-    )
+    ]
+    return keep_where(decoded, F.col("decoded"), cols)
 
 
 def message_quality(messages: DataFrame) -> DataFrame:
