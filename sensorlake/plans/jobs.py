@@ -308,7 +308,12 @@ def alert_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_messages(spark: SparkSession, root: str) -> DataFrame:
-    return al.alert_messages(al.alert_summaries(anomalies(spark, root)))
+    """Alert messages, published one per alerting hour and read back from the sink."""
+    out = run_dir(spark, "alerts")
+    pipe.write_alerts(al.alert_messages(al.alert_summaries(anomalies(spark, root))), out)
+    return spark.read.schema("subject string, body string, dt string, hour string").json(out).select(
+        "dt", "hour", "subject", "body"
+    )
 
 
 def hour_status(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
@@ -448,5 +453,7 @@ def stream_data_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Curated readings as keyed JSON messages, ready for a message sink."""
-    return sm.publish_readings(curated(spark, root))
+    """Curated readings as keyed JSON messages, written to a message sink and read back."""
+    out = run_dir(spark, "published")
+    sj.write_messages(sm.publish_readings(curated(spark, root)), out)
+    return spark.read.schema("key string, value binary").parquet(out)

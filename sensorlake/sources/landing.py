@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions import records as rec
+from sensorlake.functions.jsontext import field_text, keep_where, parse_one_object
 from sensorlake.schema import RAW_COLUMNS, READING_FIELDS
 
 LANDING_PREFIX = "iot/ingest"
@@ -124,15 +125,73 @@ def _with_suffix(objects: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
     return objects.where(cond)
 
 
+def json_lines(lines: DataFrame) -> DataFrame:
+    """JVM-side JSON Lines parsing of ``(object_key, line)`` rows.
+
+    Adds ``blank`` and ``ok`` (the trimmed line is exactly one JSON object)
+    and, for good lines, the six reading fields as text and the object's keys.
+    """
+    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
+    ok, payload = parse_one_object(F.col("_text"))
+    staged = lines.select("object_key", trimmed.alias("_text"))
+    return staged.select(
+        "object_key",
+        (F.col("_text") == "").alias("blank"),
+        ok.alias("ok"),
+        *[field_text(payload, f).alias(f) for f in READING_FIELDS],
+        F.when(ok, F.json_object_keys("_text")).alias("fields"),
+    )
+
+
+def _plain_jsonl_lines(objects: DataFrame) -> DataFrame:
+    """Lines of uncompressed JSON Lines objects, split on the JVM (bad bytes become U+FFFD)."""
+    plain = objects.where(F.col("object_key").endswith(".jsonl"))
+    text = F.make_valid_utf8(F.col("body").cast("string"))
+    return plain.select("object_key", F.explode(F.split(text, r"\r\n|\r|\n")).alias("line"))
+
+
+def _good_lines(parsed: DataFrame) -> DataFrame:
+    rows = keep_where(
+        parsed,
+        F.col("ok"),
+        [F.col("object_key"), *[F.col(f) for f in READING_FIELDS], F.col("fields")],
+    )
+    return with_landing_hour(rows.withColumn("source_file", F.col("object_key"))).select(*RAW_COLUMNS)
+
+
 def ingest_jsonl(objects: DataFrame) -> DataFrame:
-    """JSON Lines objects (``.jsonl``/``.jsonl.gz``): one row per line that is one JSON object."""
-    return raw_rows(parse_objects(_with_suffix(objects, JSONL_SUFFIXES), rec.JSONL))
+    """JSON Lines objects (``.jsonl``/``.jsonl.gz``): one row per line that is one JSON object.
+
+    Uncompressed objects are split into lines and parsed on the JVM, line by
+    line; gzipped ones need the whole-object decode (a truncated stream
+    yields nothing) and go through the per-object helper.
+    """
+    from_plain = _good_lines(json_lines(_plain_jsonl_lines(objects)))
+    gz = objects.where(F.col("object_key").endswith(".jsonl.gz"))
+    return from_plain.unionByName(raw_rows(parse_objects(gz, rec.JSONL)))
+
+
+def read_jsonl_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Splittable JSON Lines reader for uncompressed files in storage.
+
+    Spark's text source splits large files across tasks; each line is parsed
+    on the JVM. Returns raw reading rows with ``source_file`` the file path.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("line"))
+    return _good_lines(json_lines(lines))
 
 
 def jsonl_skipped_lines(objects: DataFrame) -> DataFrame:
     """Per JSON Lines object: rows read and non-blank lines skipped."""
-    parsed = parse_objects(_with_suffix(objects, JSONL_SUFFIXES), rec.JSONL)
-    return parsed.where(F.col("kind") == "object").select("object_key", "records", "skipped_lines", "readable")
+    plain = json_lines(_plain_jsonl_lines(objects)).groupBy("object_key").agg(
+        F.count_if("ok").alias("records"),
+        F.count_if(~F.col("blank") & ~F.col("ok")).alias("skipped_lines"),
+        F.lit(True).alias("readable"),
+    )
+    gz = parse_objects(objects.where(F.col("object_key").endswith(".jsonl.gz")), rec.JSONL)
+    return plain.unionByName(
+        gz.where(F.col("kind") == "object").select("object_key", "records", "skipped_lines", "readable")
+    )
 
 
 def ingest_json_array(objects: DataFrame) -> DataFrame:

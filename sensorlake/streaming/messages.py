@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.jsontext import field_string, field_text, keep_where, parse_one_object
 from sensorlake.functions.parsing import parse_sensor, parse_timestamp, utc_day, utc_hour
 from sensorlake.schema import METRICS, READING_FIELDS
 
@@ -24,45 +25,19 @@ NOT_JSON_OBJECT = "not_json_object"
 MISSING_SENSOR = "missing_sensor"
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``text``, ``decoded`` (exactly one JSON object) and ``payload`` (variant).
-
-    The text is wrapped in brackets before parsing and must come back as a
-    one-element array of objects: that rejects trailing junk and several
-    objects back to back, which a bare parse would ignore.
-    """
+    """Add ``text``, ``decoded`` (exactly one JSON object) and ``payload`` (variant)."""
     text = F.make_valid_utf8(F.col("data").cast("string"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    # One element that starts with "{" is one JSON object.
-    decoded = F.coalesce(
-        wrapped.isNotNull() & second.isNull() & text.rlike(r"^\s*\{"),
-        F.lit(False),
-    )
-    return (
-        messages.withColumn("text", text)
-        .withColumn("decoded", decoded)
-        .withColumn("payload", F.when(F.col("decoded"), first))
-    )
+    ok, payload = parse_one_object(F.col("text"))
+    return messages.withColumn("text", text).withColumn("decoded", ok).withColumn("payload", payload)
 
 
-def _string_field(name: str) -> Column:
-    f = _field(F.col("payload"), name)
-    return F.when(_type_of(f) == "STRING", F.variant_get(f, "$", "string"))
+def _text_field(name: str) -> Column:
+    return field_text(F.col("payload"), name)
 
 
-def _text_field(name: str) -> Column:
-    """A field as text: strings unchanged, numbers and booleans as their text, null or absent as null."""
-    return F.variant_get(F.col("payload"), f"$.{name}", "string")
+def _string_field(name: str) -> Column:
+    return field_string(F.col("payload"), name)
 
 
 def typed_messages(decoded: DataFrame) -> DataFrame:
@@ -104,18 +79,6 @@ def _complete() -> Column:
     return cond
 
 
-def keep_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
-    """Rows meeting ``condition``, as the given columns.
-
-    Written as a generator over a one-element (or null) array instead of a
-    filter: a filter on computed columns is pushed below their projection
-    with every expression inlined into each condition, and the message
-    parse would then run once per condition instead of once per row.
-    """
-    row = F.struct(*columns)
-    return df.select(F.inline(F.when(condition, F.array(row))))
-
-
 def stream_readings(messages: DataFrame) -> DataFrame:
     """Curated readings of the decodable messages whose three sensors parse.
 

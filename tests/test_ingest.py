@@ -120,3 +120,36 @@ def test_format_specific_readers(spark):
     assert [(r.device_id, r.sensor_a, r.fields) for r in land.ingest_csv(objects).collect()] == [
         ("d7", "1", ["sensor_a", "device_id"])
     ]
+
+
+def test_jvm_json_lines_equal_object_parse(spark, sf001):
+    from collections import Counter
+
+    from sensorlake.plans import jobs
+
+    objects = jobs.table(spark, sf001, "landing_objects")
+
+    def key(r):
+        def num(x):
+            try:
+                return float(x)
+            except (TypeError, ValueError):
+                return x
+
+        return (r.source_file, r.timestamp, r.device_id, num(r.sensor_a), num(r.sensor_b), num(r.sensor_c),
+                r.location, r.dt, r.hour, tuple(r.fields))
+
+    jvm = Counter(map(key, land.ingest_jsonl(objects).collect()))
+    python = Counter(
+        map(key, land.raw_rows(land.parse_objects(land._with_suffix(objects, land.JSONL_SUFFIXES), rec.JSONL)).collect())
+    )
+    assert jvm == python and sum(jvm.values()) > 0
+
+
+def test_read_jsonl_files_splits_lines(spark, tmp_path):
+    path = tmp_path / "dt=2024-03-06" / "hour=05" / "a.jsonl"
+    path.parent.mkdir(parents=True)
+    path.write_text(f"{j(A)}\n\n  {j(B)}  \njunk\n{j(A)}{j(B)}\n")
+    rows = land.read_jsonl_files(spark, str(path)).collect()
+    assert sorted(r.device_id for r in rows) == ["d1", "d2"]
+    assert {(r.dt, r.hour) for r in rows} == {("2024-03-06", "05")}
