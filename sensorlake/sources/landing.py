@@ -50,13 +50,15 @@ PARSED_SCHEMA = (
 _KEY_PATTERN = r"dt=(\d{4}-\d{2}-\d{2})/hour=(\d{2})/"
 
 
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Objects stored under ``root`` at any depth, as landing-object rows.
+def read_landing_folder(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Objects stored under one or more folders at any depth, as landing-object rows.
 
-    ``object_key`` is the path relative to ``root``'s parent layout, i.e. the
-    part from ``dt=`` on is what the readers rely on.
+    ``object_key`` is the file's full path; the readers rely only on its
+    ``dt=…/hour=…/`` part. Zero-byte files yield no row from Spark's file
+    sources.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    paths = [root] if isinstance(root, str) else list(root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     return files.select(
         F.col("path").alias("object_key"),
         F.col("length").alias("size_bytes"),
@@ -65,6 +67,38 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hour_folders(root: str, start: str, end: str) -> list[str]:
+    """The ``dt=…/hour=…`` folder of every hour from ``start`` to ``end`` (``yyyy-MM-ddTHH``)."""
+    from datetime import datetime, timedelta
+
+    t = datetime.strptime(start, "%Y-%m-%dT%H")
+    stop = datetime.strptime(end, "%Y-%m-%dT%H")
+    folders = []
+    while t <= stop:
+        folders.append(f"{root.rstrip('/')}/dt={t:%Y-%m-%d}/hour={t:%H}")
+        t += timedelta(hours=1)
+    return folders
+
+
+def scan_landing(spark: SparkSession, root: str, start: str, end: str) -> DataFrame | None:
+    """Objects under the landing folders of a range of hours, at any depth.
+
+    Only the range's hour folders are read, so a large landing zone is never
+    listed as a whole; folders that do not exist are left out (an hour with
+    no objects is not an error). Returns None when no hour folder exists.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    existing = []
+    for folder in hour_folders(root, start, end):
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(conf).exists(path):
+            existing.append(folder)
+    if not existing:
+        return None
+    return read_landing_folder(spark, existing)
+
+
 def with_landing_hour(df: DataFrame, key_col: str = "object_key") -> DataFrame:
     """Add ``dt`` and ``hour`` taken from the key's ``dt=…/hour=…/`` folders."""
     return df.withColumn("dt", F.regexp_extract(key_col, _KEY_PATTERN, 1)).withColumn(

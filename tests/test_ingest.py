@@ -153,3 +153,18 @@ def test_read_jsonl_files_splits_lines(spark, tmp_path):
     rows = land.read_jsonl_files(spark, str(path)).collect()
     assert sorted(r.device_id for r in rows) == ["d1", "d2"]
     assert {(r.dt, r.hour) for r in rows} == {("2024-03-06", "05")}
+
+
+def test_scan_landing_reads_only_existing_hours(spark, tmp_path):
+    root = tmp_path / "iot" / "ingest"
+    deep = root / "dt=2024-03-06" / "hour=05" / "gw1"
+    deep.mkdir(parents=True)
+    (deep / "a.jsonl").write_text(j(A) + "\n" + j(B))
+    (root / "dt=2024-03-06" / "hour=07").mkdir(parents=True)
+    (root / "dt=2024-03-06" / "hour=07" / "b.json").write_text(j(C))
+    (root / "dt=2024-03-06" / "hour=09").mkdir(parents=True)
+    (root / "dt=2024-03-06" / "hour=09" / "c.json").write_text(j(C))
+    objects = land.scan_landing(spark, str(root), "2024-03-06T04", "2024-03-06T08")
+    rows = land.ingest_landing_objects(objects).collect()
+    assert sorted((r.device_id, r.hour) for r in rows) == [("d1", "05"), ("d2", "05"), ("d}{3", "07")]
+    assert land.scan_landing(spark, str(root), "2024-03-07T00", "2024-03-07T01") is None
