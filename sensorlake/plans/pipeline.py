@@ -50,12 +50,20 @@ def _in_range(start: str, end: str) -> F.Column:
     return (slot >= start) & (slot <= end)
 
 
+def stage(df: DataFrame, path: str, schema) -> DataFrame:
+    """Write a run's intermediate rows once and read them back (cuts the lineage).
+
+    Staged rows are always read back whole, so they are not partitioned.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def stage_raw(spark: SparkSession, objects: DataFrame, start: str, end: str, staging: str) -> DataFrame:
     """Parse the range's objects once and keep the raw rows as a staging table."""
     listed = land.with_landing_hour(objects.where(~F.col("object_key").endswith("/")))
     in_range = listed.where((F.col("dt") != "") & _in_range(start, end)).select("object_key", "body")
-    tbl.write_partitioned(land.ingest_landing_objects(in_range), staging)
-    return spark.read.schema(RAW_SCHEMA).option("basePath", staging).parquet(staging)
+    return stage(land.ingest_landing_objects(in_range), staging, RAW_SCHEMA)
 
 
 def run_hours(
@@ -85,10 +93,8 @@ def run_hours(
     listed = land.list_landing_objects(objects, start, end)
     raw = stage_raw(spark, objects, start, end, f"{staging}/raw")
 
-    tbl.write_partitioned(cur.curate_readings(raw), f"{staging}/curated")
-    curated = tbl.scan_curated(spark, f"{staging}/curated")
-    tbl.write_partitioned(det.detect_anomalies(curated, threshold), f"{staging}/anomalies", sort_by=("timestamp",))
-    anomalies = tbl.scan_anomalies(spark, f"{staging}/anomalies")
+    curated = stage(cur.curate_readings(raw), f"{staging}/curated", CURATED_SCHEMA)
+    anomalies = stage(det.detect_anomalies(curated, threshold), f"{staging}/anomalies", ANOMALY_SCHEMA)
 
     checks = cur.required_columns_check(raw)
     status = al.hour_status(spark, start, end, raw, checks, curated, anomalies, objects=listed)
