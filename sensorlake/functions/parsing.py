@@ -57,12 +57,6 @@ def parse_timestamp(c: Column | str) -> Column:
     )
 
 
-def is_missing_number(c: Column | str) -> Column:
-    """True for null and NaN, the two ways a sensor value can be missing."""
-    col = _col(c)
-    return col.isNull() | F.isnan(col)
-
-
 def utc_day(ts: Column | str) -> Column:
     """yyyy-MM-dd of a timestamp (the session time zone is UTC in every job)."""
     return F.date_format(_col(ts), "yyyy-MM-dd")

@@ -175,3 +175,55 @@ WHERE t.sensor_a IS NOT NULL AND NOT isnan(t.sensor_a)
   AND t.sensor_b IS NOT NULL AND NOT isnan(t.sensor_b)
   AND t.sensor_c IS NOT NULL AND NOT isnan(t.sensor_c)
 """
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+WITH seen AS (
+  SELECT dt, hour,
+         bool_or(list_contains(fields, 'timestamp')) AS has_timestamp,
+         bool_or(list_contains(fields, 'device_id')) AS has_device_id,
+         bool_or(list_contains(fields, 'sensor_a')) AS has_sensor_a,
+         bool_or(list_contains(fields, 'sensor_b')) AS has_sensor_b,
+         bool_or(list_contains(fields, 'sensor_c')) AS has_sensor_c
+  FROM readings GROUP BY dt, hour
+)
+SELECT dt, hour,
+       list_filter([CASE WHEN NOT has_timestamp THEN 'timestamp' END, CASE WHEN NOT has_device_id THEN 'device_id' END,
+                    CASE WHEN NOT has_sensor_a THEN 'sensor_a' END, CASE WHEN NOT has_sensor_b THEN 'sensor_b' END,
+                    CASE WHEN NOT has_sensor_c THEN 'sensor_c' END], lambda x: x IS NOT NULL) AS missing,
+       has_timestamp AND has_device_id AND has_sensor_a AND has_sensor_b AND has_sensor_c AS ok
+FROM seen
+"""
+
+LATE_READINGS_BY_HOUR_SQL = f"""
+WITH curated AS ({CURATED_READINGS_SQL}),
+c AS (SELECT *, CAST(dt || ' ' || hour || ':00:00' AS TIMESTAMP) AS hs FROM curated)
+SELECT dt, hour, count(*) AS rows,
+       count(*) FILTER (WHERE timestamp < hs) AS late,
+       count(*) FILTER (WHERE timestamp >= hs + INTERVAL 1 HOUR) AS early,
+       count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamp
+FROM c GROUP BY dt, hour
+"""
+
+DUPLICATE_READINGS_BY_HOUR_SQL = """
+WITH per AS (
+  SELECT dt, hour, count(*) AS copies FROM readings
+  GROUP BY dt, hour, timestamp, device_id, sensor_a, sensor_b, sensor_c, location
+)
+SELECT dt, hour, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_readings,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated
+FROM per GROUP BY dt, hour
+"""
+
+DATA_QUALITY_RAW_SQL = f"""
+WITH typed AS ({TYPED_READINGS_SQL})
+SELECT dt, hour, count(*) AS total_records, count(DISTINCT device_id) AS unique_devices,
+       count(*) FILTER (WHERE sensor_a IS NULL OR isnan(sensor_a)) AS null_sensor_a,
+       count(*) FILTER (WHERE sensor_b IS NULL OR isnan(sensor_b)) AS null_sensor_b,
+       count(*) FILTER (WHERE sensor_c IS NULL OR isnan(sensor_c)) AS null_sensor_c
+FROM typed GROUP BY dt, hour
+"""
+
+EVENT_HOUR_PARTITION_SQL = f"""
+WITH typed AS ({TYPED_READINGS_SQL})
+SELECT *, strftime(timestamp, '%Y-%m-%d') AS event_dt, strftime(timestamp, '%H') AS event_hour FROM typed
+"""

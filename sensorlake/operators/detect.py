@@ -308,20 +308,21 @@ def _median_of_sorted(lst: str, n: str) -> str:
     return f"(({lst})[({n} + 1) // 2] + ({lst})[{n} // 2 + 1]) / 2"
 
 
-def _detect_sql(curated_sql: str, keys: str = "dt, hour, device_id", where: str = "device_id IS NOT NULL") -> str:
-    metrics = METRICS
+def _scored_sql(curated_sql: str, keys: str = "dt, hour, device_id", where: str = "device_id IS NOT NULL") -> str:
+    """CTEs ending in ``unpivoted``: every scored reading and metric with value, median, mad, robust_z."""
     med = ",\n  ".join(
-        _median_of_sorted(f"list_sort(list({m}))", "count(*)") + f" AS median_{m}" for m in metrics
+        _median_of_sorted(f"list_sort(list({m}))", "count(*)") + f" AS median_{m}" for m in METRICS
     )
     mad = ",\n  ".join(
         f"CASE WHEN {_median_of_sorted(f'list_sort(list(abs({m} - median_{m})))', 'count(*)')} = 0 THEN 1e-9 "
         f"ELSE {_median_of_sorted(f'list_sort(list(abs({m} - median_{m})))', 'count(*)')} END AS mad_{m}"
-        for m in metrics
+        for m in METRICS
     )
     unions = "\nUNION ALL\n".join(
-        f"SELECT timestamp, device_id, sensor_a, sensor_b, sensor_c, '{m}' AS metric, median_{m} AS median, "
-        f"mad_{m} AS mad, 0.6745 * ({m} - median_{m}) / mad_{m} AS robust_z, dt, hour FROM scored"
-        for m in metrics
+        f"SELECT timestamp, device_id, sensor_a, sensor_b, sensor_c, '{m}' AS metric, {m} AS value, n, "
+        f"median_{m} AS median, mad_{m} AS mad, 0.6745 * ({m} - median_{m}) / mad_{m} AS robust_z, dt, hour "
+        "FROM scored"
+        for m in METRICS
     )
     return f"""
 WITH curated AS ({curated_sql}),
@@ -335,10 +336,16 @@ mads AS (SELECT {keys},
   FROM with_med GROUP BY {keys}),
 scored AS (SELECT * FROM with_med JOIN mads USING ({keys})),
 unpivoted AS ({unions})
-SELECT * FROM unpivoted WHERE NOT isnan(robust_z) AND abs(robust_z) >= {{threshold}}
 """
 
 
+def _detect_sql(curated_sql: str, keys: str = "dt, hour, device_id", where: str = "device_id IS NOT NULL") -> str:
+    return _scored_sql(curated_sql, keys, where) + (
+        "SELECT timestamp, device_id, sensor_a, sensor_b, sensor_c, metric, median, mad, robust_z, dt, hour "
+        "FROM unpivoted WHERE NOT isnan(robust_z) AND abs(robust_z) >= {threshold}"
+    )
+
+
 def _curated_sql() -> str:
     from sensorlake.operators.curate import CURATED_READINGS_SQL
 
@@ -347,3 +354,28 @@ def _curated_sql() -> str:
 
 # Reference SQL (DuckDB) for the anomalies derived from a ``readings`` view.
 DETECT_ANOMALIES_SQL = _detect_sql(_curated_sql()).replace("{threshold}", "3.5")
+
+# Reference SQL (DuckDB) for the other detection queries over a ``readings`` view.
+DEVICE_HOUR_BASELINES_SQL = _scored_sql(_curated_sql()) + (
+    "SELECT DISTINCT dt, hour, device_id, metric, n, median, mad FROM unpivoted"
+)
+
+ROBUST_SCORES_SQL = _scored_sql(_curated_sql()) + (
+    "SELECT timestamp, device_id, dt, hour, metric, value, median, mad, robust_z FROM unpivoted"
+)
+
+THRESHOLD_SWEEP_SQL = _scored_sql(_curated_sql()) + """,
+grid AS (SELECT t AS threshold, m AS metric
+         FROM (VALUES (3.0), (3.5), (4.0), (5.0), (6.0), (8.0)) a(t),
+              (VALUES ('sensor_a'), ('sensor_b'), ('sensor_c')) b(m))
+SELECT g.threshold, g.metric,
+       (SELECT count(*) FROM unpivoted u WHERE u.metric = g.metric AND NOT isnan(u.robust_z)
+          AND abs(u.robust_z) >= g.threshold) AS anomaly_count
+FROM grid g
+"""
+
+DETECT_BY_EVENT_HOUR_SQL = _detect_sql(
+    "SELECT timestamp, device_id, sensor_a, sensor_b, sensor_c, location, "
+    f"strftime(timestamp, '%Y-%m-%d') AS dt, strftime(timestamp, '%H') AS hour FROM ({_curated_sql()})",
+    where="device_id IS NOT NULL AND timestamp IS NOT NULL",
+).replace("{threshold}", "3.5")

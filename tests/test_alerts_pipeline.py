@@ -1,10 +1,6 @@
 """Alerts, hour statuses, the hourly pipeline and the anomalies merge."""
 
 import json
-import os
-from datetime import datetime
-
-from pyspark.sql import functions as F
 
 from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur

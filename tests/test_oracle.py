@@ -4,6 +4,9 @@ import os
 
 import pytest
 
+from sensorlake.operators import curate as cur_sql
+from sensorlake.operators import detect as det_sql
+from sensorlake.operators.alerts import ALERT_REFERENCE_SQL
 from sensorlake.operators.curate import CURATED_READINGS_SQL, TYPED_READINGS_SQL
 from sensorlake.operators.detect import DETECT_ANOMALIES_SQL
 from sensorlake.plans import jobs
@@ -38,3 +41,24 @@ def test_detect_anomalies(spark, data_root, scale):
     actual = rows_of(jobs.anomalies(spark, root), list(ANOMALY_COLUMNS))
     expected = duck_rows(DETECT_ANOMALIES_SQL, _tables(root), list(ANOMALY_COLUMNS))
     assert_same_rows(actual, expected, rel=1e-12)
+
+MORE = {
+    "required_columns_check": cur_sql.REQUIRED_COLUMNS_CHECK_SQL,
+    "late_readings_by_hour": cur_sql.LATE_READINGS_BY_HOUR_SQL,
+    "duplicate_readings_by_hour": cur_sql.DUPLICATE_READINGS_BY_HOUR_SQL,
+    "data_quality_raw": cur_sql.DATA_QUALITY_RAW_SQL,
+    "event_hour_partition": cur_sql.EVENT_HOUR_PARTITION_SQL,
+    "device_hour_baselines": det_sql.DEVICE_HOUR_BASELINES_SQL,
+    "robust_scores": det_sql.ROBUST_SCORES_SQL,
+    "threshold_sweep": det_sql.THRESHOLD_SWEEP_SQL,
+    "detect_by_event_hour": det_sql.DETECT_BY_EVENT_HOUR_SQL,
+    **ALERT_REFERENCE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_queries_match_reference_sql(spark, data_root, name):
+    root = os.path.join(data_root, "sf0.01")
+    df = getattr(jobs, name)(spark, root)
+    expected = duck_rows(MORE[name], _tables(root), df.columns)
+    assert_same_rows(rows_of(df), expected, rel=1e-12)

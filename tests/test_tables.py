@@ -1,7 +1,5 @@
 """Partitioned tables: writes replace hours, scans keep text partitions, catalog steps."""
 
-from pyspark.sql import functions as F
-
 from sensorlake.schema import ANOMALY_SCHEMA, CURATED_SCHEMA
 from sensorlake.session import run_dir
 from sensorlake.sources import tables as tbl
