@@ -172,24 +172,18 @@ def silent_devices(curated: DataFrame, prev_dt: str, dt: str) -> DataFrame:
     nothing is certain to be absent and the result is empty.
 
     Planned as a keyed anti join on ``device_id`` (hash-partitioned, so it
-    scales with the number of devices) plus a one-row null guard: the
-    later day's "has a null device" flag is a global aggregate, exactly one
-    row, joined on a constant key. This avoids the nested-loop plan Spark
-    uses for a ``NOT IN`` subquery that is too large to broadcast.
+    scales with the number of devices) plus a null guard: whether the later
+    day has a null device is a scalar subquery, evaluated once and applied as
+    a filter. This avoids the nested-loop plan Spark uses for a ``NOT IN``
+    subquery that is too large to broadcast.
     """
     before = curated.where((F.col("dt") == prev_dt) & F.col("device_id").isNotNull()).select(
         "device_id", "location"
     )
     later_day = curated.where(F.col("dt") == dt)
     later = later_day.where(F.col("device_id").isNotNull()).select("device_id").distinct()
-    guard = later_day.agg(F.coalesce(F.bool_or(F.col("device_id").isNull()), F.lit(False)).alias("has_null"))
-    absent = before.join(later, "device_id", "left_anti").distinct()
-    return (
-        absent.withColumn("_guard_key", F.lit(1))
-        .join(F.broadcast(guard.withColumn("_guard_key", F.lit(1))), "_guard_key", "inner")
-        .where(~F.col("has_null"))
-        .select("device_id", "location")
-    )
+    has_null = later_day.agg(F.coalesce(F.bool_or(F.col("device_id").isNull()), F.lit(False))).scalar()
+    return before.join(later, "device_id", "left_anti").distinct().where(~has_null).select("device_id", "location")
 
 
 def sensor_distribution(curated: DataFrame, since: str) -> DataFrame:
