@@ -21,6 +21,7 @@ from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import reports as rep
 from sensorlake.plans import pipeline as pipe
+from sensorlake.schema import ANOMALY_SCHEMA
 from sensorlake.session import configure, run_dir, spread, work_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
@@ -428,19 +429,22 @@ def land_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Windowed streaming detection, emitted once per closed event-time hour."""
+    """Windowed streaming detection, each closed event-time hour emitted once."""
     run = run_dir(spark, "stream-anomalies")
     readings = sm.stream_readings(_message_stream(spark, root))
-    sj.stream_anomalies_to_files(readings, f"{run}/data", f"{run}/checkpoint")
-    return sj.read_anomalies(spark, f"{run}/data")
+    sw.run_window_detection(spark, readings, f"{run}/data", f"{run}/checkpoint", f"{run}/state")
+    return sw.read_window_output(spark, f"{run}/data", ANOMALY_SCHEMA)
 
 
 def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts for each closed window of the streaming detection."""
+    """Alerts for each closed window of the streaming detection, each written once."""
     run = run_dir(spark, "stream-alerts")
-    anomalies_stream = sw.stream_anomalies(sm.stream_readings(_message_stream(spark, root)))
-    sj.write_stream_alerts(anomalies_stream, f"{run}/data", f"{run}/checkpoint", f"{run}/anomalies")
-    return spark.read.parquet(f"{run}/data").select(
+    readings = sm.stream_readings(_message_stream(spark, root))
+    sw.run_window_detection(
+        spark, readings, f"{run}/data", f"{run}/checkpoint", f"{run}/state",
+        alerts_out=f"{run}/alerts", anomalies_root=f"{run}/data",
+    )
+    return spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/alerts").select(
         "dt", "hour", "hour_start", "count", "max_abs_robust_z", "top_devices", "uri", "threshold", "subject"
     )
 

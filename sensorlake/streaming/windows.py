@@ -1,116 +1,140 @@
 """Robust z-score detection on the reading stream, one event-time hour at a time.
 
-Spark does not run window functions on a stream, so each (hour window,
-device) group is a streaming aggregation that keeps the group's readings in
-state until the window closes. The watermark trails the largest event time
-seen by one hour, so a window [w, w + 1h) is emitted once, in append mode,
-when an event at w + 2h or later has been seen. The median and MAD are then
-computed from the closed group's sorted values with array functions, exactly
-as the batch detection computes them.
-
-Rows that arrive more than three hours after their window opened are left
-out explicitly, so the result does not depend on how the stream is batched.
-State holds every reading of each open window: the exact median needs them.
+A window [w, w + 1h) holds the readings whose event time falls in that UTC
+hour. It closes once an event at w + 2h or later has been seen (the largest
+event time trails by one hour, as a watermark would), and is then scored
+once, with every on-time reading it received, exactly as the batch detection
+scores a landing hour. A reading that arrives more than three hours after
+its window opened is too late and is left out, so the result does not depend
+on how the stream is batched.
+
+The open windows are not kept in the streaming state store: each micro-batch
+stages its on-time readings in a folder of its own (overwritten if the batch
+is retried) and logs the largest event time seen. The windows a batch closes
+are then scored by the batch detection, whose statistics are partial
+aggregates and joins, so a device that sends a large share of the readings
+is spread over many tasks instead of being held in one state entry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.detect import DEFAULT_THRESHOLD, MAD_SCALE, ZERO_MAD_SUBSTITUTE
+from sensorlake.operators import alerts as al
+from sensorlake.operators.detect import DEFAULT_THRESHOLD, detect_anomalies
 from sensorlake.schema import ANOMALY_COLUMNS, METRICS
 
-WINDOW = "1 hour"
-WATERMARK_DELAY = "1 hour"
+CLOSE_AFTER_HOURS = 2
 MAX_ARRIVAL_DELAY_HOURS = 3
 
+STAGED_SCHEMA = (
+    "timestamp timestamp, device_id string, sensor_a double, sensor_b double, sensor_c double, "
+    "arrival_time timestamp, w timestamp, dt string, hour string, batch_id bigint"
+)
 
-def sorted_median(sorted_values: Column) -> Column:
-    """Median of a sorted, non-empty array: the mean of the two middle values."""
-    n = F.size(sorted_values)
-    lo = F.element_at(sorted_values, ((n + 1) / 2).cast("int"))
-    hi = F.element_at(sorted_values, (n / 2).cast("int") + 1)
-    return F.when(lo == hi, lo).otherwise(F.lit(0.5) * lo + F.lit(0.5) * hi)
 
+def window_rows(readings: DataFrame) -> DataFrame:
+    """On-time readings tagged with their window start ``w`` and its dt/hour."""
+    w = F.date_trunc("hour", "timestamp")
+    rows = readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
+    return rows.select(
+        "timestamp",
+        "device_id",
+        *METRICS,
+        "arrival_time",
+        w.alias("w"),
+        F.date_format(w, "yyyy-MM-dd").alias("dt"),
+        F.date_format(w, "HH").alias("hour"),
+    ).where(F.col("arrival_time") <= F.col("w") + F.expr(f"INTERVAL {MAX_ARRIVAL_DELAY_HOURS} HOURS"))
 
-def _field(name: str):
-    return lambda r: r[name]
 
+def closes_between(low: datetime | None, high: datetime | None) -> Column:
+    """Windows that close after event time ``low`` had been seen, and by ``high``."""
+    if high is None:
+        return F.lit(False)
+    closes_at = F.col("w") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS} HOURS")
+    cond = closes_at <= F.lit(high)
+    if low is not None:
+        cond = cond & (closes_at > F.lit(low))
+    return cond
 
-def _deviations(sorted_values: Column, median: Column) -> Column:
-    """|x - median| for every value; the median is evaluated once per group."""
-    return F.zip_with(sorted_values, F.array_repeat(median, F.size(sorted_values)), lambda x, m: F.abs(x - m))
+
+def closed_window_anomalies(
+    rows: DataFrame, low: datetime | None, high: datetime | None, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Anomaly rows of the windows closing between ``low`` and ``high``.
+
+    ``rows`` are window rows (``window_rows``); groups are (window, device).
+    """
+    return detect_anomalies(rows.where(closes_between(low, high)), threshold).select(*ANOMALY_COLUMNS)
 
 
 def stream_anomalies(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Anomaly rows per closed one-hour event-time window and device.
+    """Anomaly rows of every window a finished stream has closed (batch form).
 
-    ``readings`` are curated stream readings (``stream_readings``), batch or
-    streaming. Rows with a null timestamp or device are not scored. Each
-    closed group is handled once: its values are sorted per metric, the
-    median and MAD are read off the sorted arrays, and the group's readings
-    are then exploded and scored with plain column arithmetic.
+    For a table of readings read at once: the windows closed by the largest
+    event time present.
     """
-    rows = (
-        readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
-        .withWatermark("timestamp", WATERMARK_DELAY)
-        .where(
-            F.col("arrival_time")
-            <= F.date_trunc("hour", "timestamp") + F.expr(f"INTERVAL {MAX_ARRIVAL_DELAY_HOURS} HOURS")
-        )
-    )
-    groups = rows.groupBy(F.window("timestamp", WINDOW).alias("w"), "device_id").agg(
-        F.collect_list(F.struct("timestamp", *METRICS)).alias("readings")
-    )
-    keys = ["dt", "hour", "device_id"]
-    sorted_groups = groups.select(
-        F.date_format("w.start", "yyyy-MM-dd").alias("dt"),
-        F.date_format("w.start", "HH").alias("hour"),
-        "device_id",
-        "readings",
-        *[F.array_sort(F.transform("readings", _field(m))).alias(f"sorted_{m}") for m in METRICS],
-    )
-    with_medians = sorted_groups.select(
-        *keys,
-        "readings",
-        *[F.col(f"sorted_{m}") for m in METRICS],
-        *[sorted_median(F.col(f"sorted_{m}")).alias(f"median_{m}") for m in METRICS],
-    )
-    stats = with_medians.select(
-        *keys,
-        "readings",
-        *[F.col(f"median_{m}") for m in METRICS],
-        *[
-            sorted_median(F.array_sort(_deviations(F.col(f"sorted_{m}"), F.col(f"median_{m}")))).alias(f"raw_mad_{m}")
-            for m in METRICS
-        ],
-    )
-    per_reading = stats.select(
-        *keys,
-        *[F.col(f"median_{m}") for m in METRICS],
-        *[
-            F.when(F.col(f"raw_mad_{m}") == 0, F.lit(ZERO_MAD_SUBSTITUTE)).otherwise(F.col(f"raw_mad_{m}")).alias(f"mad_{m}")
-            for m in METRICS
-        ],
-        F.inline("readings"),
-    )
-    entries = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(m).alias("metric"),
-                    F.col(f"median_{m}").alias("median"),
-                    F.col(f"mad_{m}").alias("mad"),
-                    ((F.lit(MAD_SCALE) * (F.col(m) - F.col(f"median_{m}"))) / F.col(f"mad_{m}")).alias("robust_z"),
-                )
-                for m in METRICS
-            ]
-        )
-    )
-    z = F.col("robust_z")
-    return (
-        per_reading.select("timestamp", "device_id", *METRICS, "dt", "hour", entries)
-        .where(~F.isnan(z) & (F.abs(z) >= F.lit(float(threshold))))
-        .select(*ANOMALY_COLUMNS)
-    )
+    rows = window_rows(readings)
+    scored = readings.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
+    high = scored.agg(F.max("timestamp")).first()[0]
+    return closed_window_anomalies(rows, None, high, threshold)
+
+
+def _progress(spark: SparkSession, progress_root: str, batch_id: int) -> datetime | None:
+    """The largest event time logged by earlier batches, or None before the first."""
+    try:
+        log = spark.read.schema("max_ts timestamp, batch_id bigint").parquet(f"{progress_root}/batch_id=*")
+    except Exception:
+        return None
+    return log.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+
+
+def run_window_detection(
+    spark: SparkSession,
+    readings: DataFrame,
+    out: str,
+    checkpoint: str,
+    state_root: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    alerts_out: str | None = None,
+    anomalies_root: str = al.ANOMALIES_FOLDER,
+) -> None:
+    """Run the windowed detection over a stream of curated readings until drained.
+
+    Writes each closed window's anomaly rows once, under ``out/batch_id=N``,
+    and optionally its alert under ``alerts_out/batch_id=N``.
+    """
+    staged_root = f"{state_root.rstrip('/')}/rows"
+    progress_root = f"{state_root.rstrip('/')}/progress"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = window_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
+        low = _progress(spark, progress_root, batch_id)
+        scored = batch.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
+        batch_max = scored.agg(F.max("timestamp")).first()[0]
+        high = max([t for t in (low, batch_max) if t is not None], default=None)
+        spark.createDataFrame([(batch_id, high)], "batch_id bigint, max_ts timestamp").write.mode(
+            "overwrite"
+        ).parquet(f"{progress_root}/batch_id={batch_id}")
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged_root}/batch_id=*")
+        closing = closed_window_anomalies(staged.where(F.col("batch_id") <= batch_id), low, high, threshold)
+        target = f"{out.rstrip('/')}/batch_id={batch_id}"
+        closing.write.mode("overwrite").parquet(target)
+        if alerts_out is not None:
+            written = spark.read.parquet(target)
+            alerts = al.alert_summaries(written, threshold, anomalies_root)
+            alerts.write.mode("overwrite").parquet(f"{alerts_out.rstrip('/')}/batch_id={batch_id}")
+
+    readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+
+
+def read_window_output(spark: SparkSession, out: str, schema) -> DataFrame:
+    """Everything a window detection run has written to ``out``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out)

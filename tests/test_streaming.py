@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import detect as det
-from sensorlake.schema import MESSAGE_SCHEMA
+from sensorlake.schema import ANOMALY_SCHEMA, MESSAGE_SCHEMA
 from sensorlake.session import run_dir
 from sensorlake.streaming import jobs as sj
 from sensorlake.streaming import messages as sm
@@ -112,14 +112,14 @@ def test_streamed_windows_emit_only_closed_windows_and_survive_restart(spark, tm
     schema = readings.schema
     run = run_dir(spark, "test-windows")
     stream = spark.readStream.schema(schema).parquet(src + "/*")
-    sj.stream_anomalies_to_files(stream, f"{run}/data", f"{run}/checkpoint")
-    first = sj.read_anomalies(spark, f"{run}/data").collect()
+    sw.run_window_detection(spark, stream, f"{run}/data", f"{run}/checkpoint", f"{run}/state")
+    first = sw.read_window_output(spark, f"{run}/data", ANOMALY_SCHEMA).collect()
     # Largest event time so far is 06:05, so only the 05:00 window (05+2h <= 06:05? no) may be open.
     assert [r.hour for r in first] == []
     readings.where(F.hour("timestamp") >= 8).write.parquet(src + "/part2")
     stream = spark.readStream.schema(schema).parquet(src + "/*")
-    sj.stream_anomalies_to_files(stream, f"{run}/data", f"{run}/checkpoint")
-    second = sorted((r.hour, r.sensor_a) for r in sj.read_anomalies(spark, f"{run}/data").collect())
+    sw.run_window_detection(spark, stream, f"{run}/data", f"{run}/checkpoint", f"{run}/state")
+    second = sorted((r.hour, r.sensor_a) for r in sw.read_window_output(spark, f"{run}/data", ANOMALY_SCHEMA).collect())
     assert second == [("05", 50.0), ("06", 100.0)]
 
 
