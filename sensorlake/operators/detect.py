@@ -44,6 +44,10 @@ MedianFn = Callable[[Column], Column]
 # median (see ``operators.median``) when the strategy is "auto".
 HOT_GROUP_ROWS = 2_000_000
 
+# Most values the selection median keeps inside one group's bracket; the
+# sketch accuracy is raised with the largest group to stay under it.
+MAX_BRACKET_VALUES = 1_000_000
+
 
 def exact_median(c: Column) -> Column:
     """Exact, interpolated median."""
@@ -79,7 +83,7 @@ def group_statistics(
     median_fn: MedianFn = exact_median,
     strategy: str = "auto",
     hot_rows: int = HOT_GROUP_ROWS,
-    accuracy: int = 10000,
+    accuracy: int | None = None,
 ) -> tuple[DataFrame | None, DataFrame]:
     """Median and MAD of each metric per group.
 
@@ -96,7 +100,11 @@ def group_statistics(
     keys = list(keys)
     rows = _non_null_keys(rows, keys)
     if median_fn is exact_median and strategy != "aggregate":
-        if strategy == "selection" or _largest_group(rows, keys) > hot_rows:
+        largest = _largest_group(rows, keys) if (strategy == "auto" or accuracy is None) else 0
+        if strategy == "selection" or largest > hot_rows:
+            if accuracy is None:
+                # The bracket holds about 4 n / accuracy values of a group of n rows.
+                accuracy = int(min(max(10000, 4 * largest // MAX_BRACKET_VALUES + 1), 10_000_000))
             return None, _selection_statistics(rows, keys, metrics, accuracy)
     medians = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
