@@ -183,7 +183,8 @@ def silent_devices(curated: DataFrame, prev_dt: str, dt: str) -> DataFrame:
     later_day = curated.where(F.col("dt") == dt)
     later = later_day.where(F.col("device_id").isNotNull()).select("device_id").distinct()
     has_null = later_day.agg(F.coalesce(F.bool_or(F.col("device_id").isNull()), F.lit(False))).scalar()
-    return before.join(later, "device_id", "left_anti").distinct().where(~has_null).select("device_id", "location")
+    # Deduplicate before the join: a busy device shrinks to a few rows per task.
+    return before.distinct().join(later, "device_id", "left_anti").where(~has_null).select("device_id", "location")
 
 
 def sensor_distribution(curated: DataFrame, since: str) -> DataFrame:
