@@ -57,3 +57,9 @@ def test_message_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     sj.run_to_files(sm.stream_readings(sj.message_stream(spark, src)), f"{run}/data", f"{run}/checkpoint")
     got = sorted(r.sequence_number for r in spark.read.parquet(f"{run}/data").collect())
     assert got == [f"{i:06d}" for i in range(9)]
+
+
+def test_top_devices_limit_runs_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.top_devices_per_hour(spark, sf001))
+    before_exchange = plan.split("Exchange hashpartitioning(dt")[1] if "Exchange hashpartitioning(dt" in plan else ""
+    assert "WindowGroupLimit" in before_exchange
