@@ -294,6 +294,25 @@ def approx_active_devices(curated: DataFrame, relative_error: float = 0.02) -> D
     )
 
 
+def _per_reading_sql(curated_sql: str, day: str) -> str:
+    from sensorlake.operators.detect import _scored_sql
+
+    flag = " OR ".join(
+        f"(NOT isnan(0.6745 * ({m} - median_{m}) / mad_{m}) AND abs(0.6745 * ({m} - median_{m}) / mad_{m}) >= 3.5)"
+        for m in ("sensor_a", "sensor_b", "sensor_c")
+    )
+    day_sql = f"SELECT * FROM ({curated_sql}) WHERE dt = '{day}'"
+    return _scored_sql(day_sql) + f""",
+flags AS (
+  SELECT device_id, location, ({flag}) AS flagged FROM scored
+  UNION ALL
+  SELECT device_id, location, FALSE FROM curated WHERE device_id IS NULL
+)
+SELECT device_id, location, count(*) AS readings, count(*) FILTER (WHERE flagged) AS flagged,
+       round(CAST(100 * count(*) FILTER (WHERE flagged) AS DECIMAL(38, 10)) / count(*), 2)::DOUBLE AS flagged_percent
+FROM flags GROUP BY device_id, location"""
+
+
 # Reference SQL (DuckDB) for the reports, over views named ``readings`` and
 # ``stored_anomalies``, with the default report days. Used to test the plans.
 def _reference_sql() -> dict[str, str]:
@@ -357,6 +376,7 @@ def _reference_sql() -> dict[str, str]:
 FROM curated c LEFT JOIN {a} a ON c.device_id = a.device_id AND c.dt = a.dt AND c.hour = a.hour
 WHERE c.dt = '{day}' GROUP BY c.device_id, c.location""",
         "scan_stored_anomalies": f"SELECT * FROM {a} WHERE dt >= '2024-03-04' AND dt <= '{prev}'",
+        "device_health_per_reading": _per_reading_sql(CURATED_READINGS_SQL, day),
         "recent_critical_anomalies": f"SELECT timestamp, device_id, metric, robust_z FROM {a} WHERE dt = '{day}' "
         "AND NOT isnan(robust_z) AND abs(robust_z) > 6.0 ORDER BY timestamp DESC NULLS LAST, device_id NULLS LAST, "
         "metric NULLS LAST, robust_z LIMIT 50",

@@ -56,14 +56,18 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
     return cur.curate_readings(_readings(spark, root))
 
 
-def curated_once(spark: SparkSession, root: str) -> DataFrame:
-    """Curated rows, materialized once in the shared checkpoint folder.
+def curated_once(spark: SparkSession, root: str, days: tuple[str, ...] | None = None) -> DataFrame:
+    """Curated rows (of some days only, if given), materialized once in the shared checkpoint folder.
 
-    Scoring reads its input several times (statistics, then the rows again);
-    a reliable checkpoint parses the raw text once and cuts the lineage.
+    Scoring and multi-branch reports read their input several times; a
+    reliable checkpoint parses the raw text once and cuts the lineage. The
+    day filter is applied before, so it still reaches the scan.
     """
     work_dir(spark)
-    return curated(spark, root).checkpoint(eager=True)
+    rows = curated(spark, root)
+    if days is not None:
+        rows = rows.where(F.col("dt").isin(*days))
+    return rows.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- curation
@@ -184,13 +188,13 @@ def device_health(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataF
 
 
 def device_health_per_reading(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
-    return rep.device_health_per_reading(curated_once(spark, root), dt)
+    return rep.device_health_per_reading(curated_once(spark, root, (dt,)), dt)
 
 
 def silent_devices(
     spark: SparkSession, root: str, prev_dt: str = PREVIOUS_DAY, dt: str = REPORT_DAY
 ) -> DataFrame:
-    return rep.silent_devices(curated(spark, root), prev_dt, dt)
+    return rep.silent_devices(curated_once(spark, root, (prev_dt, dt)), prev_dt, dt)
 
 
 def sensor_distribution(spark: SparkSession, root: str, since: str = PREVIOUS_DAY) -> DataFrame:
