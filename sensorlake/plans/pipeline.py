@@ -160,3 +160,25 @@ def write_merge(
     emptied = [(r.dt, r.hour) for r in outcome if r.status in (al.NO_ROWS, al.NO_ANOMALIES)]
     tbl.clear_hours(spark, table_root, emptied, ANOMALY_SCHEMA)
     return tbl.scan_anomalies(spark, table_root)
+
+
+# Reference SQL (DuckDB) for merging a fresh detection over ``readings`` into a
+# ``stored_anomalies`` view, for the sample range of hours.
+def _merge_sql() -> str:
+    from sensorlake.operators.alerts import ALERT_REFERENCE_SQL
+    from sensorlake.operators.detect import DETECT_ANOMALIES_SQL
+
+    cols = ", ".join(f.name for f in ANOMALY_SCHEMA.fields)
+    return f"""
+WITH fresh AS ({DETECT_ANOMALIES_SQL}),
+status AS ({ALERT_REFERENCE_SQL["hour_status"]})
+SELECT {cols} FROM stored_anomalies s
+WHERE NOT EXISTS (SELECT 1 FROM status t WHERE t.dt = s.dt AND t.hour = s.hour
+                  AND t.status IN ('anomalies', 'no_rows', 'no_anomalies'))
+UNION ALL
+SELECT {cols} FROM fresh n
+WHERE EXISTS (SELECT 1 FROM status t WHERE t.dt = n.dt AND t.hour = n.hour AND t.status = 'anomalies')
+"""
+
+
+MERGE_ANOMALIES_SQL = _merge_sql()

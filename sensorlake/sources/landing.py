@@ -255,3 +255,16 @@ def ingest_lossy_utf8(objects: DataFrame) -> DataFrame:
     """Per readable object: code points of its UTF-8 text and U+FFFD substitutions made."""
     parsed = parse_objects(objects, DECODE_ONLY)
     return parsed.where((F.col("kind") == "object") & F.col("readable")).select("object_key", "chars", "replaced")
+
+
+# Reference SQL (DuckDB) over a ``landing_objects`` view, for the sample range.
+LIST_LANDING_OBJECTS_SQL = """
+SELECT regexp_extract(object_key, 'dt=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})/', 1) AS dt,
+       regexp_extract(object_key, 'dt=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})/', 2) AS hour,
+       object_key, size_bytes, last_modified
+FROM landing_objects
+WHERE regexp_matches(object_key, '(^|/)iot/ingest/dt=') AND NOT ends_with(object_key, '/')
+  AND regexp_extract(object_key, 'dt=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})/', 1) <> ''
+  AND regexp_extract(object_key, 'dt=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})/', 1) || 'T'
+      || regexp_extract(object_key, 'dt=(\\d{4}-\\d{2}-\\d{2})/hour=(\\d{2})/', 2) BETWEEN '2024-03-04T00' AND '2024-03-06T23'
+"""

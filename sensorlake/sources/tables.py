@@ -164,3 +164,26 @@ def show_partitions(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {table}").select(
         F.lit(table.split(".")[-1]).alias("table_name"), F.col("partition")
     )
+
+
+# Reference SQL (DuckDB) over ``readings`` and ``stored_anomalies`` views.
+def _reference_sql() -> dict[str, str]:
+    from sensorlake.operators.curate import CURATED_READINGS_SQL
+
+    columns = []
+    for table, schema in ((CURATED_TABLE, CURATED_SCHEMA), (ANOMALIES_TABLE, ANOMALY_SCHEMA)):
+        data = [f for f in schema.fields if f.name not in PARTITION_COLUMNS]
+        for i, f in enumerate(data + [T.StructField(p, T.StringType()) for p in PARTITION_COLUMNS]):
+            is_part = "TRUE" if f.name in PARTITION_COLUMNS else "FALSE"
+            columns.append(f"('{table}', {i + 1}, '{f.name}', '{f.dataType.simpleString()}', {is_part})")
+    return {
+        "register_tables": "SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, is_partition "
+        "FROM (VALUES " + ", ".join(columns) + ") t(table_name, position, column_name, data_type, is_partition)",
+        "show_table_partitions": f"WITH curated AS ({CURATED_READINGS_SQL}) "
+        "SELECT DISTINCT 'iot_curated' AS table_name, 'dt=' || dt || '/hour=' || hour AS partition FROM curated "
+        "UNION SELECT DISTINCT 'iot_anomalies', 'dt=' || dt || '/hour=' || hour FROM stored_anomalies",
+        "add_partition": "SELECT * FROM stored_anomalies WHERE dt = '2024-03-06' AND hour = '05'",
+    }
+
+
+TABLE_REFERENCE_SQL = _reference_sql()

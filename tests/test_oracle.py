@@ -7,6 +7,9 @@ import pytest
 from sensorlake.operators import curate as cur_sql
 from sensorlake.operators import detect as det_sql
 from sensorlake.operators.alerts import ALERT_REFERENCE_SQL
+from sensorlake.plans.pipeline import MERGE_ANOMALIES_SQL
+from sensorlake.sources.landing import LIST_LANDING_OBJECTS_SQL
+from sensorlake.sources.tables import TABLE_REFERENCE_SQL
 from sensorlake.operators.curate import CURATED_READINGS_SQL, TYPED_READINGS_SQL
 from sensorlake.operators.detect import DETECT_ANOMALIES_SQL
 from sensorlake.plans import jobs
@@ -16,7 +19,7 @@ from helpers import assert_same_rows, duck_rows, rows_of
 
 
 def _tables(root):
-    return {n: os.path.join(root, f"{n}.parquet") for n in ("readings", "stored_anomalies")}
+    return {n: os.path.join(root, f"{n}.parquet") for n in ("readings", "stored_anomalies", "landing_objects")}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -53,6 +56,9 @@ MORE = {
     "threshold_sweep": det_sql.THRESHOLD_SWEEP_SQL,
     "detect_by_event_hour": det_sql.DETECT_BY_EVENT_HOUR_SQL,
     **ALERT_REFERENCE_SQL,
+    **TABLE_REFERENCE_SQL,
+    "list_landing_objects": LIST_LANDING_OBJECTS_SQL,
+    "merge_anomalies": MERGE_ANOMALIES_SQL,
 }
 
 
