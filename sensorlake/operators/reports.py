@@ -322,7 +322,7 @@ def _reference_sql() -> dict[str, str]:
     day, prev = "2024-03-06", "2024-03-05"
     a = "stored_anomalies"
     band = (
-        "CASE WHEN abs(robust_z) BETWEEN 3 AND 4 THEN 'Low (3-4)' "
+        "CASE WHEN isnan(robust_z) THEN NULL WHEN abs(robust_z) BETWEEN 3 AND 4 THEN 'Low (3-4)' "
         "WHEN abs(robust_z) > 4 AND abs(robust_z) <= 6 THEN 'Medium (4-6)' "
         "WHEN abs(robust_z) > 6 AND abs(robust_z) <= 8 THEN 'High (6-8)' "
         "WHEN abs(robust_z) > 8 THEN 'Critical (>8)' END"
