@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job needs: UTC so that day and hour strings are the same
 # everywhere, adaptive execution so that small statistic tables are broadcast
 # at run time (after their real size is known) and skewed join partitions
-# are split.
+# are split, and small Arrow batches for the landing-object parser, whose
+# rows are whole objects (a batch of 64 objects of a few MB each stays small).
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 
