@@ -18,6 +18,11 @@ a task holds one entry per distinct value of a group, not per row; the
 per-group statistics are then joined back to the rows. Adaptive execution
 broadcasts the statistics when they turn out small and otherwise splits
 skewed join partitions.
+
+When a group is so large that its distinct values should not sit in one
+task (more than ``HOT_GROUP_ROWS`` rows), the same exact median is found by
+selection instead (``operators.median``): an approximate bracket, an exact
+count below it and per-value counts inside it, spread over tasks by value.
 """
 
 from __future__ import annotations

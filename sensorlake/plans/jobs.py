@@ -7,6 +7,10 @@ and returns the result as a DataFrame. Jobs that produce tables write them
 under a fresh folder inside the session's shared work folder
 (``spark.checkpoint.dir``) and return what was written.
 
+Jobs that read curated rows several times (scoring, multi-branch reports)
+materialize them once with a reliable checkpoint, restricted to the days they
+need, so the raw text is parsed once.
+
 Report days are parameters. The defaults below are the last two landing days
 of the bundled sample period; pass other days for other data.
 """
