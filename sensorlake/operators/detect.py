@@ -294,26 +294,27 @@ def threshold_sweep(
     curated: DataFrame,
     thresholds: Sequence[float] = (3.0, 3.5, 4.0, 5.0, 6.0, 8.0),
     metrics: Sequence[str] = METRICS,
+    **strategy,
 ) -> DataFrame:
     """Anomaly rows per metric at each threshold, in one pass over the scores.
 
-    Every (threshold, metric) pair appears, with 0 where nothing is flagged.
+    One aggregation without keys counts every (threshold, metric) pair on the
+    wide scored rows (map-side partial counts, one row out); that row is then
+    turned into one row per pair, so every pair appears, with 0 where nothing
+    is flagged.
     """
-    lowest = min(thresholds)
-    scores = robust_scores(curated).where(is_flagged(F.col("robust_z"), lowest))
-    counts = scores.groupBy("metric").agg(
-        *[F.count_if(is_flagged(F.col("robust_z"), t)).alias(f"t{i}") for i, t in enumerate(thresholds)]
-    )
-    spark = curated.sparkSession
-    grid = spark.createDataFrame(
-        [(float(t), m, i) for i, t in enumerate(thresholds) for m in metrics],
-        "threshold double, metric string, idx int",
+    scored = score_readings(curated, metrics=metrics, **strategy)
+    pairs = [(float(t), m) for t in thresholds for m in metrics]
+    counts = scored.agg(
+        *[F.count_if(is_flagged(F.col(f"z_{m}"), t)).alias(f"c{i}") for i, (t, m) in enumerate(pairs)]
     )
-    picked = F.element_at(F.array(*[F.col(f"t{i}") for i in range(len(thresholds))]), F.col("idx") + 1)
-    return (
-        grid.join(F.broadcast(counts), "metric", "left")
-        .select("threshold", "metric", F.coalesce(picked, F.lit(0)).cast("long").alias("anomaly_count"))
+    rows = F.array(
+        *[
+            F.struct(F.lit(t).alias("threshold"), F.lit(m).alias("metric"), F.col(f"c{i}").alias("anomaly_count"))
+            for i, (t, m) in enumerate(pairs)
+        ]
     )
+    return counts.select(F.inline(rows)).select("threshold", "metric", F.col("anomaly_count").cast("long"))
 
 
 def _median_of_sorted(lst: str, n: str) -> str:
