@@ -165,6 +165,56 @@ def device_health_per_reading(curated: DataFrame, dt: str, threshold: float = DE
     )
 
 
+def flagged_share_by_location(curated: DataFrame, dt: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per location on one day: readings, readings flagged on any sensor, and their share.
+
+    Locations are drawn per reading, not per device, so this shows whether
+    outliers cluster at a site rather than at a device. Rows with a null
+    device are never scored or flagged; a null location is its own group.
+    """
+    day = curated.where(F.col("dt") == dt)
+    scored = score_readings(day).select("location", any_flagged(threshold).alias("flagged"))
+    unscored = day.where(F.col("device_id").isNull()).select("location", F.lit(False).alias("flagged"))
+    return (
+        scored.unionByName(unscored)
+        .groupBy("location")
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_if("flagged").alias("flagged"))
+        .select(
+            "location",
+            "readings",
+            "flagged",
+            percent_2dp(F.col("flagged"), F.col("readings")).alias("flagged_percent"),
+        )
+    )
+
+
+def device_last_seen(curated: DataFrame, as_of: str) -> DataFrame:
+    """Per device: its last landing hour up to ``as_of``, last event time, readings, silent hours.
+
+    ``silent_hours`` counts the whole landing hours after the device's last
+    one, up to the end of ``as_of``: 0 for a device heard in the day's last
+    hour. One partial aggregation over the curated rows.
+    """
+    rows = curated.where(F.col("device_id").isNotNull() & (F.col("dt") <= as_of))
+    slot = F.concat("dt", F.lit("T"), "hour")
+    last = rows.groupBy("device_id").agg(
+        F.max(slot).alias("_slot"),
+        F.max("timestamp").alias("last_event_time"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    last_start = F.concat("_slot", F.lit(":00:00Z")).try_cast("timestamp")
+    day_end = F.lit(f"{as_of}T23:00:00Z").try_cast("timestamp")
+    silent = ((F.unix_seconds(day_end) - F.unix_seconds(last_start)) / 3600).cast("long")
+    return last.select(
+        "device_id",
+        F.substring("_slot", 1, 10).alias("last_dt"),
+        F.substring("_slot", 12, 2).alias("last_hour"),
+        "last_event_time",
+        "readings",
+        silent.alias("silent_hours"),
+    )
+
+
 def silent_devices(curated: DataFrame, prev_dt: str, dt: str) -> DataFrame:
     """Devices seen on ``prev_dt`` but not on ``dt``, once per location.
 
@@ -313,6 +363,14 @@ SELECT device_id, location, count(*) AS readings, count(*) FILTER (WHERE flagged
 FROM flags GROUP BY device_id, location"""
 
 
+def _per_location_sql(curated_sql: str, day: str) -> str:
+    per_reading = _per_reading_sql(curated_sql, day)
+    head, _ = per_reading.rsplit("SELECT device_id, location, count(*) AS readings", 1)
+    return head + """SELECT location, count(*) AS readings, count(*) FILTER (WHERE flagged) AS flagged,
+       round(CAST(100 * count(*) FILTER (WHERE flagged) AS DECIMAL(38, 10)) / count(*), 2)::DOUBLE AS flagged_percent
+FROM flags GROUP BY location"""
+
+
 # Reference SQL (DuckDB) for the reports, over views named ``readings`` and
 # ``stored_anomalies``, with the default report days. Used to test the plans.
 def _reference_sql() -> dict[str, str]:
@@ -377,6 +435,13 @@ FROM curated c LEFT JOIN {a} a ON c.device_id = a.device_id AND c.dt = a.dt AND
 WHERE c.dt = '{day}' GROUP BY c.device_id, c.location""",
         "scan_stored_anomalies": f"SELECT * FROM {a} WHERE dt >= '2024-03-04' AND dt <= '{prev}'",
         "device_health_per_reading": _per_reading_sql(CURATED_READINGS_SQL, day),
+        "flagged_share_by_location": _per_location_sql(CURATED_READINGS_SQL, day),
+        "device_last_seen": c + f"""SELECT device_id,
+  substr(max(dt || 'T' || hour), 1, 10) AS last_dt, substr(max(dt || 'T' || hour), 12, 2) AS last_hour,
+  max(timestamp) AS last_event_time, count(*) AS readings,
+  CAST((epoch(TIMESTAMP '{day} 23:00:00') - epoch(CAST(max(dt || 'T' || hour) || ':00:00' AS TIMESTAMP))) / 3600 AS BIGINT)
+    AS silent_hours
+FROM curated WHERE device_id IS NOT NULL AND dt <= '{day}' GROUP BY device_id""",
         "recent_critical_anomalies": f"SELECT timestamp, device_id, metric, robust_z FROM {a} WHERE dt = '{day}' "
         "AND NOT isnan(robust_z) AND abs(robust_z) > 6.0 ORDER BY timestamp DESC NULLS LAST, device_id NULLS LAST, "
         "metric NULLS LAST, robust_z LIMIT 50",

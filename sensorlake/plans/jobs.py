@@ -195,6 +195,14 @@ def device_health_per_reading(spark: SparkSession, root: str, dt: str = REPORT_D
     return rep.device_health_per_reading(curated_once(spark, root, (dt,)), dt)
 
 
+def flagged_share_by_location(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    return rep.flagged_share_by_location(curated_once(spark, root, (dt,)), dt)
+
+
+def device_last_seen(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    return rep.device_last_seen(curated(spark, root), as_of)
+
+
 def silent_devices(
     spark: SparkSession, root: str, prev_dt: str = PREVIOUS_DAY, dt: str = REPORT_DAY
 ) -> DataFrame:
