@@ -81,3 +81,14 @@ def test_gzip_and_utf8_figures(spark, sf001):
         expected_text[key] = (len(text), text.count("\ufffd") - body.count("\ufffd".encode()))
     assert {r.object_key: (r.ok, r.content_bytes) for r in jobs.ingest_gzip_objects(spark, sf001).collect()} == expected_gz
     assert {r.object_key: (r.chars, r.replaced) for r in jobs.ingest_lossy_utf8(spark, sf001).collect()} == expected_text
+
+
+def test_approx_detection_agrees_with_exact_detection(spark, sf001):
+    def key(r):
+        return (r.device_id, r.dt, r.hour, r.timestamp, r.metric, r.sensor_a, r.sensor_b, r.sensor_c)
+
+    exact = {key(r) for r in jobs.anomalies(spark, sf001).collect()}
+    approx = {key(r) for r in jobs.approx_anomaly_detection(spark, sf001).collect()}
+    # Held-out comparison: the sketch medians find nearly every exact anomaly.
+    assert len(exact & approx) >= 0.95 * len(exact)
+    assert len(exact & approx) >= 0.8 * len(exact | approx)
