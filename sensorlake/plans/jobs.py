@@ -78,10 +78,12 @@ def curated_once(spark: SparkSession, root: str, days: tuple[str, ...] | None =
 
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw reading typed (sensors as doubles, timestamp as UTC), none dropped."""
     return cur.typed_readings(_readings(spark, root))
 
 
 def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour, the required columns that no record of the hour carries."""
     return cur.required_columns_check(_readings(spark, root))
 
 
@@ -93,18 +95,22 @@ def curate_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_hour_partition(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings with the UTC day and hour of their event time beside the landing ones."""
     return cur.event_hour_partition(cur.typed_readings(_readings(spark, root)))
 
 
 def late_readings_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour: curated rows, and those whose event time is before, after or missing."""
     return cur.late_readings_by_hour(curated(spark, root))
 
 
 def duplicate_readings_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour: raw rows, distinct readings and repeats."""
     return cur.duplicate_readings_by_hour(_readings(spark, root))
 
 
 def data_quality_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour of uncleaned typed readings: records, devices and missing sensor values."""
     return cur.data_quality_raw(_readings(spark, root))
 
 
@@ -112,10 +118,12 @@ def data_quality_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_hour_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and MAD of each sensor per device and landing hour."""
     return det.device_hour_baselines(curated_once(spark, root))
 
 
 def robust_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The signed robust z-score of every curated reading on every sensor."""
     return det.robust_scores(curated_once(spark, root))
 
 
@@ -132,19 +140,23 @@ def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detect_by_event_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Detection grouped by the event-time hour instead of the landing hour."""
     return det.detect_by_event_hour(cur.event_hour_partition(curated_once(spark, root)))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Anomaly rows per sensor at a list of thresholds, to choose one."""
     return det.threshold_sweep(curated_once(spark, root))
 
 
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Per device, hour and sensor: a sketch median with bounded rank error."""
     base = det.device_hour_baselines(curated_once(spark, root), median_fn=det.approx_median())
     return base.select("dt", "hour", "device_id", "metric", "n", F.col("median").alias("approx_median"))
 
 
 def approx_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Detection with sketch medians and MADs, in bounded memory per group."""
     return det.detect_anomalies(curated_once(spark, root), median_fn=det.approx_median())
 
 
@@ -152,108 +164,134 @@ def approx_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_readings(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """The ten newest curated readings of a day."""
     return rep.recent_readings(curated(spark, root), dt)
 
 
 def recent_anomalies(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """The ten newest stored anomaly rows of a day."""
     return rep.recent_anomalies(_stored(spark, root), dt)
 
 
 def daily_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Curated readings per day."""
     return rep.daily_record_counts(curated(spark, root))
 
 
 def anomalies_by_hour(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Stored anomaly rows per hour of a day."""
     return rep.anomalies_by_hour(_stored(spark, root), dt)
 
 
 def top_anomalous_devices(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """The ten devices with the most stored anomaly rows on a day."""
     return rep.top_anomalous_devices(_stored(spark, root), dt)
 
 
 def anomalies_by_metric(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Stored anomaly rows per sensor on a day."""
     return rep.anomalies_by_metric(_stored(spark, root), dt)
 
 
 def most_severe_anomalies(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """The twenty most severe stored anomalies of a day above |z| 5."""
     return rep.most_severe_anomalies(_stored(spark, root), dt)
 
 
 def hourly_anomaly_trend(spark: SparkSession, root: str, since: str = PREVIOUS_DAY) -> DataFrame:
+    """Stored anomaly count and mean |z| per hour since a day."""
     return rep.hourly_anomaly_trend(_stored(spark, root), since)
 
 
 def daily_anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: stored anomaly rows, devices affected, mean and largest |z|."""
     return rep.daily_anomaly_summary(_stored(spark, root))
 
 
 def device_health(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Per device and location: readings joined to stored anomalies by device-hour, with the rate."""
     return rep.device_health(curated(spark, root), _stored(spark, root), dt)
 
 
 def device_health_per_reading(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Per device and location: readings flagged on any sensor by a fresh detection, and their share."""
     return rep.device_health_per_reading(curated_once(spark, root, (dt,)), dt)
 
 
 def flagged_share_by_location(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Per location: readings flagged on any sensor by a fresh detection, and their share."""
     return rep.flagged_share_by_location(curated_once(spark, root, (dt,)), dt)
 
 
 def device_last_seen(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """Per device: last landing hour and event time, readings, and hours silent up to a day."""
     return rep.device_last_seen(curated(spark, root), as_of)
 
 
 def silent_devices(
     spark: SparkSession, root: str, prev_dt: str = PREVIOUS_DAY, dt: str = REPORT_DAY
 ) -> DataFrame:
+    """Devices heard on one day but not the next, once per location (NOT IN semantics)."""
     return rep.silent_devices(curated_once(spark, root, (prev_dt, dt)), prev_dt, dt)
 
 
 def sensor_distribution(spark: SparkSession, root: str, since: str = PREVIOUS_DAY) -> DataFrame:
+    """Daily mean, sample deviation and extremes of the sensors since a day."""
     return rep.sensor_distribution(curated(spark, root), since)
 
 
 def severity_distribution(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Stored anomaly rows of a day per severity band."""
     return rep.severity_distribution(_stored(spark, root), dt)
 
 
 def anomaly_timeseries(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Stored anomaly rows of a day per exact timestamp."""
     return rep.anomaly_timeseries(_stored(spark, root), dt)
 
 
 def sensor_timeseries(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Mean of each sensor per exact timestamp of a day."""
     return rep.sensor_timeseries(curated(spark, root), dt)
 
 
 def total_anomalies_today(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """One figure: stored anomaly rows on the as-of day."""
     return rep.total_anomalies_today(_stored(spark, root), as_of)
 
 
 def active_devices_today(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """One figure: distinct devices with curated readings on the as-of day."""
     return rep.active_devices_today(curated(spark, root), as_of)
 
 
 def avg_severity_today(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """One figure: mean |z| of the as-of day's stored anomalies, two decimals."""
     return rep.avg_severity_today(_stored(spark, root), as_of)
 
 
 def recent_critical_anomalies(spark: SparkSession, root: str, as_of: str = REPORT_DAY) -> DataFrame:
+    """The fifty newest stored anomalies of the as-of day above |z| 6."""
     return rep.recent_critical_anomalies(_stored(spark, root), as_of)
 
 
 def table_row_counts(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Rows of the curated and anomalies tables on a day, as two labelled rows."""
     return rep.table_row_counts(curated(spark, root), _stored(spark, root), dt)
 
 
 def data_quality(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Per hour of a day's curated rows: records, devices and null sensor counts."""
     return rep.data_quality(curated(spark, root), dt)
 
 
 def partition_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and rough bytes per curated partition."""
     return rep.partition_volume(curated(spark, root))
 
 
 def approx_active_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct devices per day by HyperLogLog, within a few percent."""
     return rep.approx_active_devices(curated(spark, root))
 
 
@@ -278,38 +316,47 @@ def _objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_landing_objects(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    """Landing objects under the hour folders of a range, without folder markers."""
     return land.list_landing_objects(_objects(spark, root), start, end)
 
 
 def ingest_landing_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw reading rows of every landing object, whatever its format."""
     return land.ingest_landing_objects(_objects(spark, root))
 
 
 def ingest_object_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing object: format found, records, skipped lines, readable."""
     return land.ingest_object_report(_objects(spark, root))
 
 
 def ingest_jsonl(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of JSON Lines objects, line by line."""
     return land.ingest_jsonl(_objects(spark, root))
 
 
 def ingest_json_array(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of objects holding one JSON array of readings."""
     return land.ingest_json_array(_objects(spark, root))
 
 
 def ingest_concatenated_json(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of objects with JSON objects written back to back."""
     return land.ingest_concatenated_json(_objects(spark, root))
 
 
 def ingest_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows of CSV objects, bound by each file's header names."""
     return land.ingest_csv(_objects(spark, root))
 
 
 def ingest_gzip_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Per gzipped object: whether it decompresses whole, and its size."""
     return land.ingest_gzip_objects(_objects(spark, root))
 
 
 def ingest_lossy_utf8(spark: SparkSession, root: str) -> DataFrame:
+    """Per readable object: characters decoded and bad byte sequences replaced."""
     return land.ingest_lossy_utf8(_objects(spark, root))
 
 
@@ -317,10 +364,12 @@ def ingest_lossy_utf8(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_devices_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour, the three devices with the most anomaly rows."""
     return al.top_devices_per_hour(anomalies(spark, root))
 
 
 def alert_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One alert row per landing hour with anomaly rows."""
     return al.alert_summaries(anomalies(spark, root))
 
 
@@ -334,6 +383,7 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hour_status(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    """The outcome of every landing hour of a range."""
     raw = _readings(spark, root)
     cur_rows = curated_once(spark, root)
     return al.hour_status(
