@@ -9,7 +9,10 @@ figures) and one ``record`` row per reading found. The readers below are
 views of that one pass, so the per-object report needs no shuffle.
 
 Objects are whole units of work: an object must fit in a task's memory, and
-large landing zones parallelize across objects.
+large landing zones parallelize across objects. The JSON Lines readers
+(``ingest_jsonl``, ``read_jsonl_files``) instead split uncompressed text into
+lines and parse each line on the JVM; from storage, large files are split
+across tasks by Spark's text source.
 """
 
 from __future__ import annotations
