@@ -92,3 +92,46 @@ def test_approx_detection_agrees_with_exact_detection(spark, sf001):
     # Held-out comparison: the sketch medians find nearly every exact anomaly.
     assert len(exact & approx) >= 0.95 * len(exact)
     assert len(exact & approx) >= 0.8 * len(exact | approx)
+
+
+def test_stream_decoding_matches_python_on_all_messages(spark, sf001):
+    import re
+
+    number = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    infinity = re.compile(r"^[+-]?(inf|infinity)$", re.IGNORECASE)
+
+    def sensor(v):
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, (int, float)):
+            return None if isinstance(v, float) and math.isnan(v) else float(v)
+        if isinstance(v, str):
+            t = v.strip(" \t")
+            if number.match(t):
+                return float(t)
+            if infinity.match(t):
+                return -math.inf if t.startswith("-") else math.inf
+        return None
+
+    expected, bad = {}, {}
+    con = duckdb.connect()
+    for seq, data in con.execute(f"SELECT sequence_number, data FROM '{os.path.join(sf001, 'messages.parquet')}'").fetchall():
+        try:
+            obj = json.loads(bytes(data).decode("utf-8", errors="replace"))
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            bad[seq] = "not_json_object"
+            continue
+        values = tuple(sensor(obj.get(m)) for m in ("sensor_a", "sensor_b", "sensor_c"))
+        if any(v is None for v in values):
+            bad[seq] = "missing_sensor"
+            continue
+        strings = tuple(obj.get(k) if isinstance(obj.get(k), str) else None for k in ("device_id", "location"))
+        expected[seq] = strings + values
+
+    got = {r.sequence_number: (r.device_id, r.location, r.sensor_a, r.sensor_b, r.sensor_c)
+           for r in jobs.stream_readings(spark, sf001).collect()}
+    assert got == expected
+    quarantined = {r.sequence_number: r.reason for r in jobs.quarantine_bad_messages(spark, sf001).collect()}
+    assert quarantined == bad
