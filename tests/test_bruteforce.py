@@ -114,8 +114,16 @@ def test_stream_decoding_matches_python_on_all_messages(spark, sf001):
         return None
 
     expected, bad = {}, {}
+    quality = defaultdict(lambda: [0, 0, 0, set()])
     con = duckdb.connect()
-    for seq, data in con.execute(f"SELECT sequence_number, data FROM '{os.path.join(sf001, 'messages.parquet')}'").fetchall():
+    con.execute("SET TimeZone='UTC'")
+    query = (
+        "SELECT sequence_number, data, strftime(arrival_time AT TIME ZONE 'UTC', '%Y-%m-%d'), "
+        f"strftime(arrival_time AT TIME ZONE 'UTC', '%H') FROM '{os.path.join(sf001, 'messages.parquet')}'"
+    )
+    for seq, data, dt, hour in con.execute(query).fetchall():
+        q = quality[(dt, hour)]
+        q[0] += 1
         try:
             obj = json.loads(bytes(data).decode("utf-8", errors="replace"))
         except ValueError:
@@ -123,15 +131,22 @@ def test_stream_decoding_matches_python_on_all_messages(spark, sf001):
         if not isinstance(obj, dict):
             bad[seq] = "not_json_object"
             continue
+        q[1] += 1
         values = tuple(sensor(obj.get(m)) for m in ("sensor_a", "sensor_b", "sensor_c"))
         if any(v is None for v in values):
             bad[seq] = "missing_sensor"
             continue
         strings = tuple(obj.get(k) if isinstance(obj.get(k), str) else None for k in ("device_id", "location"))
         expected[seq] = strings + values
+        q[2] += 1
+        if strings[0] is not None:
+            q[3].add(strings[0])
 
     got = {r.sequence_number: (r.device_id, r.location, r.sensor_a, r.sensor_b, r.sensor_c)
            for r in jobs.stream_readings(spark, sf001).collect()}
     assert got == expected
     quarantined = {r.sequence_number: r.reason for r in jobs.quarantine_bad_messages(spark, sf001).collect()}
     assert quarantined == bad
+    per_hour = {(r.dt, r.hour): (r.messages, r.decoded, r.curated, r.devices)
+                for r in jobs.stream_data_quality(spark, sf001).collect()}
+    assert per_hour == {k: (m, d, c, len(devs)) for k, (m, d, c, devs) in quality.items()}
