@@ -52,3 +52,12 @@ def test_detection_strategies_agree(spark, data_root, scale):
     base_agg = rows_of(device_hour_baselines(curated, strategy="aggregate"))
     base_sel = rows_of(device_hour_baselines(curated, strategy="selection"))
     assert base_agg == base_sel
+
+
+def test_auto_strategy_switches_to_selection_for_hot_groups(spark, sf001):
+    curated = jobs.curated_once(spark, sf001)
+    by_agg = rows_of(detect_anomalies(curated, strategy="aggregate"))
+    # Every group counts as hot here, so "auto" takes the selection path with
+    # the accuracy derived from the largest group.
+    by_auto = rows_of(detect_anomalies(curated, strategy="auto", hot_rows=5))
+    assert by_auto == by_agg
