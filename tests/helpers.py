@@ -20,10 +20,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, float) else str(v)) for v in row)
-
-
 def _close(a, b, rel=1e-9):
     if isinstance(a, float) and isinstance(b, float):
         if a == b:
