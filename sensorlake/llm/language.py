@@ -5,8 +5,8 @@ follow-the-regularized-leader, whose elastic-net penalty leaves most weights
 at zero, and its probabilities are calibrated with one temperature.
 
 Document frequencies cover every training document. The weights are fitted on
-a bounded sample: of each language the ``SAMPLE_DOCUMENTS`` training documents
-that come first in a seeded order.
+a bounded sample: of each language about ``SAMPLE_DOCUMENTS`` training
+documents, chosen by a hash of their ids.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sensorlake.llm.common import held_out, text_bytes
 
@@ -132,15 +131,16 @@ def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
     documents[found[:, 0].astype(int)] = found[:, 1]
     idf = np.log((1 + documents[FEATURES]) / (1 + documents[:FEATURES])) + 1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(SEED), "doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_documents).select("doc_id").distinct()
+    in_language = labelled.groupBy("lang").agg(F.least(F.lit(1.0), sample_documents / F.count("*")).alias("share"))
+    place = F.xxhash64(F.lit(SEED), "doc_id") / 2.0**64 + 0.5  # from 0 to 1
+    chosen = labelled.join(F.broadcast(in_language), "lang").where(place < F.col("share"))  # a row for each language
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_counts(text.as_py().decode("utf-8", "replace")) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), *(pa.array([x[i].astype("<i4").tobytes() for x in found], pa.binary()) for i in (0, 1))], ["doc_id", "lang", "present", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), *(pa.array([x[i].astype("<i4").tobytes() for x in found], pa.binary()) for i in (0, 1))], ["lang", "present", "counts"])
 
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").mapInArrow(counted, f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, lang string, present binary, counts binary")
+    sample = chosen.select("lang", "text").mapInArrow(counted, "lang string, present binary, counts binary")
     rows = sorted(sample.collect(), key=lambda r: (crc32(r.present), r.present, r.lang))  # a fixed order that mixes the languages
     languages = sorted({r.lang for r in rows})
     model = LanguageModel(languages, idf, np.zeros((FEATURES + 1, len(languages))))

@@ -91,7 +91,8 @@ def draw_mix(docs: DataFrame, share: float = 1.0, weights: Mapping[str, float] =
 
     placed = docs.join(plan, list(levels)).withColumn("last_draw", draw(F.col("whole")))
     # A range holds the draws that share their leading bits, so ranges follow each other in order.
-    placed = placed.withColumn("range", F.floor(F.col("last_draw") / (2.0**64 / RANGES)))
+    # Dealing rows out by range spreads a leaf that holds much of the corpus over all tasks.
+    placed = placed.withColumn("range", F.floor(F.col("last_draw") / (2.0**64 / RANGES))).repartition(*levels, "range")
     ranges = placed.groupBy(*levels, "range").agg(F.sum("tokens").alias("range_tokens"))
     earlier = Window.partitionBy(*levels).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(*levels, "range", F.coalesce(F.sum("range_tokens").over(earlier), F.lit(0)).alias("before"))
