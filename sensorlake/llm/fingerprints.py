@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import text_or_empty
 
 SHINGLE_WORDS = 5
-KEPT_SHARE = 1 / 8
+KEPT_SHARE = 1 / 4
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", shingle_words: int = SHINGLE_WORDS, share: float = KEPT_SHARE) -> DataFrame:

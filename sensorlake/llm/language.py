@@ -103,9 +103,12 @@ def fit(model: LanguageModel, examples: list[tuple[np.ndarray, np.ndarray, int]]
     model.weights[:] = -np.sign(gradients) * np.maximum(0, np.abs(gradients) - penalty) / ((SMOOTHING + np.sqrt(squares)) / STEP + L2)
 
     logits = np.array([model.logits(present, values) for present, values, _ in held_out])
-    labels = np.array([label for *_, label in held_out])
+    # One more example of each other language keeps certainty in proportion to what was tested.
+    languages = len(model.languages)
+    wanted = np.full(logits.shape, 1 / (len(held_out) + languages))
+    wanted[np.arange(len(held_out)), [label for *_, label in held_out]] += 1 - languages / (len(held_out) + languages)
     temperatures = np.exp(np.linspace(np.log(0.05), np.log(20), 200))
-    losses = [-np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-300).mean() for t in temperatures]
+    losses = [-(wanted * np.log(softmax(logits / t) + 1e-300)).sum() for t in temperatures]
     model.temperature = float(temperatures[int(np.argmin(losses))])
 
 
