@@ -1,9 +1,8 @@
 """JVM-side JSON checks and field access on text columns.
 
-``parse_one_object`` tells whether a text is exactly one JSON object: the text
-is wrapped in brackets and must parse as a one-element array whose element
-starts with "{". A bare parse would accept trailing junk or several objects
-written back to back. Fields are then read from the parsed variant.
+``parse_one_object`` tells whether a text is exactly one JSON object: put in an
+array before a marker, it must come out as the element before that marker. A
+bare parse would accept trailing junk or several objects written back to back. Fields are then read from the parsed variant.
 """
 
 from __future__ import annotations
@@ -12,14 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OBJECT_START = r"^\s*\{"
+_MARKER = "end of the object"
+# A sensor value of infinity, as a bare word. Quotes inside a string are escaped, so no string matches.
+_BARE_INFINITY = r'("sensor_[abc]"\s*:\s*)(-?Infinity)(?=\s*[,}])'
 
 
 def parse_one_object(text: Column) -> tuple[Column, Column]:
     """``(ok, payload)``: whether ``text`` is one JSON object, and its variant."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    quoted = F.regexp_replace(text, _BARE_INFINITY, '$1"$2"')
+    wrapped = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(f',"{_MARKER}"]')))
     first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    ok = F.coalesce(wrapped.isNotNull() & second.isNull() & text.rlike(_OBJECT_START), F.lit(False))
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    ok = F.coalesce((second == _MARKER) & text.rlike(_OBJECT_START), F.lit(False))
     return ok, F.when(ok, first)
 
 

@@ -11,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent: "21.5", "-3", "2.1e1".
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optional sign and "inf" or "infinity", in any case.
-INFINITY_PATTERN = r"^[+-]?(?i)(inf|infinity)$"
+INFINITY_PATTERN = r"^[+-]?(?i)(inf|infinity)\z"
 
 # yyyy-MM-dd, "T" or one space, HH:mm:ss, up to six fraction digits, then
 # optionally "Z" or an offset +HH:MM / -HH:MM.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -35,6 +35,12 @@ CONCATENATED_ONLY = "concatenated_only"
 DECODE_ONLY = "decode_only"
 
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
+_FILLED_LINE = re.compile(r"\S[^\r\n]*")
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+# A string, or a bracket outside of strings; a string that never ends takes the rest.
+_STRUCTURE = re.compile(r'"(?:[^"\\]|\\.)*(?:"|\Z)|[{}\[\]]', re.DOTALL)
+_SCALAR = re.compile(r'"(?:[^"\\]|\\.)*"|[^\s"]+|"')
+_DAMAGED = object()
 _VALID_REPLACEMENT_CHAR = "\ufffd".encode("utf-8")
 
 
@@ -90,41 +96,41 @@ def lines(text: str) -> list[str]:
     return _LINE_BREAK.split(text)
 
 
+def _whole(text: str) -> str:
+    """The text with U+FFFD for halves of surrogate pairs, which JSON escapes can spell but no text can hold."""
+    return text if text.isascii() else _HALF_PAIR.sub("\ufffd", text)
+
+
 def _record(obj: dict) -> tuple[list[str | None], list[str]]:
-    return [value_text(obj.get(f)) for f in READING_FIELDS], [str(k) for k in obj.keys()]
+    values = (value_text(obj.get(f)) for f in READING_FIELDS)
+    return [v if v is None else _whole(v) for v in values], [_whole(k) for k in obj]
 
 
-def _one_json_object(line: str):
+def _load(text: str):
+    """The JSON value that ``text`` is, or ``_DAMAGED``; nesting too deep to follow counts as damage."""
     try:
-        v = json.loads(line)
-    except ValueError:
-        return None
-    return v if isinstance(v, dict) else None
+        return json.loads(text)
+    except (ValueError, RecursionError):
+        return _DAMAGED
+
+
+def _one_json_object(line: str):
+    value = _load(line)
+    return value if isinstance(value, dict) else None
 
 
 def is_json_array(text: str) -> bool:
     """True when the whole text, white space aside, is one JSON array."""
-    stripped = text.strip()
-    if not stripped.startswith("["):
-        return False
-    try:
-        return isinstance(json.loads(stripped), list)
-    except ValueError:
-        return False
+    return isinstance(_load(text), list)
 
 
-def parse_json_array(text: str) -> list | None:
-    """Records of a whole-text JSON array whose first element is an object, else None."""
-    stripped = text.strip()
-    if not stripped.startswith("["):
-        return None
-    try:
-        data = json.loads(stripped)
-    except ValueError:
-        return None
-    if isinstance(data, list) and data and isinstance(data[0], dict):
-        return [_record(e) for e in data if isinstance(e, dict)]
-    return None
+def parse_json_array(text: str) -> list:
+    """Records of a text that is one JSON array starting with an object; elements of other kinds are left out."""
+    match _load(text):
+        case [dict(), *_] as elements:
+            return [_record(e) for e in elements if isinstance(e, dict)]
+        case _:
+            return []
 
 
 def parse_json_lines(text: str) -> tuple[list, int]:
@@ -141,18 +147,38 @@ def parse_json_lines(text: str) -> tuple[list, int]:
     return records, skipped
 
 
+def top_level_objects(text: str) -> Iterator[tuple[str, str]]:
+    """Each outermost object or array of a text, after what stands between it and the one before.
+
+    Only brackets and strings are looked at, so this takes no more memory than
+    one object and does not depend on how deeply it is nested. An object that is
+    never closed comes out as it is, up to the end.
+    """
+    depth = opened = closed = 0
+    for token in _STRUCTURE.finditer(text):
+        if token[0] in "{[":
+            if not depth:
+                opened = token.start()
+            depth += 1
+        elif token[0] in "}]" and depth:
+            depth -= 1
+            if not depth:
+                yield text[closed:opened], text[opened : token.end()]
+                closed = token.end()
+    if depth:
+        yield text[closed:opened], text[opened:]
+
+
 def parse_concatenated(text: str) -> list:
-    """JSON values back to back: read until the text ends or a value fails to parse."""
-    decoder = json.JSONDecoder()
-    records, idx, n = [], 0, len(text)
-    while True:
-        while idx < n and text[idx].isspace():
-            idx += 1
-        if idx >= n:
+    """Records of JSON objects written back to back, up to the first damage.
+
+    Other JSON values may stand between them; any other text there is damage.
+    """
+    records = []
+    for between, value in top_level_objects(text):
+        if any(_load(word) is _DAMAGED for word in _SCALAR.findall(between)):
             break
-        try:
-            value, idx = decoder.raw_decode(text, idx)
-        except ValueError:
+        if (value := _load(value)) is _DAMAGED:
             break
         if isinstance(value, dict):
             records.append(_record(value))
@@ -160,28 +186,19 @@ def parse_concatenated(text: str) -> list:
 
 
 def parse_csv(text: str) -> list:
-    """CSV with a header line; each later non-empty line is bound by header name."""
-    if len([ln for ln in lines(text) if ln.strip()]) < 2:
-        return []
-    reader = csv.reader(io.StringIO(text))
-    try:
-        header = next(reader)
-    except (StopIteration, csv.Error):
+    """CSV with a header line: each later line that is not empty is one row, bound by header name.
+
+    A byte order mark is no part of the first name, line ends may be of any
+    kind, and values may be of any length. Of repeated names the first counts.
+    """
+    csv.field_size_limit(2**31 - 1)
+    if len(_FILLED_LINE.findall(text)) < 2:
         return []
-    records = []
-    try:
-        for cells in reader:
-            if not cells or all(c == "" for c in cells) and len(cells) <= 1:
-                continue
-            row = {}
-            for i, name in enumerate(header):
-                cell = cells[i] if i < len(cells) else ""
-                if name not in row:
-                    row[name] = cell if cell != "" else None
-            records.append(([row.get(f) for f in READING_FIELDS], list(header)))
-    except csv.Error:
-        pass
-    return records
+    header, *rows = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    place = {name: i for i, name in reversed(list(enumerate(header)))}
+    wanted = [place.get(f, len(header)) for f in READING_FIELDS]
+    padding = [""] * (len(header) + 1)
+    return [([(cells[: len(header)] + padding)[i] or None for i in wanted], header) for cells in rows if cells]
 
 
 def parse(text: str) -> ParsedObject:
@@ -215,7 +232,7 @@ def parse_mode(text: str, mode: str) -> ParsedObject:
     if mode == DECODE_ONLY:
         return ParsedObject(NONE)
     if mode == JSON_ARRAY:
-        records = parse_json_array(text) or []
+        records = parse_json_array(text)
         return ParsedObject(JSON_ARRAY if records else NONE, records)
     if mode == JSONL:
         records, skipped = parse_json_lines(text)

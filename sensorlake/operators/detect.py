@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.median import exact_medians_by_selection
 from sensorlake.schema import ANOMALY_COLUMNS, GROUP_KEYS, METRICS
+from sensorlake.session import work_dir
 
 DEFAULT_THRESHOLD = 3.5
 
@@ -115,6 +116,9 @@ def group_statistics(
         F.count(F.lit(1)).alias("n"),
         *[median_fn(F.col(m)).alias(f"median_{m}") for m in metrics],
     )
+    # Stored statistics, unlike ones still to be computed, let Spark split a busy device's rows in the joins.
+    work_dir(rows.sparkSession)
+    medians = medians.checkpoint()
     with_median = rows.join(medians, keys, "inner")
     mads = with_median.groupBy(*keys).agg(
         *[median_fn(F.abs(F.col(m) - F.col(f"median_{m}"))).alias(f"raw_mad_{m}") for m in metrics]
@@ -129,7 +133,7 @@ def group_statistics(
             .alias(f"mad_{m}")
             for m in metrics
         ],
-    )
+    ).checkpoint()
     return with_median, stats
 
 

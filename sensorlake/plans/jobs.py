@@ -510,9 +510,7 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
         spark, readings, f"{run}/data", f"{run}/checkpoint", f"{run}/state",
         alerts_out=f"{run}/alerts", anomalies_root=f"{run}/data",
     )
-    return spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/alerts").select(
-        "dt", "hour", "hour_start", "count", "max_abs_robust_z", "top_devices", "uri", "threshold", "subject"
-    )
+    return sw.read_window_output(spark, f"{run}/alerts", al.ALERT_SCHEMA)
 
 
 def stream_data_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ executor then costs at most one stage, and the Python parsing runs once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.schema import ANOMALY_SCHEMA, CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA
-from sensorlake.session import run_dir
+from sensorlake.session import run_dir, work_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 
@@ -101,16 +102,11 @@ def run_hours(
     # One row per hour of the range: small enough to bring to the driver.
     outcome = status.collect()
 
-    tbl.write_partitioned(curated, layout.curated)
-    tbl.write_partitioned(anomalies, layout.anomalies, sort_by=("timestamp",))
-    tbl.clear_hours(spark, layout.curated, [(r.dt, r.hour) for r in outcome if r.status == al.NO_ROWS], CURATED_SCHEMA)
-    tbl.clear_hours(
-        spark,
-        layout.anomalies,
-        [(r.dt, r.hour) for r in outcome if r.status in (al.NO_ROWS, al.NO_ANOMALIES)],
-        ANOMALY_SCHEMA,
-    )
-    write_alerts(al.alert_messages(al.alert_summaries(anomalies, threshold, layout.anomalies)), layout.alerts)
+    processed = [(r.dt, r.hour) for r in outcome if r.status in (al.ANOMALIES, al.NO_ROWS, al.NO_ANOMALIES)]
+    tbl.replace_hours(curated, layout.curated, processed)
+    tbl.replace_hours(anomalies, layout.anomalies, processed, sort_by=("timestamp",))
+    alerts = al.alert_messages(al.alert_summaries(anomalies, threshold, layout.anomalies))
+    write_alerts(alerts, layout.alerts, processed)
 
     return spark.createDataFrame(
         [(r.dt, r.hour, r.objects, r.raw_rows, r.curated_rows, r.anomaly_rows, r.status) for r in outcome],
@@ -119,14 +115,10 @@ def run_hours(
     )
 
 
-def write_alerts(messages: DataFrame, root: str) -> None:
-    """One JSON message per alerting hour, replacing that hour's earlier alert."""
-    (
-        messages.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .json(root)
-    )
+def write_alerts(messages: DataFrame, root: str, processed: Iterable[tuple[str, str]] = ()) -> None:
+    """One JSON message per alerting hour; a processed hour that no longer alerts loses its earlier message."""
+    work_dir(messages.sparkSession)
+    tbl.replace_hours(messages.checkpoint(), root, processed, file_format="json")
 
 
 def merge_anomalies(existing: DataFrame, new_anomalies: DataFrame, status: DataFrame) -> DataFrame:
@@ -153,12 +145,13 @@ def write_merge(
     replaced by dynamic overwrite, and emptied hours are cleared. Running it
     twice gives the same table.
     """
-    outcome = status.select("dt", "hour", "status").collect()
+    work_dir(spark)
+    status, new_anomalies = status.checkpoint(), new_anomalies.checkpoint()
+    processed = status.where(F.col("status").isin(al.ANOMALIES, al.NO_ROWS, al.NO_ANOMALIES)).select("dt", "hour")
     filled = status.where(F.col("status") == al.ANOMALIES).select("dt", "hour")
     added = new_anomalies.join(F.broadcast(filled), list(PARTITION_COLUMNS), "left_semi")
-    tbl.write_partitioned(added.select(*[f.name for f in ANOMALY_SCHEMA.fields]), table_root, sort_by=("timestamp",))
-    emptied = [(r.dt, r.hour) for r in outcome if r.status in (al.NO_ROWS, al.NO_ANOMALIES)]
-    tbl.clear_hours(spark, table_root, emptied, ANOMALY_SCHEMA)
+    added = added.select(*[f.name for f in ANOMALY_SCHEMA.fields])
+    tbl.replace_hours(added, table_root, [(r.dt, r.hour) for r in processed.collect()], sort_by=("timestamp",))
     return tbl.scan_anomalies(spark, table_root)
 
 

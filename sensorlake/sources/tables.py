@@ -66,7 +66,7 @@ def scan_anomalies(spark: SparkSession, root: str, since: str | None = None, unt
     return scan_table(spark, root, ANOMALY_SCHEMA, since, until)
 
 
-def write_partitioned(df: DataFrame, root: str, sort_by: Sequence[str] = ()) -> None:
+def write_partitioned(df: DataFrame, root: str, sort_by: Sequence[str] = (), file_format: str = "parquet") -> None:
     """Replace the hours present in ``df`` under ``root``; keep all other hours.
 
     Rows are rebalanced by (dt, hour) with adaptive execution, which splits a
@@ -80,11 +80,25 @@ def write_partitioned(df: DataFrame, root: str, sort_by: Sequence[str] = ()) ->
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(root)
+        .format(file_format)
+        .save(root)
     )
 
 
-def clear_hours(spark: SparkSession, root: str, hours: Iterable[tuple[str, str]], schema: T.StructType) -> None:
+def replace_hours(df: DataFrame, root: str, processed: Iterable[tuple[str, str]], sort_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Make the ``processed`` hours of a table hold exactly the rows of ``df``, and keep all other hours.
+
+    ``df`` is read twice, so it should be stored. A processed hour without rows
+    is emptied if the table has it.
+    """
+    filled = {(r.dt, r.hour) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}  # 24 a day
+    write_partitioned(df, root, sort_by, file_format)
+    table = df.sparkSession.read.format(file_format).schema(df.schema).option("basePath", root).load(root)
+    present = {(r.dt, r.hour) for r in table.select(*PARTITION_COLUMNS).distinct().collect()}
+    clear_hours(df.sparkSession, root, sorted((set(processed) & present) - filled), df.schema, file_format)
+
+
+def clear_hours(spark: SparkSession, root: str, hours: Iterable[tuple[str, str]], schema: T.StructType, file_format: str = "parquet") -> None:
     """Empty the given (dt, hour) partitions of a table written by this package.
 
     Each hour's folder is overwritten with an empty result of the table's data
@@ -94,7 +108,7 @@ def clear_hours(spark: SparkSession, root: str, hours: Iterable[tuple[str, str]]
     data_schema = T.StructType([f for f in schema.fields if f.name not in PARTITION_COLUMNS])
     empty = spark.createDataFrame([], data_schema)
     for dt, hour in hours:
-        empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/dt={dt}/hour={hour}")
+        empty.write.mode("overwrite").format(file_format).save(f"{root.rstrip('/')}/dt={dt}/hour={hour}")
 
 
 def _ddl_columns(schema: T.StructType) -> str:

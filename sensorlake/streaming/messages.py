@@ -25,6 +25,10 @@ NOT_JSON_OBJECT = "not_json_object"
 MISSING_SENSOR = "missing_sensor"
 
 
+# Where a landed line keeps the sequence number of its message.
+SEQUENCE_FIELD = "_sequence_number"
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``text``, ``decoded`` (exactly one JSON object) and ``payload`` (variant)."""
     text = F.make_valid_utf8(F.col("data").cast("string"))
@@ -98,17 +102,30 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def landing_rows(messages: DataFrame) -> DataFrame:
-    """Decodable messages as uncleaned landing rows, dt and hour of arrival."""
+def landing_lines(messages: DataFrame) -> DataFrame:
+    """Decodable messages as lines of JSON (``value``), with the day and hour of their arrival.
+
+    A line is the message's own object, with its sequence number put first.
+    Between the values of an object a line break is white space, and inside
+    them JSON allows none.
+    """
     decoded = decode_messages(messages)
-    cols = [
-        F.col("sequence_number"),
+    number = F.to_json(F.struct(F.col("sequence_number").alias(SEQUENCE_FIELD)), {"ignoreNullFields": "false"})
+    rest = F.regexp_replace(F.regexp_replace("text", r"[\r\n]", " "), r"^\s*\{\s*", "")
+    line = F.concat(F.left("_number", F.length("_number") - 1), F.when(F.startswith(rest, F.lit("}")), "").otherwise(","), rest)
+    return keep_where(decoded.withColumn("_number", number), F.col("decoded"), [line.alias("value"), utc_day("arrival_time").alias("dt"), utc_hour("arrival_time").alias("hour")])
+
+
+def read_landing_lines(lines: DataFrame) -> DataFrame:
+    """Raw reading rows of landed lines: the fields as text, and the object's own keys in order."""
+    parsed = lines.withColumn("payload", parse_one_object(F.col("value"))[1])
+    return parsed.select(
+        field_text(F.col("payload"), SEQUENCE_FIELD).alias("sequence_number"),
         *[_text_field(f).alias(f) for f in READING_FIELDS],
-        utc_day("arrival_time").alias("dt"),
-        utc_hour("arrival_time").alias("hour"),
-        F.json_object_keys("text").alias("fields"),
-    ]
-    return keep_where(decoded, F.col("decoded"), cols)
+        F.slice(F.json_object_keys("value"), 2, 1 << 30).alias("fields"),
+        "dt",
+        "hour",
+    )
 
 
 def message_quality(messages: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A window [w, w + 1h) holds the readings whose event time falls in that UTC
 hour. It closes once an event at w + 2h or later has been seen (the largest
-event time trails by one hour, as a watermark would), and is then scored
-once, with every on-time reading it received, exactly as the batch detection
-scores a landing hour. A reading that arrives more than three hours after
+event time trails by one hour, as a watermark would), and is then scored with
+every on-time reading it received, exactly as the batch detection scores a
+landing hour. On-time readings that arrive later have it scored again. A reading that arrives more than three hours after
 its window opened is too late and is left out, so the result does not depend
 on how the stream is batched.
 
@@ -18,7 +18,7 @@ is spread over many tasks instead of being held in one state entry.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from sensorlake.operators import alerts as al
 from sensorlake.operators.detect import DEFAULT_THRESHOLD, detect_anomalies
 from sensorlake.schema import ANOMALY_COLUMNS, METRICS
+from sensorlake.session import work_dir
+from sensorlake.sources.tables import replace_hours
 
 CLOSE_AFTER_HOURS = 2
 MAX_ARRIVAL_DELAY_HOURS = 3
@@ -84,15 +86,6 @@ def stream_anomalies(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     return closed_window_anomalies(rows, None, high, threshold)
 
 
-def _progress(spark: SparkSession, progress_root: str, batch_id: int) -> datetime | None:
-    """The largest event time logged by earlier batches, or None before the first."""
-    try:
-        log = spark.read.schema("max_ts timestamp, batch_id bigint").parquet(f"{progress_root}/batch_id=*")
-    except Exception:
-        return None
-    return log.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-
-
 def run_window_detection(
     spark: SparkSession,
     readings: DataFrame,
@@ -105,30 +98,41 @@ def run_window_detection(
 ) -> None:
     """Run the windowed detection over a stream of curated readings until drained.
 
-    Writes each closed window's anomaly rows once, under ``out/batch_id=N``,
-    and optionally its alert under ``alerts_out/batch_id=N``.
+    A batch scores the windows that its event times close, and scores again
+    those closed before that still received on-time readings: a device with a
+    fast clock may close a window before others have reported. Results are
+    written by the window's day and hour and replace what was there, so they do
+    not depend on how the stream was divided into batches. With ``alerts_out``
+    the windows' alerts are kept in the same way.
     """
     staged_root = f"{state_root.rstrip('/')}/rows"
     progress_root = f"{state_root.rstrip('/')}/progress"
+    work_dir(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = window_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(f"{staged_root}/batch_id={batch_id}")
-        low = _progress(spark, progress_root, batch_id)
-        scored = batch.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull())
-        batch_max = scored.agg(F.max("timestamp")).first()[0]
-        high = max([t for t in (low, batch_max) if t is not None], default=None)
-        spark.createDataFrame([(batch_id, high)], "batch_id bigint, max_ts timestamp").write.mode(
-            "overwrite"
-        ).parquet(f"{progress_root}/batch_id={batch_id}")
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staged_root}/batch_id=*")
-        closing = closed_window_anomalies(staged.where(F.col("batch_id") <= batch_id), low, high, threshold)
-        target = f"{out.rstrip('/')}/batch_id={batch_id}"
-        closing.write.mode("overwrite").parquet(target)
+        batch = batch.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull()).checkpoint()
+        rows = window_rows(batch)
+        # A retried batch replaces its own rows; a window's rows are found by day and hour.
+        rows.write.mode("overwrite").partitionBy("dt", "hour").parquet(f"{staged_root}/batch_id={batch_id}")
+        latest = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("timestamp").alias("max_ts"))
+        latest.write.mode("overwrite").parquet(f"{progress_root}/batch_id={batch_id}")
+        seen = spark.read.schema("max_ts timestamp, batch_id bigint").option("basePath", progress_root).parquet(f"{progress_root}/batch_id=*")
+        seen = seen.where(F.col("batch_id") <= batch_id)
+        low, high = seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_ts"))), F.max("max_ts")).first()
+
+        staged = spark.read.schema(STAGED_SCHEMA).option("basePath", staged_root).parquet(staged_root).where(F.col("batch_id") <= batch_id)
+        window = F.concat("dt", F.lit("T"), F.col("hour"))  # of partition columns only, so other windows are not read
+        late = [r[0] for r in rows.where(closes_between(None, high)).select(window).distinct().collect()]
+        closed_by = [None if t is None else (t - timedelta(hours=CLOSE_AFTER_HOURS)).strftime("%Y-%m-%dT%H") for t in (low, high)]
+        newly = F.lit(high is not None) & (window <= F.lit(closed_by[1])) & (F.lit(low is None) | (window > F.lit(closed_by[0] or "")))
+        due = staged.where(newly | window.isin(late))
+        hours = [tuple(r) for r in due.select("dt", "hour").distinct().collect()]
+        if not hours:
+            return
+        found = detect_anomalies(due, threshold).select(*ANOMALY_COLUMNS).checkpoint()
+        replace_hours(found, out, hours)
         if alerts_out is not None:
-            written = spark.read.parquet(target)
-            alerts = al.alert_summaries(written, threshold, anomalies_root)
-            alerts.write.mode("overwrite").parquet(f"{alerts_out.rstrip('/')}/batch_id={batch_id}")
+            replace_hours(al.alert_summaries(found, threshold, anomalies_root).checkpoint(), alerts_out, hours)
 
     readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(
         availableNow=True
@@ -136,5 +140,8 @@ def run_window_detection(
 
 
 def read_window_output(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Everything a window detection run has written to ``out``."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out)
+    """Everything a window detection run has written to ``out``; nothing if no window has closed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", out).parquet(out)

@@ -168,3 +168,14 @@ def test_scan_landing_reads_only_existing_hours(spark, tmp_path):
     rows = land.ingest_landing_objects(objects).collect()
     assert sorted((r.device_id, r.hour) for r in rows) == [("d1", "05"), ("d2", "05"), ("d}{3", "07")]
     assert land.scan_landing(spark, str(root), "2024-03-07T00", "2024-03-07T01") is None
+
+
+def test_damaged_objects_keep_their_other_records():
+    half_escape = '{"device_id": "a\\ud83d"}{"device_id": "}{"}'
+    assert [r[0][1] for r in rec.parse(half_escape).records] == ["a�", "}{"]
+    assert [r[0][1] for r in rec.parse('{"device_id": "a"}' + "[" * 100_000).records] == ["a"]
+    assert rec.parse("[" * 100_000).records == []
+    long = "x" * 200_000
+    for end in ("\n", "\r\n", "\r"):
+        text = "﻿" + end.join(["device_id,location", f"d1,{long}", "", '"d2","a' + end + 'b"', "d3"])
+        assert [(r[0][1], r[0][5]) for r in rec.parse_csv(text)] == [("d1", long), ("d2", "a" + end + "b"), ("d3", None)]

@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import detect as det
+from sensorlake.functions.jsontext import parse_one_object
+from sensorlake.operators.alerts import ALERT_SCHEMA
+from sensorlake.plans.pipeline import run_hours
 from sensorlake.schema import ANOMALY_SCHEMA, MESSAGE_SCHEMA
-from sensorlake.session import run_dir
+from sensorlake.session import configure, run_dir
+from sensorlake.sources.landing import scan_landing
 from sensorlake.streaming import jobs as sj
 from sensorlake.streaming import messages as sm
 from sensorlake.streaming import windows as sw
@@ -133,3 +137,45 @@ def test_land_stream_round_trip(spark):
     assert [(r[0], r[-2], r[-1]) for r in landed] == [("000000", "2024-03-06", "05"), ("000002", "2024-03-06", "06")]
     assert landed[1][7] == ["timestamp", "device_id", "sensor_a", "sensor_b", "sensor_c", "location", "extra"]
     assert landed[0][3] == "21.5" and landed[0][4] == "45.5" and landed[0][5] == "1013"
+
+
+def test_landed_stream_feeds_the_hourly_job(spark):
+    msgs = _messages(spark, [GOOD, b"junk", b"{}", {**GOOD, "sensor_a": 3}], [T0, T0, T0, T0 + timedelta(hours=1)])
+    run = run_dir(spark, "test-land")
+    msgs.write.parquet(f"{run}/src")
+    landing = f"{run}/iot/ingest"
+    sj.land_stream(sj.message_stream(spark, f"{run}/src"), landing, f"{run}/checkpoint")
+    objects = scan_landing(spark, landing, "2024-03-06T05", "2024-03-06T06")
+    status = run_hours(spark, objects, f"{run}/out", "2024-03-06T05", "2024-03-06T06").collect()
+    assert [(r.hour, r.raw_rows, r.curated_rows) for r in status] == [("05", 2, 1), ("06", 1, 1)]
+
+
+def test_exactly_one_json_object(spark):
+    texts = ['{"a":1}', '{"a":1}]', '{"a":1}] junk', '{"a":1,"a":2}', '{"sensor_a":-Infinity}', '{"a":1},{"b":2}', "[1]", "7", '{"a":']
+    df = configure(spark).createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    ok = df.select("i", parse_one_object(F.col("text"))[0].alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in ok] == [True, False, False, True, True, False, False, False, False]
+
+
+def _windows_of(spark, batches):
+    """Anomalies and alert hours of readings that arrive in the given batches."""
+    run = run_dir(spark, "test-windows")
+    schema = "timestamp timestamp, device_id string, sensor_a double, sensor_b double, sensor_c double, arrival_time timestamp"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/src/batch={i}")
+        stream = spark.readStream.schema(schema).parquet(f"{run}/src/batch=*")
+        sw.run_window_detection(spark, stream, f"{run}/data", f"{run}/checkpoint", f"{run}/state", alerts_out=f"{run}/alerts")
+    found = sw.read_window_output(spark, f"{run}/data", ANOMALY_SCHEMA).collect()
+    alerts = sw.read_window_output(spark, f"{run}/alerts", ALERT_SCHEMA).collect()
+    return sorted((r.hour, r.device_id, r.sensor_a, r.robust_z) for r in found), sorted((r.hour, r["count"]) for r in alerts)
+
+
+def test_windows_do_not_depend_on_batches(spark):
+    rows = [(T0 + timedelta(minutes=m), "d1", 20.0 + m % 3, 1.0, 1.0, T0 + timedelta(minutes=m)) for m in range(20)]
+    rows.append((T0 + timedelta(hours=5), "fast-clock", 1.0, 1.0, 1.0, T0 + timedelta(minutes=21)))
+    rows.append((T0 + timedelta(minutes=30), "d1", 99.0, 1.0, 1.0, T0 + timedelta(minutes=30)))
+    rows.append((T0 + timedelta(minutes=31), "d1", 98.0, 1.0, 1.0, T0 + timedelta(hours=4)))  # too late
+    whole = _windows_of(spark, [rows])
+    assert [(r[0], r[2]) for r in whole[0]] == [("05", 99.0)] and whole[1] == [("05", 1)]
+    assert _windows_of(spark, [rows[:21], rows[21:]]) == whole
+    assert _windows_of(spark, [rows[:10], rows[10:21], rows[21:22], rows[22:]]) == whole
