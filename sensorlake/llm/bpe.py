@@ -31,7 +31,9 @@ from sensorlake.llm.common import text_bytes
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Distinct fragments that a task remembers before it starts afresh; at about
 # 200 bytes each this bounds the memory, whatever the texts hold.
-REMEMBERED_FRAGMENTS = 300_000
+REMEMBERED_FRAGMENTS = 150_000
+# Texts whose results a task holds at a time.
+TEXTS_AT_ONCE = 200
 
 
 def tokenizer_file(name: str = WORD_VOCABULARY, folder: str | None = None) -> str:
@@ -157,14 +159,20 @@ def fragment_encoder(path: str) -> FragmentEncoder:
     return FragmentEncoder(load(path))
 
 
+def few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in short slices, so that a task holds few results beside its input."""
+    for batch in batches:
+        yield from (batch.slice(start, TEXTS_AT_ONCE) for start in range(0, len(batch), TEXTS_AT_ONCE))
+
+
 def encode(text: Column | str, path: str) -> Column:
     """Token ids of each text (binary, little-endian unsigned 32-bit); null and empty texts have none."""
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = fragment_encoder(path)
-        for batch in batches:
-            yield pa.array([encoder.encode(text.as_py()) for text in batch], pa.binary())
+        for part in few_at_a_time(batches):
+            yield pa.array([encoder.encode(text.as_py()) for text in part], pa.binary())
 
     return encoded.asNondeterministic()(text_bytes(text))
 
@@ -175,8 +183,8 @@ def decode(ids: Column | str, path: str) -> Column:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load(path)
-        for batch in batches:
-            yield pa.array([tokenizer.decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist(), skip_special_tokens=False) for ids in batch], pa.string())
+        for part in few_at_a_time(batches):
+            yield pa.array([tokenizer.decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist(), skip_special_tokens=False) for ids in part], pa.string())
 
     return decoded.asNondeterministic()(ids)
 
