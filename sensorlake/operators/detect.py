@@ -10,31 +10,23 @@ For each group (by default the landing hour and the device) and each sensor x:
 This is the modified z-score of Iglewicz and Hoaglin. A reading can be
 flagged on several sensors and then yields one anomaly row per sensor.
 
-Plan shape: the group statistics are aggregations, not window functions.
-A window would gather every row of a group into one task, and one device
-(a gateway, say) can send a large share of all readings. Here the medians
-are computed by a grouped ``median`` with map-side partial aggregation, so
-a task holds one entry per distinct value of a group, not per row; the
-per-group statistics are then joined back to the rows. Adaptive execution
-broadcasts the statistics when they turn out small and otherwise splits
-skewed join partitions.
-
-When a group is so large that its distinct values should not sit in one
-task (more than ``HOT_GROUP_ROWS`` rows), the same exact median is found by
-selection instead (``operators.median``): an approximate bracket, an exact
-count below it and per-value counts inside it, spread over tasks by value.
+Plan shape: the group statistics are aggregations (``operators.median``), not
+window functions over the rows. A window would gather every row of a group into
+one task, and one device (a gateway, say) can send a large share of all
+readings. The statistics are stored and then joined back to the rows, so that
+adaptive execution broadcasts them when they are small and otherwise splits the
+rows of a busy device over several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.operators.median import exact_medians_by_selection
+from sensorlake.operators.median import Medians, exact_medians
 from sensorlake.schema import ANOMALY_COLUMNS, GROUP_KEYS, METRICS
-from sensorlake.session import work_dir
 
 DEFAULT_THRESHOLD = 3.5
 
@@ -44,30 +36,6 @@ MAD_SCALE = 0.6745
 # The MAD used when the exact MAD is zero (a flat series).
 ZERO_MAD_SUBSTITUTE = 1e-9
 
-MedianFn = Callable[[Column], Column]
-
-# Groups with more rows than this are scored with the bounded-memory exact
-# median (see ``operators.median``) when the strategy is "auto".
-HOT_GROUP_ROWS = 2_000_000
-
-# Most values the selection median keeps inside one group's bracket; the
-# sketch accuracy is raised with the largest group to stay under it.
-MAX_BRACKET_VALUES = 1_000_000
-
-
-def exact_median(c: Column) -> Column:
-    """Exact, interpolated median."""
-    return F.median(c)
-
-
-def approx_median(accuracy: int = 10000) -> MedianFn:
-    """Approximate median with rank error at most n / accuracy, in bounded memory."""
-
-    def fn(c: Column) -> Column:
-        return F.percentile_approx(c, 0.5, accuracy)
-
-    return fn
-
 
 def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = None
@@ -77,103 +45,34 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.max("n")).first()[0] or 0
-
-
 def group_statistics(
     rows: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
-    median_fn: MedianFn = exact_median,
-    strategy: str = "auto",
-    hot_rows: int = HOT_GROUP_ROWS,
-    accuracy: int | None = None,
-) -> tuple[DataFrame | None, DataFrame]:
-    """Median and MAD of each metric per group.
-
-    Returns ``(with_median, stats)``: the rows with ``median_<m>`` columns
-    attached (None for the selection strategy), and one row per group with
-    ``n``, ``median_<m>``, ``mad_<m>``. Rows with a null key are not scored.
-
-    ``strategy`` picks how exact medians are found: "aggregate" (Spark's
-    ``median``; memory per group grows with its distinct values), "selection"
-    (bounded memory, see ``operators.median``), or "auto": selection when the
-    largest group has more than ``hot_rows`` rows, which costs one small
-    aggregation to find out.
+    medians: Medians = exact_medians,
+) -> DataFrame:
+    """One row per group with ``n``, ``median_<m>`` and ``mad_<m>`` of each metric.
+
+    Rows with a null key belong to no group. ``medians`` finds the medians:
+    ``exact_medians``, or ``approx_medians`` in a single pass.
     """
     keys = list(keys)
     rows = _non_null_keys(rows, keys)
-    if median_fn is exact_median and strategy != "aggregate":
-        largest = _largest_group(rows, keys) if (strategy == "auto" or accuracy is None) else 0
-        if strategy == "selection" or largest > hot_rows:
-            if accuracy is None:
-                # The bracket holds about 4 n / accuracy values of a group of n rows.
-                accuracy = int(min(max(10000, 4 * largest // MAX_BRACKET_VALUES + 1), 10_000_000))
-            return None, _selection_statistics(rows, keys, metrics, accuracy)
-    medians = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[median_fn(F.col(m)).alias(f"median_{m}") for m in metrics],
-    )
-    # Stored statistics, unlike ones still to be computed, let Spark split a busy device's rows in the joins.
-    work_dir(rows.sparkSession)
-    medians = medians.checkpoint()
-    with_median = rows.join(medians, keys, "inner")
-    mads = with_median.groupBy(*keys).agg(
-        *[median_fn(F.abs(F.col(m) - F.col(f"median_{m}"))).alias(f"raw_mad_{m}") for m in metrics]
-    )
-    stats = medians.join(mads, keys, "inner").select(
-        *keys,
-        "n",
-        *[F.col(f"median_{m}") for m in metrics],
-        *[
-            F.when(F.col(f"raw_mad_{m}") == 0, F.lit(ZERO_MAD_SUBSTITUTE))
-            .otherwise(F.col(f"raw_mad_{m}"))
-            .alias(f"mad_{m}")
-            for m in metrics
-        ],
-    ).checkpoint()
-    return with_median, stats
-
-
-def _selection_statistics(rows: DataFrame, keys: list[str], metrics: Sequence[str], accuracy: int) -> DataFrame:
-    """Group statistics with the bounded-memory exact median, in long form per metric."""
-    long = rows.select(
-        *keys,
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])),
-    )
-    gkeys = keys + ["metric"]
-    medians = exact_medians_by_selection(long, gkeys, "value", accuracy)
-    devs = long.join(medians.select(*gkeys, "median"), gkeys, "inner").select(
-        *gkeys, F.abs(F.col("value") - F.col("median")).alias("dev")
-    )
-    mads = exact_medians_by_selection(devs, gkeys, "dev", accuracy).select(*gkeys, F.col("median").alias("raw_mad"))
-    per_metric = medians.join(mads, gkeys, "inner")
-    return per_metric.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("metric") == m, F.col("median"))).alias(f"median_{m}") for m in metrics],
-        *[
-            F.max(
-                F.when(
-                    F.col("metric") == m,
-                    F.when(F.col("raw_mad") == 0, F.lit(ZERO_MAD_SUBSTITUTE)).otherwise(F.col("raw_mad")),
-                )
-            ).alias(f"mad_{m}")
-            for m in metrics
-        ],
-    )
+    middle = medians(rows, keys, metrics).withColumnsRenamed({m: f"median_{m}" for m in metrics})
+    away = [F.abs(F.col(m) - F.col(f"median_{m}")).alias(m) for m in metrics]
+    mads = medians(rows.join(middle, keys).select(*keys, *away), keys, metrics)
+    mad = [F.when(F.col(m) == 0, ZERO_MAD_SUBSTITUTE).otherwise(F.col(m)).alias(f"mad_{m}") for m in metrics]
+    return middle.join(mads.drop("n"), keys).select(*keys, "n", *(f"median_{m}" for m in metrics), *mad).checkpoint()
 
 
 def device_hour_baselines(
     curated: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
-    median_fn: MedianFn = exact_median,
-    **strategy,
+    medians: Medians = exact_medians,
 ) -> DataFrame:
     """One row per group and metric: ``n``, ``median`` and ``mad``."""
-    _, stats = group_statistics(curated, keys, metrics, median_fn, **strategy)
+    stats = group_statistics(curated, keys, metrics, medians)
     entries = F.array(
         *[
             F.struct(
@@ -203,15 +102,10 @@ def score_readings(
     curated: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
-    median_fn: MedianFn = exact_median,
-    **strategy,
+    medians: Medians = exact_medians,
 ) -> DataFrame:
-    """Every scored row once, with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` columns.
-
-    ``strategy`` options (``strategy``, ``hot_rows``, ``accuracy``) go to
-    ``group_statistics``.
-    """
-    _, stats = group_statistics(curated, keys, metrics, median_fn, **strategy)
+    """Every scored row once, with ``median_<m>``, ``mad_<m>`` and ``z_<m>`` columns."""
+    stats = group_statistics(curated, keys, metrics, medians)
     return _score(curated, stats, list(keys), metrics)
 
 
@@ -236,10 +130,10 @@ def robust_scores(
     curated: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
-    median_fn: MedianFn = exact_median,
+    medians: Medians = exact_medians,
 ) -> DataFrame:
     """The signed score of every reading on every metric, flagged or not."""
-    scored = score_readings(curated, keys, metrics, median_fn)
+    scored = score_readings(curated, keys, metrics, medians)
     return scored.select(
         "timestamp", "device_id", "dt", "hour", _unpivot(scored, metrics, value_col=True)
     ).select("timestamp", "device_id", "dt", "hour", "metric", "value", "median", "mad", "robust_z")
@@ -264,15 +158,14 @@ def detect_anomalies(
     threshold: float = DEFAULT_THRESHOLD,
     keys: Sequence[str] = GROUP_KEYS,
     metrics: Sequence[str] = METRICS,
-    median_fn: MedianFn = exact_median,
-    **strategy,
+    medians: Medians = exact_medians,
 ) -> DataFrame:
     """The anomalies table: one row per (reading, offending metric).
 
     ``keys`` default to the landing hour and device. Columns follow the
     anomalies table; ``dt``/``hour`` are the group's hour columns.
     """
-    scored = score_readings(curated, keys, metrics, median_fn, **strategy)
+    scored = score_readings(curated, keys, metrics, medians)
     return (
         scored.where(any_flagged(threshold, metrics))
         .select("timestamp", "device_id", *metrics, "dt", "hour", _unpivot(scored, metrics, value_col=False))
@@ -298,7 +191,6 @@ def threshold_sweep(
     curated: DataFrame,
     thresholds: Sequence[float] = (3.0, 3.5, 4.0, 5.0, 6.0, 8.0),
     metrics: Sequence[str] = METRICS,
-    **strategy,
 ) -> DataFrame:
     """Anomaly rows per metric at each threshold, in one pass over the scores.
 
@@ -307,7 +199,7 @@ def threshold_sweep(
     turned into one row per pair, so every pair appears, with 0 where nothing
     is flagged.
     """
-    scored = score_readings(curated, metrics=metrics, **strategy)
+    scored = score_readings(curated, metrics=metrics)
     pairs = [(float(t), m) for t in thresholds for m in metrics]
     counts = scored.agg(
         *[F.count_if(is_flagged(F.col(f"z_{m}"), t)).alias(f"c{i}") for i, (t, m) in enumerate(pairs)]

@@ -1,94 +1,87 @@
-"""Exact group medians in bounded memory per task, for groups of any size.
-
-Spark's ``median`` aggregate is exact but merges, in one task, one entry per
-distinct value of a group. When a single group (a gateway device sending a
-third of all readings, say) has a huge number of distinct values, that task
-holds them all. This module finds the same exact median by selection:
-
-1. A ``percentile_approx`` sketch per group (bounded size) brackets the
-   middle rank between two values ``lo`` and ``hi``.
-2. Values below ``lo`` are only counted (a partial aggregate). Values inside
-   the bracket are counted per distinct value, grouped by (group, value), so
-   a hot group is spread over many tasks by value.
-3. Per group, the bracket's sorted (value, count) pairs, a small array, give
-   the two middle values by a running sum.
-
-The result is exact whatever the sketch's error: when the middle ranks fall
-outside the bracket (which the sketch's rank guarantee makes rare), that
-group's median is computed by the exact ``median`` aggregate instead.
+"""Group medians that no task has to gather a group for.
+
+Exact medians are found in two passes over the rows, whatever the size of a
+group:
+
+1. A sketch of each group gives a narrow range of values that is certain to
+   hold the middle ones.
+2. Rows below that range are only counted; values inside it are counted one by
+   one, by (group, value). Both combine before the shuffle, so a group that
+   holds a third of all rows sends no more than a few counts per task. The
+   middle values then follow from a running sum.
+
+The range holds about one value in 2,500 of a group, and just the middle ones of
+a small group. Its running sum spills to disk if it must.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from sensorlake.session import work_dir
 
-DEFAULT_ACCURACY = 10000
+# The sketch is off by at most one rank in this many.
+ACCURACY = 10_000
+
+Medians = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
 def mean_of_middle(lo: Column, hi: Column) -> Column:
-    """The mean of the two middle values, as the exact median aggregate computes it."""
+    """The mean of the two middle values, without overflow."""
     return F.when(lo == hi, lo).otherwise(F.lit(0.5) * lo + F.lit(0.5) * hi)
 
 
-def exact_medians_by_selection(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """``keys + [n, median]`` for every group of ``df`` (``value`` non-null).
+def approx_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], accuracy: int = ACCURACY) -> DataFrame:
+    """Like ``exact_medians``, but off by at most one rank in ``accuracy``, in a single pass."""
+    work_dir(rows.sparkSession)
+    middle = [F.percentile_approx(v, 0.5, accuracy).alias(v) for v in values]
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"), *middle).checkpoint()
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], accuracy: int = ACCURACY, margin: float = 2.0) -> DataFrame:
+    """``keys``, the number of rows ``n``, and the median of each value column under its own name.
 
-    Memory per task is bounded by the sketch size and by the number of
-    distinct values inside one group's bracket, about 4 n / accuracy.
+    Keys and values must not be null. The searched range reaches ``margin``
+    sketch errors to either side of the middle. A group whose middle still lies
+    outside is searched again over all its values.
     """
-    keys = list(keys)
-    width = 2.0 / accuracy
-    bounds = F.percentile_approx(value, [max(0.0, 0.5 - width), min(1.0, 0.5 + width)], accuracy)
-    sketch = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), bounds.alias("_bounds")).select(
-        *keys, "n", F.col("_bounds")[0].alias("_lo"), F.col("_bounds")[1].alias("_hi")
-    )
-    v = F.col(value)
-    joined = df.select(*keys, value).join(sketch, keys, "inner")
-    below = joined.groupBy(*keys).agg(F.count_if(v < F.col("_lo")).alias("_below"))
-    inside = (
-        joined.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_cnt").alias("c")))).alias("_pairs"))
-    )
-    ranks = sketch.join(below, keys, "inner").join(inside, keys, "left")
-    r_lo = F.floor((F.col("n") - 1) / 2) - F.col("_below")
-    r_hi = F.floor(F.col("n") / 2) - F.col("_below")
-    init = F.struct(
-        F.lit(0).cast("long").alias("cum"),
-        F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"),
-    )
-
-    def step(acc, e):
-        cum = acc["cum"] + e["c"]
-        return F.struct(
-            cum.alias("cum"),
-            F.coalesce(acc["lo"], F.when(cum > r_lo, e["v"])).alias("lo"),
-            F.coalesce(acc["hi"], F.when(cum > r_hi, e["v"])).alias("hi"),
-        )
-
-    picked = F.aggregate(F.coalesce("_pairs", F.array().cast("array<struct<v:double,c:bigint>>")), init, step)
-    found = ranks.select(
-        *keys,
-        "n",
-        F.when(r_lo >= 0, mean_of_middle(picked["lo"], picked["hi"])).alias("median"),
-    )
-    missed = found.where(F.col("median").isNull()).select(*keys)
-    fallback = (
-        df.join(missed, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.median(value).alias("_exact"))
-    )
-    return found.join(fallback, keys, "left").select(
-        *keys, "n", F.coalesce("median", "_exact").alias("median")
-    )
+    work_dir(rows.sparkSession)
+    ends = [max(0.0, 0.5 - margin / accuracy), min(1.0, 0.5 + margin / accuracy)]
+    ranges = [F.percentile_approx(F.nanvl(F.col(v), F.lit(float("inf"))), ends, accuracy).alias(f"range_{v}") for v in values]
+    # Stored ranges, unlike ones still to be computed, let Spark split a busy group's rows in the join.
+    sketched = rows.groupBy(*keys).agg(F.count("*").alias("n"), *ranges).checkpoint()
+    found = _middle_of_ranges(rows, sketched, keys, values).checkpoint()
+    lost = " OR ".join(f"{v} IS NULL" for v in values)
+    missed = found.where(lost)
+    if missed.isEmpty():
+        return found
+    everything = F.array(F.lit(float("-inf")), F.lit(float("inf")))
+    again = missed.select(*keys, "n", *(everything.alias(f"range_{v}") for v in values))
+    return found.where(f"NOT ({lost})").union(_middle_of_ranges(rows, again, keys, values)).checkpoint()
+
+
+def _middle_of_ranges(rows: DataFrame, ranges: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The medians of the groups in ``ranges``; null where the range does not hold the middle."""
+
+    def placed(v: str) -> Column:
+        low, high = F.col(f"range_{v}")[0], F.col(f"range_{v}")[1]
+        high = F.when(high == float("inf"), float("nan")).otherwise(high)  # NaN sorts after infinity
+        inside = F.when((F.col(v) >= low) & (F.col(v) <= high), F.col(v))
+        return F.struct(F.lit(v).alias("name"), inside.alias("value"), (F.col(v) <= high).alias("counts"))
+
+    searched = rows.select(*keys, *values).join(ranges, list(keys))
+    searched = searched.select(*keys, "n", F.inline(F.array(*map(placed, values)))).where("counts")
+    # Everything below the range shares the value null, which sorts first.
+    counted = searched.groupBy(*keys, "n", "name", "value").agg(F.count("*").alias("count")).repartition(*keys)
+    order = Window.partitionBy(*keys, "n", "name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    counted = counted.withColumn("upto", F.sum("count").over(order)).withColumn("from", F.col("upto") - F.col("count"))
+
+    def ranked(v: str, rank: str) -> Column:
+        return F.max(F.when((F.col("name") == v) & F.expr(f"from < {rank} AND {rank} <= upto"), F.col("value")))
+
+    middle = [mean_of_middle(ranked(v, "(n + 1) div 2"), ranked(v, "n div 2 + 1")).alias(v) for v in values]
+    return counted.groupBy(*keys, "n").agg(*middle)

@@ -24,8 +24,9 @@ from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import reports as rep
+from sensorlake.operators.median import approx_medians
 from sensorlake.plans import pipeline as pipe
-from sensorlake.schema import ANOMALY_SCHEMA
+from sensorlake.schema import ANOMALY_SCHEMA, GROUP_KEYS, METRICS
 from sensorlake.session import configure, run_dir, spread, work_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
@@ -151,13 +152,14 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per device, hour and sensor: a sketch median with bounded rank error."""
-    base = det.device_hour_baselines(curated_once(spark, root), median_fn=det.approx_median())
-    return base.select("dt", "hour", "device_id", "metric", "n", F.col("median").alias("approx_median"))
+    rows = curated(spark, root).where(F.col("device_id").isNotNull())
+    middle = approx_medians(rows, GROUP_KEYS, METRICS)
+    return middle.unpivot([*GROUP_KEYS, "n"], list(METRICS), "metric", "approx_median").select(*GROUP_KEYS, "metric", "n", "approx_median")
 
 
 def approx_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
     """Detection with sketch medians and MADs, in bounded memory per group."""
-    return det.detect_anomalies(curated_once(spark, root), median_fn=det.approx_median())
+    return det.detect_anomalies(curated_once(spark, root), medians=approx_medians)
 
 
 # ----------------------------------------------------------------- reports
