@@ -9,8 +9,12 @@ deterministic.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from sensorlake.functions.numeric import percent_2dp, round_2dp, severity_band
 from sensorlake.operators.detect import DEFAULT_THRESHOLD, GROUP_KEYS, any_flagged, score_readings
@@ -328,6 +332,31 @@ def data_quality(curated: DataFrame, dt: str) -> DataFrame:
     return quality_by_hour(curated.where(F.col("dt") == dt))
 
 
+DAY_REPORT_LABELS = {"timestamp": "timestamp"} | dict.fromkeys(("hour", "device_id", "location", "metric", "severity_level", "table_name"), "string")
+
+
+def day_report(curated: DataFrame, anomalies: DataFrame, dt: str | None = None) -> DataFrame:
+    """All aggregate reports of one day in a single table, a row for each figure.
+
+    ``dt`` is today in UTC by default. ``report`` and ``measure`` name the figure,
+    and the label columns say what it is about.
+    """
+    dt = dt or datetime.now(UTC).strftime("%Y-%m-%d")
+    of_anomalies = (anomalies_by_hour, top_anomalous_devices, anomalies_by_metric, severity_distribution, anomaly_timeseries, total_anomalies_today, avg_severity_today)
+    reports = {r.__name__: r(anomalies, dt) for r in of_anomalies}
+    reports |= {r.__name__: r(curated, dt) for r in (sensor_timeseries, active_devices_today, data_quality)}
+    reports |= {r.__name__: r(curated, anomalies, dt) for r in (device_health, table_row_counts)}
+    return reduce(DataFrame.union, (_figures(name, report) for name, report in reports.items()))
+
+
+def _figures(name: str, report: DataFrame) -> DataFrame:
+    """One row for each row and numeric column of a report."""
+    labels = [(F.col(c) if c in report.columns else F.lit(None)).cast(kind).alias(c) for c, kind in DAY_REPORT_LABELS.items()]
+    numbers = [f.name for f in report.schema if isinstance(f.dataType, NumericType)]
+    figures = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers))
+    return report.select(F.lit(name).alias("report"), *labels, F.inline(figures))
+
+
 def partition_volume(curated: DataFrame, bytes_per_row: int = 100) -> DataFrame:
     """Rows and rough bytes per curated partition."""
     return (

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
+from sensorlake.operators import devices as dev
 from sensorlake.operators import reports as rep
 from sensorlake.operators.median import approx_medians
 from sensorlake.plans import pipeline as pipe
@@ -150,6 +151,11 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return det.threshold_sweep(curated_once(spark, root))
 
 
+def fault_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged readings per day by which sensors deviate and in which direction."""
+    return det.fault_patterns(curated_once(spark, root))
+
+
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per device, hour and sensor: a sketch median with bounded rank error."""
     rows = curated(spark, root).where(F.col("device_id").isNotNull())
@@ -305,6 +311,24 @@ def scan_stored_anomalies(
     return df.where((F.col("dt") >= since) & (F.col("dt") <= until))
 
 
+def day_report(spark: SparkSession, root: str, dt: str | None = REPORT_DAY) -> DataFrame:
+    """Write both tables and derive all aggregate reports of a day from them; today if ``dt`` is None."""
+    curated_root, anomalies_root = _registered_tables(spark, root)
+    return rep.day_report(tbl.scan_curated(spark, curated_root), tbl.scan_anomalies(spark, anomalies_root), dt)
+
+
+def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Stored anomaly rows grouped into faults with a start and an end."""
+    return dev.anomaly_incidents(_stored(spark, root))
+
+
+def device_location_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Locations and moves per device and day; every move is also written to a table of its own."""
+    rows = curated_once(spark, root)
+    moves = pipe.stage(dev.location_moves(rows), run_dir(spark, "location-moves"), "device_id string, moved_at timestamp, old_location string, new_location string")
+    return dev.device_location_changes(rows, moves)
+
+
 # ------------------------------------------------------------- landing zone
 
 # The landing hours of the sample period, as yyyy-MM-ddTHH.
@@ -322,6 +346,12 @@ def list_landing_objects(spark: SparkSession, root: str, start: str = FIRST_HOUR
     return land.list_landing_objects(_objects(spark, root), start, end)
 
 
+def late_objects_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour, the objects that its first successful run missed."""
+    configure(spark)
+    return land.late_objects_by_hour(table(spark, root, "landing_objects"), table(spark, root, "hour_runs"))
+
+
 def ingest_landing_objects(spark: SparkSession, root: str) -> DataFrame:
     """Raw reading rows of every landing object, whatever its format."""
     return land.ingest_landing_objects(_objects(spark, root))
@@ -384,6 +414,16 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def alert_suppression(spark: SparkSession, root: str) -> DataFrame:
+    """Which alerts only repeat the devices of the hour before; the others are published."""
+    work_dir(spark)
+    found = anomalies(spark, root).checkpoint()
+    hours = al.alert_suppression(found).checkpoint()
+    sent = al.alert_summaries(found).join(F.broadcast(hours.where("NOT suppressed")), ["dt", "hour"], "left_semi")
+    pipe.write_alerts(al.alert_messages(sent), run_dir(spark, "alerts"))
+    return hours
+
+
 def hour_status(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
     """The outcome of every landing hour of a range."""
     raw = _readings(spark, root)
@@ -406,11 +446,20 @@ def merge_anomalies(spark: SparkSession, root: str, start: str = FIRST_HOUR, end
     """
     table_root = run_dir(spark, "anomalies-merge")
     tbl.write_partitioned(_stored(spark, root), table_root)
+    return pipe.write_merge(spark, table_root, *_detection_run(spark, root, start, end))
+
+
+def _detection_run(spark: SparkSession, root: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """Anomaly rows of a fresh detection, and the outcome of every hour."""
     raw = _readings(spark, root)
     cur_rows = curated_once(spark, root)
-    new = det.detect_anomalies(cur_rows)
-    status = al.hour_status(spark, start, end, raw, cur.required_columns_check(raw), cur_rows, new)
-    return pipe.write_merge(spark, table_root, new, status)
+    new = det.detect_anomalies(cur_rows).checkpoint()
+    return new, al.hour_status(spark, start, end, raw, cur.required_columns_check(raw), cur_rows, new)
+
+
+def rerun_changes(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
+    """Preview what ``merge_anomalies`` would change in the stored table."""
+    return pipe.rerun_changes(_stored(spark, root), *_detection_run(spark, root, start, end))
 
 
 # ------------------------------------------------------------------ catalog
@@ -496,6 +545,16 @@ def land_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_landed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Land the message stream as hourly files, and run the hourly job on these files."""
+    run = run_dir(spark, "landed-stream")
+    landing = f"{run}/{land.LANDING_PREFIX.strip('/')}"
+    sj.land_stream(_message_stream(spark, root), landing, f"{run}/checkpoint")
+    arrival = F.date_format("arrival_time", "yyyy-MM-dd'T'HH")
+    start, end = table(spark, root, "messages").agg(F.min(arrival), F.max(arrival)).first()
+    return pipe.run_hours(spark, land.scan_landing(spark, landing, start, end), run, start, end).drop("objects")
+
+
 def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Windowed streaming detection, each closed event-time hour emitted once."""
     run = run_dir(spark, "stream-anomalies")

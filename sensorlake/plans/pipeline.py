@@ -136,6 +136,20 @@ def merge_anomalies(existing: DataFrame, new_anomalies: DataFrame, status: DataF
     return kept.select(*cols).unionByName(added.select(*cols))
 
 
+def rerun_changes(existing: DataFrame, new_anomalies: DataFrame, status: DataFrame) -> DataFrame:
+    """What merging a new detection run would change, per hour, device and metric.
+
+    Only the hours that the merge replaces or clears are compared. ``change`` is
+    ``added``, ``removed`` or ``kept``, by which side has rows.
+    """
+    keys = ["dt", "hour", "device_id", "metric"]
+    replaced = status.where(F.col("status").isin(al.ANOMALIES, al.NO_ROWS, al.NO_ANOMALIES)).select("dt", "hour")
+    sides = existing.select(*keys, F.lit(1).alias("stored"), F.lit(0).alias("new")).union(new_anomalies.select(*keys, F.lit(0), F.lit(1)))
+    compared = sides.join(F.broadcast(replaced), list(PARTITION_COLUMNS), "left_semi").groupBy(*keys)
+    counts = compared.agg(F.sum("stored").alias("stored_rows"), F.sum("new").alias("new_rows"))
+    return counts.withColumn("change", F.when(F.col("stored_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("kept"))
+
+
 def write_merge(
     spark: SparkSession, table_root: str, new_anomalies: DataFrame, status: DataFrame
 ) -> DataFrame:

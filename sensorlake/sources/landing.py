@@ -126,6 +126,18 @@ def list_landing_objects(
     )
 
 
+def late_objects_by_hour(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per landing hour, its objects and those stored only after its first successful run began.
+
+    ``runs`` logs the attempts to process an hour. These late objects are what a
+    run on schedule missed; an hour that never succeeded has none.
+    """
+    listed = list_landing_objects(objects, "0000-01-01T00", "9999-12-31T23")
+    first = runs.where("state = 'success'").groupBy("dt", "hour").agg(F.min("started_at").alias("first_processed"))  # a row per hour
+    late = F.count_if(F.col("last_modified") > F.col("first_processed")).alias("late_objects")
+    return listed.join(F.broadcast(first), ["dt", "hour"], "left").groupBy("dt", "hour", "first_processed").agg(F.count("*").alias("objects"), late)
+
+
 def parse_objects(objects: DataFrame, mode: str = AUTO) -> DataFrame:
     """Decode and parse each object once; ``kind`` is ``object`` or ``record``.
 
