@@ -10,7 +10,7 @@ although no row was ever compared with rows of another cell.
 
 from __future__ import annotations
 
-from math import isqrt
+from math import isqrt, sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,27 @@ SHARDS = 16
 SEED = 7
 
 
+def hypergeometric(draw: np.random.Generator, wanted: int, others: int, taken: int) -> int:
+    """How many of ``taken`` rows, drawn from ``wanted`` and ``others``, are wanted ones.
+
+    Each probability follows from the one before it by a ratio, so numbers of
+    any size work. Values over 12 deviations from the mean are left out: their
+    chance is below the rounding of the sum.
+    """
+    total = wanted + others
+    low, high = max(0, taken - others), min(wanted, taken)
+    if low == high:
+        return low
+    mean = taken * (wanted / total)
+    reach = 12 * sqrt(mean * (others / total) * ((total - taken) / (total - 1))) + 30
+    low, high = max(low, int(mean - reach)), min(high, int(mean + reach) + 1)
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = (wanted - k) / (k + 1) * ((taken - k) / (others - taken + k + 1))
+    logs = np.concatenate(([0.0], np.cumsum(np.log(ratios))))
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return min(high, low + int(np.searchsorted(chances, draw.random() * chances[-1], side="right")))
+
+
 def communication_matrix(cell_rows: list[int], shards: int = SHARDS, seed: int = SEED) -> np.ndarray:
     """Rows that each cell sends to each shard; shard sizes are at most one apart."""
     total = sum(cell_rows)
@@ -31,8 +52,12 @@ def communication_matrix(cell_rows: list[int], shards: int = SHARDS, seed: int =
     draw = np.random.default_rng(seed)
     matrix = np.zeros((len(cell_rows), shards), np.int64)
     for cell, rows in enumerate(cell_rows):
-        matrix[cell] = draw.multivariate_hypergeometric(left, rows, method="marginals")
-        left = left - matrix[cell]
+        others = int(left.sum())
+        for shard, room in enumerate(left.tolist()):
+            others -= room
+            matrix[cell, shard] = sent = hypergeometric(draw, room, others, rows)
+            rows -= sent
+        left -= matrix[cell]
     return matrix
 
 
