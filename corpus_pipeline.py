@@ -6,6 +6,7 @@ repeats one stage at most.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.llm.bpe import encode_documents, tokenizer_file
 from sensorlake.llm.common import held_out, stored
@@ -32,9 +33,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring the sources to their target weights."""
-    mix = draw_mix(with_mix_columns(docs), share=MIX_SHARE, max_epochs=1)
-    return docs.join(mix.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the documents that bring the sources to their target weights.
+
+    A document without an id is known by its text. Rows of one id are kept or left together.
+    """
+    known_by = F.coalesce("doc_id", F.xxhash64("text"))
+    mix = draw_mix(with_mix_columns(docs.withColumn("doc_id", known_by)), share=MIX_SHARE, max_epochs=1)
+    return docs.join(mix.select(F.col("doc_id").alias("_drawn")), known_by == F.col("_drawn"), "left_semi")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

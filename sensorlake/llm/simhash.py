@@ -182,6 +182,15 @@ def near_links(nodes: DataFrame, distance: int = MAX_DISTANCE, large_band: int =
     return in_order.mapInArrow(_band_links(distance), "a bigint, b bigint")
 
 
+def _with_component(marked: DataFrame, node: str, distance: int) -> DataFrame:
+    """Add ``component_id``, the smallest ``node`` in reach, to rows that have a ``simhash``."""
+    # Equal texts share a fingerprint, so from here on a group of copies is one row.
+    nodes = stored(marked.groupBy(F.col("simhash").alias("value")).agg(F.min(node).cast("bigint").alias("node")), "simhash")
+    links = near_links(nodes.where("node IS NOT NULL"), distance)
+    groups = nodes.join(connected_components(links), "node", "left").select(F.col("value").alias("simhash"), F.coalesce("component", "node").alias("component_id"))
+    return marked.join(groups, "simhash")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``distance`` bits.
 
@@ -192,17 +201,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     rows give no rows.
     """
     marked = stored(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"), "simhash")
-    # Equal texts share a fingerprint, so from here on a group of copies is one row.
-    nodes = stored(marked.groupBy(F.col("simhash").alias("value")).agg(F.min("doc_id").cast("bigint").alias("node")), "simhash")
-    links = near_links(nodes.where("node IS NOT NULL"), distance)
-    groups = nodes.join(connected_components(links), "node", "left").select(F.col("value").alias("simhash"), F.coalesce("component", "node").alias("component_id"))
-    return marked.join(groups, "simhash").select("doc_id", "simhash", "component_id")
+    return _with_component(marked, "doc_id", distance).select("doc_id", "simhash", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents without near copies: one row of each group stays, with all its columns.
+
+    It is one with the smallest id; rows without an id come last. Rows are told
+    apart by a number of their own, so repeated ids and missing ones lose no
+    group and keep no copy.
+    """
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    marked = stored(fingerprints(numbered, shingle_words, "doc.text").select(F.col("doc.doc_id").alias("doc_id"), "row", "simhash"), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = _with_component(marked, "row", distance).groupBy("component_id").agg(first.alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

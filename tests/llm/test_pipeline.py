@@ -15,3 +15,18 @@ def test_stages_keep_columns_and_take_effect(spark, sf0001):
     assert sizes[0] >= 200 and sizes[0] > sizes[1] > sizes[2] > 0
     assert not docs.where("doc_id >= 1000000").count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).where("n_tokens > 0").count() == sizes[-1]
+
+
+def test_stages_take_odd_tables(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    english = docs.where("lang = 'en'").limit(3).collect()
+    odd = [(None, english[0].text, None, None, None), (None, english[1].text, "en", "src1", 1), (7, english[2].text, "en", "src1", 1), (7, english[2].text, "en", "src1", 1)]
+    odd = spark.createDataFrame([(*row, "own", "own", "own") for row in odd], "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, simhash string, row string")
+    for table in (odd, odd.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            kept = stage(spark, table, sf0001)
+            assert kept.columns == table.columns
+            assert kept.count() <= table.count()
+        for _, stage in corpus_pipeline.STAGES:
+            stage(spark, table, sf0001).collect()
+    assert corpus_pipeline.remove_near_duplicates(spark, odd, sf0001).count() == 3

@@ -136,6 +136,15 @@ def test_simhash_of_odd_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 3, 4, 5, 6, 8}
 
 
+def test_repeated_and_missing_ids_keep_one_row_of_each_group(spark):
+    made = [(None, "a b c d", "x"), (None, "a b c d", "y"), (None, "some other text", "x"), (4, "twice the same row", "x"), (4, "twice the same row", "x"), (4, "one id for two texts", "x"), (None, "one id for two texts", "x")]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, simhash string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "a b c d"), (0, "some other text"), (4, "one id for two texts"), (4, "twice the same row")]
+    assert simhash.keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
 def test_fingerprints_estimate_containment(spark):
     rng = random.Random(2)
     long = sentence(rng, ["ka", "lo", "mi", "ne"], 6_000)
@@ -177,6 +186,18 @@ def test_shards_are_exact_and_gapless(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), ["key"]).count() == 0
 
 
+def test_counts_sent_to_shards_follow_the_hypergeometric_law():
+    draw = np.random.default_rng(2)
+    for wanted, others, taken in [(7, 5, 6), (3, 900, 40), (50, 10, 55)]:
+        found = Counter(sharding.hypergeometric(draw, wanted, others, taken) for _ in range(20_000))
+        for k in range(taken + 1):
+            chance = math.comb(wanted, k) * math.comb(others, taken - k) / math.comb(wanted + others, taken)
+            assert found[k] / 20_000 == pytest.approx(chance, abs=0.02) and (chance or not found[k])
+    rows = [3 * 10**9, 0, 1, 2 * 10**9 + 5]
+    matrix = sharding.communication_matrix(rows, 7)
+    assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == rows and np.ptp(matrix.sum(axis=0)) == 1
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 12)).round(1)
