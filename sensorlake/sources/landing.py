@@ -258,6 +258,15 @@ def ingest_csv(objects: DataFrame) -> DataFrame:
     return raw_rows(parse_objects(_with_suffix(objects, CSV_SUFFIXES), rec.CSV))
 
 
+def read_csv_exports(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Raw reading rows of CSV files in storage, whatever their names, to backfill hours from other tools' exports.
+
+    The files lie under ``dt=…/hour=…/`` folders and each has its own header. A
+    byte order mark is no part of it, and lines may end in LF, CRLF or CR.
+    """
+    return raw_rows(parse_objects(read_landing_folder(spark, paths), rec.CSV))
+
+
 def ingest_gzip_objects(objects: DataFrame) -> DataFrame:
     """Per ``.gz`` object: whether it is a complete gzip stream, and its decompressed size."""
     parsed = parse_objects(_with_suffix(objects, (".gz",)), DECODE_ONLY)
