@@ -28,7 +28,7 @@ from sensorlake.operators import reports as rep
 from sensorlake.operators.median import approx_medians
 from sensorlake.plans import pipeline as pipe
 from sensorlake.schema import ANOMALY_SCHEMA, GROUP_KEYS, METRICS
-from sensorlake.session import configure, run_dir, spread, work_dir
+from sensorlake.session import configure, run_dir, work_dir
 from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 from sensorlake.streaming import jobs as sj
@@ -49,7 +49,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return spread(table(spark, root, "readings"))
+    return table(spark, root, "readings")
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -338,7 +338,7 @@ LAST_HOUR = "2024-03-06T23"
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return spread(table(spark, root, "landing_objects"))
+    return table(spark, root, "landing_objects")
 
 
 def list_landing_objects(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:

@@ -179,3 +179,14 @@ def test_damaged_objects_keep_their_other_records():
     for end in ("\n", "\r\n", "\r"):
         text = "﻿" + end.join(["device_id,location", f"d1,{long}", "", '"d2","a' + end + 'b"', "d3"])
         assert [(r[0][1], r[0][5]) for r in rec.parse_csv(text)] == [("d1", long), ("d2", "a" + end + "b"), ("d3", None)]
+
+
+def test_csv_exports_with_any_mark_and_line_ends(spark, tmp_path):
+    for i, (mark, end) in enumerate([("", "\n"), ("\ufeff", "\r\n"), ("\ufeff", "\r")]):
+        folder = tmp_path / f"tool{i}" / "dt=2024-03-06" / "hour=05"
+        folder.mkdir(parents=True)
+        lines = [mark + "device_id,timestamp,location", f'd{i},t,"a{end}b"', f"e{i},,"]
+        (folder / "part.txt").write_bytes(end.join(lines).encode())
+    rows = land.read_csv_exports(spark, str(tmp_path)).collect()
+    assert {(r.device_id, r.timestamp, r.location, r.dt, r.hour) for r in rows} == {
+        (f"{d}{i}", *rest, "2024-03-06", "05") for i, end in enumerate(["\n", "\r\n", "\r"]) for d, rest in [("d", ("t", f"a{end}b")), ("e", (None, None))]}
