@@ -5,9 +5,10 @@ as much as possible about the class of the next. The probability of a text is
 then the product, over its words, of the transition between the classes and of
 the word within its class, both smoothed.
 
-Clustering looks at ``UNITS`` units: the most frequent words, each on its own,
-and all other words by their last two letters. Within such an ending a word's
-own count decides. All counts cover every training document.
+Every word that occurs ``LEAST_COUNT`` times or more is a unit of clustering
+by itself, so their number grows with the corpus. The rarer words are clustered
+by their last two letters; within such an ending a word's own count decides.
+All counts cover every training document.
 """
 
 from __future__ import annotations
@@ -26,10 +27,16 @@ from sensorlake.llm.common import held_out, stored, text_bytes
 # The end of a text counts as a word; no word contains white space.
 END = b"\n"
 ENDING_LETTERS = 2
-FREQUENT_WORDS, ENDINGS, CLASSES = 700, 500, 48
-UNITS = FREQUENT_WORDS + ENDINGS
+LEAST_COUNT = 50
+CLASSES = 48
+# The most frequent units are clustered first; the classes of their neighbours tell where the others belong.
+FIRST_UNITS = 1_200
 EXCHANGE_ROUNDS = 8
-# Words whose counts every task holds; those of other words are joined.
+# After all units have joined, every other one may move in each of so many turns.
+TURNS = 4
+# Pairs that a task holds before it passes their counts on, and tokens for each block of counts.
+COUNTED_PAIRS, BLOCK_TOKENS = 4_000_000, 1_000_000
+# Every task holds the counts of the clustered words, and of others up to so many in all; those of the rest are joined.
 HELD_WORDS = 100_000
 # Distinct words that a task counts before it passes the counts on.
 COUNTED_WORDS = 300_000
@@ -64,35 +71,143 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class WordTable:
-    """Bounded tables that every task holds: words with their counts and units, and the units of endings."""
+    """What every task holds: words with their counts, and the units of clustered words and of endings.
+
+    Clustered words have the first units, endings those after them. The last unit is for endings never seen.
+    """
 
     counts: dict[bytes, int]
     unit: dict[bytes, int]
     ending: dict[bytes, int]
 
+    def __len__(self) -> int:
+        return len(self.unit) + len(self.ending) + 1
+
     def units(self, tokens: list[bytes]) -> np.ndarray:
-        """The unit of each word; endings that have none of their own share the last unit."""
-        get, ending = self.unit.get, self.ending.get
-        return np.fromiter((u if (u := get(w)) is not None else ending(w[-ENDING_LETTERS:], UNITS - 1) for w in tokens), np.int64, len(tokens))
+        """The unit of each word."""
+        get, ending, unseen = self.unit.get, self.ending.get, len(self) - 1
+        return np.fromiter((u if (u := get(w)) is not None else ending(w[-ENDING_LETTERS:], unseen) for w in tokens), np.int64, len(tokens))
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def transition_counts(docs: DataFrame, table: WordTable) -> np.ndarray:
-    """How often each unit follows each other one; texts start after an end."""
+def packed(block: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row with the counts of many pairs; keys are in order."""
+    columns = [pa.compress(x.astype(np.int64).tobytes(), "zstd", asbytes=True) for x in (np.diff(keys, prepend=0), counts)]
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([len(keys)], pa.int64()), *(pa.array([c], pa.binary()) for c in columns)], ["block", "pairs", "keys", "counts"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for pairs, keys, counts in zip(*(batch.column(c) for c in ("pairs", "keys", "counts")), strict=True):
+            keys, counts = (np.frombuffer(pa.decompress(x.as_buffer(), 8 * pairs.as_py(), "zstd"), np.int64) for x in (keys, counts))
+            yield np.cumsum(keys), counts
+
+
+@dataclass
+class Neighbours:
+    """How often units follow each other, in blocks that hold all neighbours of their units.
+
+    A pair is counted at both of its units: as ``other`` at the first, and as
+    ``units + other`` at the second. Units are dealt out to the blocks in turn.
+    """
+
+    units: int
+    blocks: int
+    rows: DataFrame | None = None
+
+    def key(self, unit: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (unit % self.blocks * -(-self.units // self.blocks) + unit // self.blocks) * (2 * self.units) + other
+
+    def pair(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place, other = np.divmod(key, 2 * self.units)
+        block, turn = np.divmod(place, -(-self.units // self.blocks))
+        return turn * self.blocks + block, other
+
+
+def count_neighbours(docs: DataFrame, table: WordTable, tokens: int) -> Neighbours:
+    """Count all pairs of units in the texts; texts start after an end."""
+    units = len(table)
+    layout = Neighbours(units, min(units, tokens // BLOCK_TOKENS + 1))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros(UNITS * UNITS, np.int64)
-        start = table.unit[END]
+        found: list[np.ndarray] = []
+        start, held = table.unit[END], 0
+
+        def blocks() -> Iterator[pa.RecordBatch]:
+            # Each text ends with the unit that the next starts after.
+            second = np.concatenate(found)
+            first = np.append(start, second[:-1])
+            keys, counts = np.unique(np.concatenate([layout.key(first, second), layout.key(second, units + first)]), return_counts=True)
+            edges = np.searchsorted(keys, layout.key(np.arange(layout.blocks), np.int64(0)))
+            for block, (a, z) in enumerate(zip(edges, [*edges[1:], len(keys)], strict=True)):
+                if a < z:
+                    yield packed(block, keys[a:z], counts[a:z])
+
         for batch in batches:
             for text in batch.column(0):
-                units = table.units(words(text.as_py()))
-                np.add.at(matrix, np.append(start, units[:-1]) * UNITS + units, 1)
-        used = np.flatnonzero(matrix)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(matrix[used])], ["pair", "count"])
+                found.append(table.units(words(text.as_py())))
+                held += len(found[-1])
+                if held > COUNTED_PAIRS:
+                    yield from blocks()
+                    found.clear()
+                    held = 0
+        if found:
+            yield from blocks()
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(unpacked(batches))
+        if parts:
+            yield packed(0, *summed(*map(np.concatenate, zip(*parts, strict=True))))
 
-    pairs = docs.select(text_bytes("text")).mapInArrow(counted, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count")).toPandas().to_numpy()
-    matrix = np.zeros(UNITS * UNITS)
-    matrix[pairs[:, 0].astype(np.int64)] = pairs[:, 1]
-    return matrix.reshape(UNITS, UNITS)
+    schema = "block bigint, pairs bigint, keys binary, counts binary"
+    rows = docs.select(text_bytes("text")).mapInArrow(counted, schema).repartition(layout.blocks, "block").mapInArrow(merged, schema)
+    return Neighbours(units, layout.blocks, stored(rows, "neighbours"))
+
+
+def group_pairs(neighbours: Neighbours, group: np.ndarray, groups: int) -> np.ndarray:
+    """How often each group of units follows each other one; units of group -1 are left out."""
+    layout = Neighbours(neighbours.units, neighbours.blocks)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in unpacked(batches):
+            unit, other = layout.pair(keys)
+            follows = other < layout.units
+            first, second, counts = group[unit[follows]], group[other[follows]], counts[follows]
+            both = (first >= 0) & (second >= 0)
+            cells, sums = summed(first[both] * groups + second[both], counts[both])
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sums)], ["cell", "count"])
+
+    found = neighbours.rows.mapInArrow(counted, "cell bigint, count bigint").groupBy("cell").agg(F.sum("count")).toPandas().to_numpy()
+    matrix = np.zeros(groups * groups)
+    matrix[found[:, 0].astype(np.int64)] = found[:, 1]
+    return matrix.reshape(groups, groups)
+
+
+def n_log_n(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
+
+def best_class(pairs: np.ndarray, right: np.ndarray, left: np.ndarray, own: float) -> int:
+    """The class that a unit outside all classes should join.
+
+    ``right`` and ``left`` are how often each class follows and precedes it, ``own`` how often it follows itself.
+    """
+    # What each class would gain: its row and its column change, and the cell where they cross.
+    before = n_log_n(pairs)
+    rows = (n_log_n(pairs + right) - before).sum(axis=1)
+    columns = (n_log_n(pairs + left[:, None]) - before).sum(axis=0)
+    cell = np.diag(pairs)
+    cross = n_log_n(cell + right + left + own) - n_log_n(cell + right) - n_log_n(cell + left) + n_log_n(cell)
+    first, second = pairs.sum(axis=1) + left, pairs.sum(axis=0) + right
+    ends = n_log_n(first + right.sum() + own) - n_log_n(first) + n_log_n(second + left.sum() + own) - n_log_n(second)
+    return int(np.argmax(rows + columns + cross - ends))
 
 
 def exchange_clustering(follows: np.ndarray, classes: int = CLASSES, rounds: int = EXCHANGE_ROUNDS) -> np.ndarray:
@@ -102,9 +217,6 @@ def exchange_clustering(follows: np.ndarray, classes: int = CLASSES, rounds: int
     less that over the classes as first and as second part.
     """
 
-    def n_log_n(n: np.ndarray) -> np.ndarray:
-        return n * np.log(np.maximum(n, 1))
-
     units = len(follows)
     by_count = np.argsort(-follows.sum(axis=0), kind="stable")
     of = np.empty(units, np.int64)
@@ -121,14 +233,7 @@ def exchange_clustering(follows: np.ndarray, classes: int = CLASSES, rounds: int
             pairs[old] -= right
             pairs[:, old] -= left
             pairs[old, old] -= own
-            # What each class would gain: its row and its column change, and the cell where they cross.
-            rows = n_log_n(pairs + right).sum(axis=1) - n_log_n(pairs).sum(axis=1)
-            columns = (n_log_n(pairs + left[:, None]) - n_log_n(pairs)).sum(axis=0)
-            cell = np.diag(pairs)
-            cross = n_log_n(cell + right + left + own) - n_log_n(cell + right) - n_log_n(cell + left) + n_log_n(cell)
-            first, second = pairs.sum(axis=1) + left, pairs.sum(axis=0) + right
-            ends = n_log_n(first + right.sum() + own) - n_log_n(first) + n_log_n(second + left.sum() + own) - n_log_n(second)
-            new = int(np.argmax(rows + columns + cross - ends))
+            new = best_class(pairs, right, left, own)
             pairs[new] += right
             pairs[:, new] += left
             pairs[new, new] += own
@@ -140,6 +245,66 @@ def exchange_clustering(follows: np.ndarray, classes: int = CLASSES, rounds: int
     return of
 
 
+def move_units(neighbours: Neighbours, class_of: np.ndarray, pairs: np.ndarray, turn: int | None = None) -> np.ndarray:
+    """Classes after each unit has gone to its best class while all others stay; with a turn, every other unit only."""
+    layout = Neighbours(neighbours.units, neighbours.blocks)
+
+    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in unpacked(batches):
+            unit, other = layout.pair(keys)
+            units, at = np.unique(unit, return_inverse=True)
+            precedes, other = np.divmod(other, layout.units)
+            known = (class_of[other] >= 0) & (other != unit)
+            slot = (at * 2 + precedes) * CLASSES + class_of[other]
+            sums = np.bincount(slot[known], counts[known], len(units) * 2 * CLASSES).reshape(-1, 2, CLASSES)
+            itself = (other == unit) & (precedes == 0)
+            owns = np.bincount(at[itself], counts[itself], len(units))
+            chosen = np.flatnonzero(units // layout.blocks % 2 == turn % 2) if turn is not None else range(len(units))
+            new = []
+            for i in chosen:
+                (right, left), own, old, rest = sums[i], owns[i], class_of[units[i]], pairs
+                if old >= 0:
+                    rest = pairs.copy()
+                    rest[old] -= right
+                    rest[:, old] -= left
+                    rest[old, old] -= own
+                new.append(best_class(rest, right, left, own))
+            yield pa.RecordBatch.from_arrays([pa.array(units[chosen], pa.int64()), pa.array(new, pa.int64())], ["unit", "class"])
+
+    found = neighbours.rows.mapInArrow(moved, "unit bigint, class bigint").toPandas().to_numpy()
+    class_of = class_of.copy()
+    class_of[found[:, 0].astype(np.int64)] = found[:, 1]
+    return class_of
+
+
+def cluster(neighbours: Neighbours, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each unit, and how often the classes follow each other.
+
+    The most frequent units are exchanged one by one. Then all units join, and
+    move in turns as long as that raises the likelihood.
+    """
+
+    def likelihood(pairs: np.ndarray) -> float:
+        return n_log_n(pairs).sum() - n_log_n(pairs.sum(axis=0)).sum() - n_log_n(pairs.sum(axis=1)).sum()
+
+    first = np.argsort(-counts, kind="stable")[:FIRST_UNITS]
+    alone, class_of = np.full(len(counts), -1), np.full(len(counts), -1)
+    alone[first] = np.arange(len(first))
+    class_of[first] = exchange_clustering(group_pairs(neighbours, alone, len(first)))
+    joined = move_units(neighbours, class_of, group_pairs(neighbours, class_of, CLASSES))
+    class_of = np.where(class_of < 0, joined, class_of)
+    # Endings never seen go with the rarest one.
+    class_of[-1] = class_of[-2]
+    pairs = group_pairs(neighbours, class_of, CLASSES)
+    for turn in range(TURNS):
+        moved = move_units(neighbours, class_of, pairs, turn)
+        after = group_pairs(neighbours, moved, CLASSES)
+        if likelihood(after) <= likelihood(pairs):
+            break
+        class_of, pairs = moved, after
+    return class_of, pairs
+
+
 @dataclass
 class ClassModel:
     """The counts of the training words and what each step of a text costs, as log10 probabilities."""
@@ -164,18 +329,17 @@ class ClassModel:
         found = [c for c in counts if c is not None]
         rare = [w for w, c in zip(tokens, counts, strict=True) if c is None] if len(found) < len(tokens) else []
         logs = np.log10(np.array(found, np.float64) + 1)
-        shared = np.fromiter((u >= FREQUENT_WORDS for u, c in zip(units.tolist(), counts, strict=True) if c is not None), bool, len(found))
+        clustered = len(self.table.unit)
+        shared = np.fromiter((u >= clustered for u, c in zip(units.tolist(), counts, strict=True) if c is not None), bool, len(found))
         return len(tokens), len(found), float(logs.sum()), float(total + logs[shared].sum()), rare
 
 
-def smoothed(follows: np.ndarray, class_of: np.ndarray, ending_size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smoothed(pairs: np.ndarray, counts: np.ndarray, class_of: np.ndarray, ending_size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log10 of the class transitions, drawn towards the share of the class, and of the units within classes."""
-    member = np.eye(CLASSES)[class_of]
-    pairs = member.T @ follows @ member
     share = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
     transition = (pairs + 10 * share) / (pairs.sum(axis=1, keepdims=True) + 10)
-    counts = follows.sum(axis=0) + 1
-    emission = counts / (counts @ member)[class_of]
+    counts = counts + 1
+    emission = counts / np.bincount(class_of, counts, CLASSES)[class_of]
     return np.log10(transition), np.log10(emission) - np.log10(ending_size)
 
 
@@ -191,24 +355,21 @@ def train_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
         if (held := held + number) > HELD_WORDS:
             break
         least = step
-    kept = vocabulary.where(size >= least if least is not None else F.lit(False)).collect()
+    kept = vocabulary.where((F.col("count") >= LEAST_COUNT) | (size >= least if least is not None else F.lit(False))).collect()
     counts = {bytes(r["word"]): r["count"] for r in kept} | {END: next((r[1] for r in vocabulary.where(F.col("word") == F.lit(END)).collect()), 0)}
-    frequent = [END, *(w for w in sorted(counts, key=lambda w: (-counts[w], w)) if w != END)][:FREQUENT_WORDS]
+    clustered = [END, *sorted(w for w, c in counts.items() if c >= LEAST_COUNT and w != END)]
 
     # At most 65,792 endings of one or two bytes.
     ending = F.when(F.octet_length("word") < ENDING_LETTERS, F.col("word")).otherwise(F.expr(f"substring(word, -{ENDING_LETTERS}, {ENDING_LETTERS})"))
-    single = docs.sparkSession.createDataFrame([(bytearray(w),) for w in frequent], "word binary")
-    endings = vocabulary.join(F.broadcast(single), "word", "left_anti").groupBy(ending.alias("ending")).agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
+    rare = vocabulary.where((F.col("count") < LEAST_COUNT) & (F.col("word") != F.lit(END)))
+    endings = rare.groupBy(ending.alias("ending")).agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
     endings.sort(key=lambda r: (-r["tokens"], r["ending"]))
-    size_of = np.ones(UNITS)
-    unit_of_ending = {bytes(r["ending"]): FREQUENT_WORDS + i for i, r in enumerate(endings[: ENDINGS - 1])}
-    for r in endings:
-        size_of[unit_of_ending.get(bytes(r["ending"]), UNITS - 1)] += r["tokens"] + r["distinct"]
-
-    table = WordTable(counts, {w: i for i, w in enumerate(frequent)}, unit_of_ending)
-    follows = transition_counts(docs, table)
-    class_of = exchange_clustering(follows)
-    return ClassModel(table, total[0], total[1], class_of, *smoothed(follows, class_of, size_of)), vocabulary
+    table = WordTable(counts, {w: i for i, w in enumerate(clustered)}, {bytes(r["ending"]): len(clustered) + i for i, r in enumerate(endings)})
+    size_of = np.array([1.0] * len(clustered) + [1.0 + r["tokens"] + r["distinct"] for r in endings] + [1.0])
+    unit_counts = np.array([counts[w] for w in clustered] + [r["tokens"] for r in endings] + [0])
+
+    class_of, pairs = cluster(count_neighbours(docs, table, total[0]), unit_counts)
+    return ClassModel(table, total[0], total[1], class_of, *smoothed(pairs, unit_counts, class_of, size_of)), vocabulary
 
 
 def score_documents(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -> DataFrame:

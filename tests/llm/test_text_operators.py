@@ -108,6 +108,16 @@ def test_scores_add_up_and_beat_single_words(spark):
     assert sum(scored[i].score - scored[i].base_score for i in range(0, 120, 5)) > 0
 
 
+def test_every_word_of_some_frequency_is_clustered_by_its_neighbours(spark):
+    rng = random.Random(8)
+    # Two kinds of words that take turns; their endings tell nothing.
+    kinds = [[f"{kind}{i}xx" for i in range(1_000)] for kind in "ab"]
+    columns = [rng.sample(kind, 1_000) for _ in range(60) for kind in kinds]
+    model, _ = perplexity.train_class_model(rows(spark, [" ".join(pair) for pair in zip(*columns)]))
+    one, other = (Counter(model.class_of[model.table.units([w.encode() for w in kind])].tolist()) for kind in kinds)
+    assert sum((one & other).values()) < 20
+
+
 def test_simhash_groups_match_brute_force(spark):
     rng = random.Random(9)
     values = {0}
