@@ -16,8 +16,6 @@ from sensorlake.llm.simhash import keep_one_of_each_group
 
 # A document of no known language has no letters; one whose best language is less likely than this is noise.
 LEAST_LANGUAGE_SCORE = 0.3
-# Part of the corpus's tokens that the mix takes, each document once at most.
-MIX_SHARE = 0.9
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +31,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that bring the sources to their target weights.
+    """Bring the sources to their target weights, with as many tokens as before.
 
-    A document without an id is known by its text. Rows of one id are kept or left together.
+    Documents of short sources are read several times and have a row for each;
+    of long sources some are left out. Ids may repeat or be missing, so rows
+    are known by their content, and equal ones are drawn together.
     """
-    known_by = F.coalesce("doc_id", F.xxhash64("text"))
-    mix = draw_mix(with_mix_columns(docs.withColumn("doc_id", known_by)), share=MIX_SHARE, max_epochs=1)
-    return docs.join(mix.select(F.col("doc_id").alias("_drawn")), known_by == F.col("_drawn"), "left_semi")
+    known_by = F.xxhash64("doc_id", "text", "lang", "source")
+    known = with_mix_columns(docs.withColumn("doc_id", known_by))
+    mix = draw_mix(known.groupBy("doc_id", "domain", "lang", "source").agg(F.sum("tokens").alias("tokens")))
+    return docs.join(mix.select(F.col("doc_id").alias("_drawn")), known_by == F.col("_drawn")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
