@@ -134,7 +134,10 @@ class Quadtree:
 
 
 def tile_differences(tile: pa.Table) -> pa.Table:
-    """Differences of all pairs of sources within a tile. A row without a term holds a source's share of absent terms."""
+    """How much more all pairs of sources differ within a tile than if none of its terms occurred.
+
+    A row without a term (-1) holds a source's share of absent terms.
+    """
     source, term, share = (tile[c].to_numpy() for c in ("number", "term_id", "share"))
     heads = term < 0
     numbers, order = np.unique(source[heads], return_index=True)
@@ -142,7 +145,7 @@ def tile_differences(tile: pa.Table) -> pa.Table:
     place = np.empty(len(known), np.int64)
     place[np.argsort(-uses, kind="stable")] = np.arange(len(known))  # rare terms together, so that large quadrants are empty
     tree = Quadtree(np.searchsorted(numbers, source[~heads]), place[column], share[~heads], share[heads][order], len(known))
-    found = tree.differences()
+    found = tree.differences() - len(known) * np.abs(tree.absent[:, None] - tree.absent)
     a, b = np.triu_indices(len(numbers), 1)
     groups = tile["own"].to_numpy()[heads][order]
     # A tile of two groups of sources compares one group with the other.
@@ -196,8 +199,10 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     apart = tiled.groupBy("lang", "tile", "low", "high").applyInArrow(tile_differences, "lang string, a bigint, b bigint, value bigint")
     apart = apart.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
     both = apart.toDF("lang", "number", "other", "value").union(apart.select("lang", "b", "a", "value"))
-    names = groups.select("lang", "number", "source")
-    pairs = both.join(names, ["lang", "number"]).join(names.select("lang", F.col("number").alias("other"), F.col("source").alias("item")), ["lang", "other"])
+    names = groups.select("lang", "number", "source", "terms", share("0", "total").alias("absent"))
+    others = names.select("lang", F.col("number").alias("other"), F.col("source").alias("item"), F.col("absent").alias("other_absent"))
+    value = (F.col("value") + F.col("terms") * F.abs(F.col("absent") - F.col("other_absent"))).alias("value")
+    pairs = both.join(names, ["lang", "number"]).join(others, ["lang", "other"]).select("lang", "source", "item", value)
 
     more = cells.withColumn("value", F.col("share") - share("lang_n", "lang_total")).where("value > 0")
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
