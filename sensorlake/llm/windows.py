@@ -13,6 +13,7 @@ that is cut into lengths of powers of two, which need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count
 from operator import itemgetter
@@ -23,13 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.bpe import fragment_encoder, tokenizer_file
+from sensorlake.llm.bpe import FragmentEncoder, load, tokenizer_file
 from sensorlake.llm.common import text_bytes
 
 CAPACITY = 4096
 END_ID = 2
 # Tokens that a task gathers before it packs them: about 250 windows, in 10 MB.
 GATHERED_TOKENS = 1_000_000
+REMEMBERED_WORDS = 400_000
 # A document isn't cut to save less padding than this.
 LEAST_CUT = 16
 
@@ -116,6 +118,13 @@ def sequences(lengths: Sequence[int], capacity: int = CAPACITY) -> list[list[Pie
     return whole + fill([[rests[i] for i in window] for window in windows], capacity)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> FragmentEncoder:
+    """Encodes new words one by one, which is faster than in small batches, and remembers many: up to 150 MB."""
+    tokenizer = load(path)
+    return FragmentEncoder(tokenizer, lambda words: (tokenizer.encode(w, add_special_tokens=False).ids for w in words), REMEMBERED_WORDS)
+
+
 SCHEMA = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 
 
@@ -145,7 +154,7 @@ def pack_near_equal(docs: DataFrame, path: str, end_id: int = END_ID, capacity:
         return first + len(found), pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = fragment_encoder(path)
+        encoder = word_encoder(path)
         next_id, held, gathered = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
