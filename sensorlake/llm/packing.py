@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.bpe import FragmentEncoder, load, tokenizer_file
+from sensorlake.llm.bpe import load, tokenizer_file
 from sensorlake.llm.common import text_bytes
 
 ROW_TOKENS = 2048
@@ -112,17 +112,11 @@ def packed_rows(docs: list[tuple[int, np.ndarray]], row_tokens: int, end: int, f
 
 
 @lru_cache(maxsize=1)
-def byte_encoder(path: str) -> FragmentEncoder:
-    """Encoder for a byte-level vocabulary kept in two files, ``path``.json and ``path``.tiktoken.
-
-    The first gives the places where a text may be cut, the second the faster encoder of the fragments.
-    """
+def byte_encoding(path: str) -> tiktoken.Encoding:
+    """Encoder for the byte-level vocabulary whose ranks are in ``path``.tiktoken; control strings are ordinary text."""
     with open(f"{path}.tiktoken", "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    tokenizer = load(f"{path}.json")
-    tokenizer.encode_special_tokens = True
-    return FragmentEncoder(tokenizer, ids_of=lambda fragments: map(encoding.encode_ordinary, fragments))
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def pack_documents(docs: DataFrame, path: str, row_tokens: int = ROW_TOKENS) -> DataFrame:
@@ -133,18 +127,18 @@ def pack_documents(docs: DataFrame, path: str, row_tokens: int = ROW_TOKENS) ->
     A result row has the ids and their positions, which start again at 0 with
     each segment (binary, little-endian, two bytes each where the values
     allow), the cumulative segment lengths, and for each segment its document
-    and which piece of it this is. Each task packs its own part of the input in
+    and which piece of it this is; documents of equal id can't be told apart. Each task packs its own part of the input in
     groups of ``PACK_TOKENS``, so nothing is shuffled.
     """
 
     def packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(path)
+        encoding = byte_encoding(path)
         end = load(f"{path}.json").token_to_id(END_TOKEN)
         id_type = narrowest(load(f"{path}.json").get_vocab_size())
         next_id, held, tokens = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), np.uint32(end)).astype(id_type)
+                ids = np.array([*encoding.encode_ordinary(text.as_py().decode()), end], id_type)
                 held.append((doc_id, ids))
                 tokens += len(ids)
                 if tokens >= PACK_TOKENS:

@@ -29,8 +29,8 @@ from sensorlake.llm.common import text_bytes
 
 CAPACITY = 4096
 END_ID = 2
-# Tokens that a task gathers before it packs them: about 250 windows, in 10 MB.
-GATHERED_TOKENS = 1_000_000
+# Tokens that a task gathers before it packs them: about 120 windows, in 5 MB.
+GATHERED_TOKENS = 500_000
 REMEMBERED_WORDS = 400_000
 # A document isn't cut to save less padding than this.
 LEAST_CUT = 16
