@@ -120,9 +120,20 @@ def sequences(lengths: Sequence[int], capacity: int = CAPACITY) -> list[list[Pie
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> FragmentEncoder:
-    """Encodes new words one by one, which is faster than in small batches, and remembers many: up to 150 MB."""
+    """Encodes new words one by one, and remembers many: up to 150 MB.
+
+    A word of lower-case ASCII letters is left as it is by normalization and
+    splitting, so it goes straight to the merges.
+    """
     tokenizer = load(path)
-    return FragmentEncoder(tokenizer, lambda words: (tokenizer.encode(w, add_special_tokens=False).ids for w in words), REMEMBERED_WORDS)
+    merges = tokenizer.model
+
+    def ids(word: str) -> list[int]:
+        if word.isascii() and word.isalpha() and word.islower():
+            return [token.id for token in merges.tokenize(word)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return FragmentEncoder(tokenizer, lambda words: map(ids, words), REMEMBERED_WORDS)
 
 
 SCHEMA = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"

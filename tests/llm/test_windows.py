@@ -36,6 +36,14 @@ def test_divided_items_weigh_the_same():
     assert len(windows.near_equal_windows([60] * 5, 100)) == 5  # three would hold their sum, but no two fit together
 
 
+def test_words_encode_like_whole_texts():
+    tokenizer, encoder = bpe.load(bpe.tokenizer_file()), windows.word_encoder(bpe.tokenizer_file())
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices([*"aeinst  '.,1ABé", "the", "ing", "'s", "日", "<|endoftext|>"], k=rng.randint(1, 60)))
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_join_to_the_encoded_documents(spark):
     texts = [None, "", " \n", "one word", "Same text.", "Same text.", "long words " * 9000, "日本 é <|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, start string, offset int")
