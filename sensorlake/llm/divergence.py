@@ -29,8 +29,8 @@ TOP_TERMS = 50
 PARTS = 1_000_000_000
 ADDED = 5
 
-# A task's counts before it hands them on, and the tiles of the matrix: together up to about 100 MB.
-HELD_TERMS = 300_000
+# A task's counts before it hands them on, and the tiles of the matrix: together up to about 200 MB.
+HELD_TERMS = 600_000
 TILE_TERMS = 4096
 TILE_SOURCES = 128
 LEAF = 8
@@ -59,8 +59,10 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, docs = defaultdict(Counter), defaultdict(Counter)
 
     def rows() -> pa.RecordBatch:
-        found = [(*group, term, n, docs[group][term]) for group, words in counts.items() for term, n in words.items()]
-        columns = zip(*found, strict=True) if found else [[]] * len(kinds)
+        columns: list[list] = [[] for _ in names]
+        for group, words in counts.items():
+            for column, values in zip(columns, ([group[0]] * len(words), [group[1]] * len(words), words, words.values(), map(docs[group].__getitem__, words)), strict=True):
+                column.extend(values)
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     for batch in batches:
@@ -177,10 +179,10 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     docs = docs.select(text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"), text_bytes("text").alias("text"))
     counted = docs.mapInArrow(count_terms, "lang string, source string, term binary, n bigint, docs bigint").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    columns = counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("cells"))
-    columns = columns.where(F.col("docs") >= least_documents).select("lang", F.col("term").cast("string").alias("term"), "lang_n", "cells")
-    columns = stored(columns.withColumn("term_id", F.monotonically_increasing_id()), "term-counts")
-    cells = columns.select("lang", "term", "term_id", "lang_n", F.inline("cells"))
+    counted = stored(counted, "counted-terms")
+    columns = counted.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
+    columns = stored(columns.select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("term_id")), "kept-terms")
+    cells = stored(counted.drop("docs").join(columns, ["lang", "term"]).withColumn("term", F.col("term").cast("string")), "term-counts")
 
     langs = columns.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
