@@ -97,7 +97,7 @@ class Quadtree:
         self.number = np.cumsum(self.held[0]).reshape(self.held[0].shape) * self.held[0]
         self.leaves = np.zeros((self.number.max() + 1, LEAF, LEAF), np.int64)
         self.leaves[self.number[row // LEAF, column // LEAF], row % LEAF, column % LEAF] = share
-        self.padded = np.zeros(side, np.int64)
+        self.padded = np.zeros(-(-self.rows // LEAF) * LEAF, np.int64)  # sources up to the end of the last leaf
         self.padded[: self.rows] = absent
 
     def leaf(self, quadrant_row: np.ndarray, quadrant_column: np.ndarray) -> np.ndarray:
@@ -125,7 +125,7 @@ class Quadtree:
                 a, b, c = ((2 * q[:, None] + half).reshape(-1) for q, half in zip((a, b, c), halves, strict=True))
                 upper = a <= b
                 a, b, c = a[upper], b[upper], c[upper]
-        sums = total.reshape(len(self.held[0]), LEAF, len(self.held[0]), LEAF)
+        sums = total.reshape(len(total) // LEAF, LEAF, -1, LEAF)
         for start in range(0, len(a), 1024):
             x, y, z = a[start : start + 1024], b[start : start + 1024], c[start : start + 1024]
             inside = z[:, None] * LEAF + np.arange(LEAF) < self.columns
@@ -178,7 +178,9 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     no rows.
     """
     docs = docs.select(text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source"), text_bytes("text").alias("text"))
-    counted = docs.mapInArrow(count_terms, "lang string, source string, term binary, n bigint, docs bigint").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counted = docs.mapInArrow(count_terms, "lang string, source string, term binary, n bigint, docs bigint")
+    # The tasks have summed their own counts, so these are dealt out before they are summed again.
+    counted = counted.repartition("lang", "source", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     counted = stored(counted, "counted-terms")
     columns = counted.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
     columns = stored(columns.select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("term_id")), "kept-terms")
