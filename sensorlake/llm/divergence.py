@@ -31,7 +31,7 @@ ADDED = 5
 
 # A task's counts before it hands them on, and the tiles of the matrix: together up to about 200 MB.
 HELD_TERMS = 600_000
-TILE_TERMS = 4096
+TILE_TERMS = 512
 TILE_SOURCES = 128
 LEAF = 8
 
