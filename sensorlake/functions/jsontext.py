@@ -1,7 +1,7 @@
 """JVM-side JSON checks and field access on text columns.
 
 ``parse_one_object`` tells whether a text is exactly one JSON object: put in an
-array before a marker, it must come out as the element before that marker. A
+array before a marker, it must come out as the only element before that marker. A
 bare parse would accept trailing junk or several objects written back to back. Fields are then read from the parsed variant.
 """
 
@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 _OBJECT_START = r"^\s*\{"
 _MARKER = "end of the object"
-# A sensor value of infinity, as a bare word. Quotes inside a string are escaped, so no string matches.
-_BARE_INFINITY = r'("sensor_[abc]"\s*:\s*)(-?Infinity)(?=\s*[,}])'
+# A sensor value of infinity or NaN, as a bare word. Quotes inside a string are escaped, so no string matches.
+_BARE_INFINITY = r'("sensor_[abc]"\s*:\s*)(-?)Infinity(?=\s*[,}])'
+_BARE_NAN = r'("sensor_[abc]"\s*:\s*)NaN(?=\s*[,}])'
+
+
+def quote_bare_numbers(text: Column) -> Column:
+    """JSON in which infinite and NaN sensor values, which some writers leave bare, are strings."""
+    return F.regexp_replace(F.regexp_replace(text, _BARE_INFINITY, '$1"$2inf"'), _BARE_NAN, '$1"nan"')
 
 
 def parse_one_object(text: Column) -> tuple[Column, Column]:
     """``(ok, payload)``: whether ``text`` is one JSON object, and its variant."""
-    quoted = F.regexp_replace(text, _BARE_INFINITY, '$1"$2"')
-    wrapped = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(f',"{_MARKER}"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), quote_bare_numbers(text), F.lit(f',"{_MARKER}"]')))
     first = F.variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "string")
-    ok = F.coalesce((second == _MARKER) & text.rlike(_OBJECT_START), F.lit(False))
+    alone = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    ok = F.coalesce((second == _MARKER) & alone & text.rlike(_OBJECT_START), F.lit(False))
     return ok, F.when(ok, first)
 
 

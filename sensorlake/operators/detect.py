@@ -187,15 +187,20 @@ def detect_by_event_hour(typed_with_event_hour: DataFrame, threshold: float = DE
     return detect_anomalies(rows, threshold)
 
 
-def fault_patterns(curated: DataFrame, threshold: float = DEFAULT_THRESHOLD, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Flagged readings per landing day by the sensors that deviate and their direction.
+def flagged_readings(curated: DataFrame, threshold: float = DEFAULT_THRESHOLD, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Every reading flagged on any sensor once, with its ``pattern``: the sensors that deviate and their direction.
 
     A pattern reads like ``sensor_a+ sensor_c-``; it tells a spike of one sensor
-    from a surge of all. Each reading counts once, under one pattern.
+    from a surge of all.
     """
     scored = score_readings(curated, metrics=metrics).where(any_flagged(threshold, metrics))
     sides = [F.when(is_flagged(F.col(f"z_{m}"), threshold), F.concat(F.lit(m), F.when(F.col(f"z_{m}") > 0, "+").otherwise("-"))) for m in metrics]
-    devices = scored.groupBy("dt", F.concat_ws(" ", *sides).alias("pattern"), "device_id").agg(F.count("*").alias("n"))
+    return scored.select("timestamp", "device_id", "location", "dt", "hour", F.concat_ws(" ", *sides).alias("pattern"))
+
+
+def fault_patterns(curated: DataFrame, threshold: float = DEFAULT_THRESHOLD, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Flagged readings per landing day and pattern, and their devices; each reading counts once."""
+    devices = flagged_readings(curated, threshold, metrics).groupBy("dt", "pattern", "device_id").agg(F.count("*").alias("n"))
     return devices.groupBy("dt", "pattern").agg(F.sum("n").alias("readings"), F.count("*").alias("devices"))
 
 

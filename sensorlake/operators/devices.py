@@ -34,10 +34,7 @@ def anomaly_incidents(anomalies: DataFrame) -> DataFrame:
             F.max(F.when(~F.isnan(size), size)).alias("size"),
         )
     )
-    order = Window.partitionBy("device_id").orderBy("slot")
-    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
-    hours = hours.withColumn("starts", F.when(gap > HOUR_MICROS, 1).otherwise(0)).withColumn("incident", F.sum("starts").over(order))
-    return hours.groupBy("device_id", "incident").agg(
+    return _with_incident(hours).groupBy("device_id", "incident").agg(
         F.min("first").alias("started_at"),
         F.max("last").alias("ended_at"),
         F.sum("rows").alias("anomaly_rows"),
@@ -46,6 +43,30 @@ def anomaly_incidents(anomalies: DataFrame) -> DataFrame:
     ).drop("incident")
 
 
+def _with_incident(hours: DataFrame) -> DataFrame:
+    """Number the incidents of each device, given the ``first`` and ``last`` time in each hour (``slot``) that has any."""
+    order = Window.partitionBy("device_id").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    return hours.withColumn("starts", F.when(gap > HOUR_MICROS, 1).otherwise(0)).withColumn("incident", F.sum("starts").over(order))
+
+
+def incident_causes(flagged: DataFrame) -> DataFrame:
+    """Share of each fault pattern in every incident, from flagged readings (``operators.detect.flagged_readings``).
+
+    Readings within an hour share an incident, so they are counted by hour and
+    pattern, and only these counts are put in order.
+    """
+    slots = flagged.where("timestamp IS NOT NULL").groupBy("device_id", F.date_trunc("hour", "timestamp").alias("slot"), "pattern")
+    counts = slots.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("readings"))
+    hours = counts.groupBy("device_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_list(F.struct("pattern", "readings")).alias("causes"))
+    parts = _with_incident(hours).select("device_id", "incident", "first", "last", F.inline("causes"))
+    causes = parts.groupBy("device_id", "incident", "pattern").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("readings").alias("readings"))
+    whole = Window.partitionBy("device_id", "incident")
+    return causes.select(
+        "device_id", F.min("first").over(whole).alias("started_at"), F.max("last").over(whole).alias("ended_at"), "pattern", "readings",
+        (F.col("readings") / F.sum("readings").over(whole)).alias("share"))
+
+
 def _located(curated: DataFrame) -> DataFrame:
     """Where each device was and when, without repeats."""
     return curated.where("timestamp IS NOT NULL AND device_id IS NOT NULL AND location IS NOT NULL").select("device_id", "timestamp", "location").distinct()
@@ -76,3 +97,38 @@ def device_location_changes(curated: DataFrame, moves: DataFrame) -> DataFrame:
     return days.join(moved, ["device_id", "event_dt"], "left").select(
         "device_id", "event_dt", "locations", F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"), "first_moved_at", "last_moved_at"
     )
+
+
+def site_outages(flagged: DataFrame, least_devices: int = 3, down_micros: int = HOUR_MICROS) -> DataFrame:
+    """Times at which ``least_devices`` or more devices of a location are down at once.
+
+    A flagged reading marks its device as down at its location for an hour, both
+    ends included. The marks of a device are merged into stretches, and starts and
+    ends of all stretches of a location are counted up and down in order of time:
+    an outage lasts as long as the count stays high enough. Only changes of a
+    device's state take part in that, not readings.
+    """
+    marks = flagged.where("timestamp IS NOT NULL AND location IS NOT NULL").select("location", "device_id", F.unix_micros("timestamp").alias("at"))
+    marks = marks.groupBy("location", "device_id", F.floor(F.col("at") / down_micros).alias("slot")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    order = Window.partitionBy("location", "device_id").orderBy("slot")
+    marks = marks.withColumn("apart", F.col("first") - F.lag("last").over(order) > down_micros)
+    marks = marks.withColumn("stretch", F.sum(F.when(F.col("apart"), 1).otherwise(0)).over(order))
+    down = marks.groupBy("location", "device_id", "stretch").agg(F.min("first").alias("start"), (F.max("last") + down_micros).alias("end"))
+
+    # At one instant starts count before ends, since both belong to their stretch.
+    changes = down.select("location", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
+    changes = changes.groupBy("location", "at", "change").agg(F.sum("change").alias("by"))
+    time = Window.partitionBy("location").orderBy("at", F.desc("change"))
+    counted = changes.withColumn("devices", F.sum("by").over(time)).withColumn("before", F.col("devices") - F.col("by"))
+    begins = (F.col("devices") >= least_devices) & (F.col("before") < least_devices)
+    counted = counted.withColumn("outage", F.sum(F.when(begins, 1).otherwise(0)).over(time)).where(F.greatest("devices", "before") >= least_devices)
+    outages = counted.groupBy("location", "outage").agg(F.min("at").alias("from"), F.max("at").alias("until"), F.max("devices").alias("peak_devices"))
+
+    # Stretches that overlap an outage, found by the hours that both touch.
+    def hours(start: str, end: str):
+        return F.explode(F.sequence(F.floor(F.col(start) / down_micros), F.floor(F.col(end) / down_micros))).alias("slot")
+
+    touched = outages.select("location", "outage", "from", "until", hours("from", "until")).join(down.select("location", "device_id", "start", "end", hours("start", "end")), ["location", "slot"])
+    devices = touched.where("start <= until AND end >= from").groupBy("location", "outage").agg(F.count_distinct("device_id").alias("devices"))
+    return outages.join(devices, ["location", "outage"]).select(
+        "location", F.timestamp_micros("from").alias("started_at"), F.timestamp_micros("until").alias("ended_at"), "peak_devices", "devices")

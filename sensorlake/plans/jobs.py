@@ -25,6 +25,7 @@ from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import devices as dev
 from sensorlake.operators import reports as rep
+from sensorlake.operators import rolling as roll
 from sensorlake.operators.median import approx_medians
 from sensorlake.plans import pipeline as pipe
 from sensorlake.schema import ANOMALY_SCHEMA, GROUP_KEYS, METRICS
@@ -156,6 +157,11 @@ def fault_patterns(spark: SparkSession, root: str) -> DataFrame:
     return det.fault_patterns(curated_once(spark, root))
 
 
+def rolling_device_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Robust z-scores of every reading against its device's last 24 hours."""
+    return roll.rolling_device_baseline(curated(spark, root))
+
+
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per device, hour and sensor: a sketch median with bounded rank error."""
     rows = curated(spark, root).where(F.col("device_id").isNotNull())
@@ -322,6 +328,17 @@ def anomaly_incidents(spark: SparkSession, root: str) -> DataFrame:
     return dev.anomaly_incidents(_stored(spark, root))
 
 
+def incident_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each fault pattern in every incident of a fresh detection."""
+    return dev.incident_causes(det.flagged_readings(curated_once(spark, root)))
+
+
+def site_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Times at which several devices of one location misbehave at once."""
+    work_dir(spark)
+    return dev.site_outages(det.flagged_readings(curated_once(spark, root)).checkpoint())
+
+
 def device_location_changes(spark: SparkSession, root: str) -> DataFrame:
     """Locations and moves per device and day; every move is also written to a table of its own."""
     rows = curated_once(spark, root)
@@ -352,6 +369,12 @@ def late_objects_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return land.late_objects_by_hour(table(spark, root, "landing_objects"), table(spark, root, "hour_runs"))
 
 
+def landing_hour_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing hour with late objects, how long reruns took to bring them into the tables."""
+    configure(spark)
+    return land.landing_hour_recovery(table(spark, root, "landing_objects"), table(spark, root, "hour_runs"))
+
+
 def ingest_landing_objects(spark: SparkSession, root: str) -> DataFrame:
     """Raw reading rows of every landing object, whatever its format."""
     return land.ingest_landing_objects(_objects(spark, root))
@@ -519,7 +542,7 @@ def add_partition(spark: SparkSession, root: str, dt: str = REPORT_DAY, hour: st
 
 def _message_stream(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return sj.message_stream(spark, root, "messages.parquet")
+    return sj.message_stream(spark, f"{root.rstrip('/')}/messages.parquet*")  # a pattern takes a file as well as a folder
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -552,6 +575,8 @@ def run_landed_stream(spark: SparkSession, root: str) -> DataFrame:
     sj.land_stream(_message_stream(spark, root), landing, f"{run}/checkpoint")
     arrival = F.date_format("arrival_time", "yyyy-MM-dd'T'HH")
     start, end = table(spark, root, "messages").agg(F.min(arrival), F.max(arrival)).first()
+    if start is None:
+        return spark.createDataFrame([], pipe.OUTCOME_SCHEMA).drop("objects")
     return pipe.run_hours(spark, land.scan_landing(spark, landing, start, end), run, start, end).drop("objects")
 
 

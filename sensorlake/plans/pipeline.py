@@ -27,6 +27,9 @@ from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 
 
+OUTCOME_SCHEMA = "dt string, hour string, objects bigint, raw_rows bigint, curated_rows bigint, anomaly_rows bigint, status string"
+
+
 @dataclass(frozen=True)
 class RunLayout:
     """Folders of one output root."""
@@ -110,8 +113,7 @@ def run_hours(
 
     return spark.createDataFrame(
         [(r.dt, r.hour, r.objects, r.raw_rows, r.curated_rows, r.anomaly_rows, r.status) for r in outcome],
-        "dt string, hour string, objects bigint, raw_rows bigint, curated_rows bigint, "
-        "anomaly_rows bigint, status string",
+        OUTCOME_SCHEMA,
     )
 
 

@@ -44,9 +44,6 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-# A reading whose six fields are kept as text, for from_json.
-WIRE_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in READING_FIELDS])
-
 CURATED_DATA_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.TimestampType()),

@@ -20,12 +20,12 @@ from __future__ import annotations
 import re
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import records as rec
-from sensorlake.functions.jsontext import field_text, keep_where, parse_one_object
-from sensorlake.schema import RAW_COLUMNS, READING_FIELDS
+from sensorlake.functions.jsontext import field_text, keep_where, parse_one_object, quote_bare_numbers
+from sensorlake.schema import LANDING_OBJECT_SCHEMA, RAW_COLUMNS, READING_FIELDS
 
 LANDING_PREFIX = "iot/ingest"
 
@@ -83,12 +83,12 @@ def hour_folders(root: str, start: str, end: str) -> list[str]:
     return folders
 
 
-def scan_landing(spark: SparkSession, root: str, start: str, end: str) -> DataFrame | None:
+def scan_landing(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
     """Objects under the landing folders of a range of hours, at any depth.
 
     Only the range's hour folders are read, so a large landing zone is never
     listed as a whole; folders that do not exist are left out (an hour with
-    no objects is not an error). Returns None when no hour folder exists.
+    no objects is not an error). Without any there are no rows.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -98,7 +98,7 @@ def scan_landing(spark: SparkSession, root: str, start: str, end: str) -> DataFr
         if path.getFileSystem(conf).exists(path):
             existing.append(folder)
     if not existing:
-        return None
+        return spark.createDataFrame([], LANDING_OBJECT_SCHEMA)
     return read_landing_folder(spark, existing)
 
 
@@ -138,6 +138,32 @@ def late_objects_by_hour(objects: DataFrame, runs: DataFrame) -> DataFrame:
     return listed.join(F.broadcast(first), ["dt", "hour"], "left").groupBy("dt", "hour", "first_processed").agg(F.count("*").alias("objects"), late)
 
 
+def landing_hour_recovery(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per landing hour with late objects, how long reruns took to bring them into the tables.
+
+    A run reads the objects stored when it starts, so a late object is recovered
+    by the successful runs of its hour that started no earlier, at the end of the
+    first of these to finish. Delays are in seconds. ``complete_at`` is null while
+    any late object is missing.
+
+    Objects and runs of an hour are put into one order by time, latest first, and
+    the earliest finish so far is carried along; so neither side is compared with
+    all of the other.
+    """
+    finished = runs.where("state = 'success'")
+    first = finished.groupBy("dt", "hour").agg(F.min("started_at").alias("first_processed"))
+    late = list_landing_objects(objects, "0000-01-01T00", "9999-12-31T23").join(F.broadcast(first), ["dt", "hour"]).where("last_modified > first_processed")  # a row per hour
+    # At equal times a run comes before the objects in this order, since it reads them.
+    events = late.select("dt", "hour", F.col("last_modified").alias("at"), F.lit(0).alias("is_run"), F.lit(None).cast("timestamp").alias("finished_at"))
+    events = events.union(finished.where("finished_at IS NOT NULL").select("dt", "hour", "started_at", F.lit(1), "finished_at"))
+    later = Window.partitionBy("dt", "hour").orderBy(F.desc("at"), F.desc("is_run")).rowsBetween(Window.unboundedPreceding, 0)
+    found = events.withColumn("recovered_at", F.min("finished_at").over(later)).where("is_run = 0")
+    delay = (F.unix_micros("recovered_at") - F.unix_micros("at")) / 1e6
+    counts = [F.count("*").alias("late_objects"), F.count("recovered_at").alias("recovered_objects")]
+    hours = found.groupBy("dt", "hour").agg(*counts, F.avg(delay).alias("mean_delay"), F.max(delay).alias("max_delay"), F.max("recovered_at").alias("complete_at"))
+    return hours.withColumn("complete_at", F.when(F.col("late_objects") == F.col("recovered_objects"), F.col("complete_at")))
+
+
 def parse_objects(objects: DataFrame, mode: str = AUTO) -> DataFrame:
     """Decode and parse each object once; ``kind`` is ``object`` or ``record``.
 
@@ -188,7 +214,7 @@ def json_lines(lines: DataFrame) -> DataFrame:
         (F.col("_text") == "").alias("blank"),
         ok.alias("ok"),
         *[field_text(payload, f).alias(f) for f in READING_FIELDS],
-        F.when(ok, F.json_object_keys("_text")).alias("fields"),
+        F.when(ok, F.json_object_keys(quote_bare_numbers(F.col("_text")))).alias("fields"),
     )
 
 

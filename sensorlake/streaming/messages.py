@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.jsontext import field_string, field_text, keep_where, parse_one_object
+from sensorlake.functions.jsontext import field_string, field_text, keep_where, parse_one_object, quote_bare_numbers
 from sensorlake.functions.parsing import parse_sensor, parse_timestamp, utc_day, utc_hour
 from sensorlake.schema import METRICS, READING_FIELDS
 
@@ -122,7 +122,7 @@ def read_landing_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(
         field_text(F.col("payload"), SEQUENCE_FIELD).alias("sequence_number"),
         *[_text_field(f).alias(f) for f in READING_FIELDS],
-        F.slice(F.json_object_keys("value"), 2, 1 << 30).alias("fields"),
+        F.slice(F.json_object_keys(quote_bare_numbers(F.col("value"))), 2, 1 << 30).alias("fields"),
         "dt",
         "hour",
     )

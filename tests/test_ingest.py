@@ -167,7 +167,7 @@ def test_scan_landing_reads_only_existing_hours(spark, tmp_path):
     objects = land.scan_landing(spark, str(root), "2024-03-06T04", "2024-03-06T08")
     rows = land.ingest_landing_objects(objects).collect()
     assert sorted((r.device_id, r.hour) for r in rows) == [("d1", "05"), ("d2", "05"), ("d}{3", "07")]
-    assert land.scan_landing(spark, str(root), "2024-03-07T00", "2024-03-07T01") is None
+    assert land.scan_landing(spark, str(root), "2024-03-07T00", "2024-03-07T01").isEmpty()
 
 
 def test_damaged_objects_keep_their_other_records():

@@ -1,5 +1,6 @@
 """Message decoding, the stream jobs and batch parity of the windowed detection."""
 
+import gzip
 import json
 import math
 from datetime import datetime, timedelta
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from sensorlake.operators import detect as det
 from sensorlake.functions.jsontext import parse_one_object
 from sensorlake.operators.alerts import ALERT_SCHEMA
+from sensorlake.plans import jobs
 from sensorlake.plans.pipeline import run_hours
 from sensorlake.schema import ANOMALY_SCHEMA, MESSAGE_SCHEMA
 from sensorlake.session import configure, run_dir
-from sensorlake.sources.landing import scan_landing
+from sensorlake.sources.landing import ingest_jsonl, scan_landing
 from sensorlake.streaming import jobs as sj
 from sensorlake.streaming import messages as sm
 from sensorlake.streaming import windows as sw
@@ -179,3 +181,26 @@ def test_windows_do_not_depend_on_batches(spark):
     assert [(r[0], r[2]) for r in whole[0]] == [("05", 99.0)] and whole[1] == [("05", 1)]
     assert _windows_of(spark, [rows[:21], rows[21:]]) == whole
     assert _windows_of(spark, [rows[:10], rows[10:21], rows[21:22], rows[22:]]) == whole
+
+
+def test_message_tables_may_be_folders_or_empty(spark, data_root, tmp_path):
+    """A folder of files gives the same readings as one file; a table without rows gives none."""
+    messages = spark.read.parquet(f"{data_root}/sf0.001/messages.parquet")
+    messages.repartition(3).write.parquet(f"{tmp_path}/many/messages.parquet")
+    messages.limit(0).write.parquet(f"{tmp_path}/none/messages.parquet")
+    one, many = (jobs.stream_readings(spark, root) for root in (f"{data_root}/sf0.001", f"{tmp_path}/many"))
+    assert one.count() == many.count() > 0 and one.exceptAll(many).isEmpty()
+    assert jobs.run_landed_stream(spark, f"{tmp_path}/none").isEmpty()
+
+
+def test_hours_without_folders_have_no_data(spark, tmp_path):
+    objects = scan_landing(spark, str(tmp_path), "2024-03-06T05", "2024-03-06T06")
+    assert [r.status for r in run_hours(spark, objects, f"{tmp_path}/out", "2024-03-06T05", "2024-03-06T06").collect()] == ["no_data"] * 2
+
+
+def test_bare_numbers_read_alike_however_a_file_is_stored(spark):
+    """Made-up lines with words that only some JSON writers use for numbers."""
+    text = b'{"sensor_a": NaN, "device_id": "d"}\n{"sensor_a":-Infinity,"sensor_b":Infinity}\n{"a":1},"end of the object"\n'
+    rows = [(f"dt=2024-03-06/hour=05/x.jsonl{suffix}", body) for suffix, body in (("", text), (".gz", gzip.compress(text)))]
+    read = ingest_jsonl(spark.createDataFrame(rows, "object_key string, body binary")).drop("source_file").collect()
+    assert len(read) == 4 and len(set(map(str, read))) == 2
