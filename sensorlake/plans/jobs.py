@@ -27,6 +27,7 @@ from sensorlake.operators import devices as dev
 from sensorlake.operators import reports as rep
 from sensorlake.operators import rolling as roll
 from sensorlake.operators.median import approx_medians
+from sensorlake.operators import summaries as summ
 from sensorlake.plans import pipeline as pipe
 from sensorlake.schema import ANOMALY_SCHEMA, GROUP_KEYS, METRICS
 from sensorlake.session import configure, run_dir, work_dir
@@ -90,13 +91,26 @@ def required_columns_check(spark: SparkSession, root: str) -> DataFrame:
     return cur.required_columns_check(_readings(spark, root))
 
 
-def curate_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Curate the raw readings, write the curated table, and read it back."""
-    out = run_dir(spark, "curated")
-    tbl.write_partitioned(curated(spark, root), out)
+def curate_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Curate the raw readings, write the curated table, and read it back.
+
+    In an existing table at ``out`` exactly the hours of the input are replaced;
+    those that come out empty are emptied, and those without a required column
+    fail and stay as they were.
+    """
+    if out is None:
+        out = run_dir(spark, "curated")
+        tbl.write_partitioned(curated(spark, root), out)
+    else:
+        tbl.replace_hours(curated_once(spark, root), out, _complete_hours(spark, root))
     return tbl.scan_curated(spark, out)
 
 
+def _complete_hours(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The landing hours that carry all required columns; 24 a day."""
+    return [tuple(r) for r in cur.complete_hours(_readings(spark, root)).collect()]
+
+
 def event_hour_partition(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings with the UTC day and hour of their event time beside the landing ones."""
     return cur.event_hour_partition(cur.typed_readings(_readings(spark, root)))
@@ -135,10 +149,17 @@ def anomalies(spark: SparkSession, root: str, threshold: float = det.DEFAULT_THR
     return det.detect_anomalies(curated_once(spark, root), threshold)
 
 
-def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship job: detect, write the anomalies table, and read it back."""
-    out = run_dir(spark, "anomalies")
-    tbl.write_partitioned(anomalies(spark, root), out, sort_by=("timestamp",))
+def detect_anomalies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The flagship job: detect, write the anomalies table, and read it back.
+
+    In an existing table at ``out`` the processed hours are replaced, and those
+    left without anomalies are emptied.
+    """
+    if out is None:
+        out = run_dir(spark, "anomalies")
+        tbl.write_partitioned(anomalies(spark, root), out, sort_by=("timestamp",))
+    else:
+        tbl.replace_hours(anomalies(spark, root).checkpoint(), out, _complete_hours(spark, root), sort_by=("timestamp",))
     return tbl.scan_anomalies(spark, out)
 
 
@@ -339,6 +360,18 @@ def site_outages(spark: SparkSession, root: str) -> DataFrame:
     return dev.site_outages(det.flagged_readings(curated_once(spark, root)).checkpoint())
 
 
+def day_range_figures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store a summary of each landing hour, and answer every range of days from the stored summaries.
+
+    In an existing table at ``out`` only the summaries of the input's hours are replaced.
+    """
+    work_dir(spark)
+    out = out or run_dir(spark, "hour-summaries")
+    summaries = summ.hour_summaries(curated(spark, root)).checkpoint()
+    tbl.replace_hours(summaries, out, _complete_hours(spark, root))
+    return summ.day_range_figures(tbl.scan_table(spark, out, summaries.schema))
+
+
 def device_location_changes(spark: SparkSession, root: str) -> DataFrame:
     """Locations and moves per device and day; every move is also written to a table of its own."""
     rows = curated_once(spark, root)
@@ -552,6 +585,13 @@ def stream_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/data")
 
 
+def stream_unique_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of the message stream, with resent messages counted once."""
+    run = run_dir(spark, "unique-readings")
+    sj.run_to_files(sm.stream_unique_readings(_message_stream(spark, root)), f"{run}/data", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/data")
+
+
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages that cannot become readings, written to their own table."""
     run = run_dir(spark, "quarantine")

@@ -89,13 +89,22 @@ def replace_hours(df: DataFrame, root: str, processed: Iterable[tuple[str, str]]
     """Make the ``processed`` hours of a table hold exactly the rows of ``df``, and keep all other hours.
 
     ``df`` is read twice, so it should be stored. A processed hour without rows
-    is emptied if the table has it.
+    is emptied if the table has a folder for it. Only the folders of processed
+    hours are looked up, so the cost doesn't grow with the table.
     """
     filled = {(r.dt, r.hour) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}  # 24 a day
     write_partitioned(df, root, sort_by, file_format)
-    table = df.sparkSession.read.format(file_format).schema(df.schema).option("basePath", root).load(root)
-    present = {(r.dt, r.hour) for r in table.select(*PARTITION_COLUMNS).distinct().collect()}
-    clear_hours(df.sparkSession, root, sorted((set(processed) & present) - filled), df.schema, file_format)
+    emptied = [hour for hour in sorted(set(processed) - filled) if folder_exists(df.sparkSession, hour_folder(root, *hour))]
+    clear_hours(df.sparkSession, root, emptied, df.schema, file_format)
+
+
+def hour_folder(root: str, dt: str, hour: str) -> str:
+    return f"{root.rstrip('/')}/dt={dt}/hour={hour}"
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
 def clear_hours(spark: SparkSession, root: str, hours: Iterable[tuple[str, str]], schema: T.StructType, file_format: str = "parquet") -> None:
@@ -108,7 +117,7 @@ def clear_hours(spark: SparkSession, root: str, hours: Iterable[tuple[str, str]]
     data_schema = T.StructType([f for f in schema.fields if f.name not in PARTITION_COLUMNS])
     empty = spark.createDataFrame([], data_schema)
     for dt, hour in hours:
-        empty.write.mode("overwrite").format(file_format).save(f"{root.rstrip('/')}/dt={dt}/hour={hour}")
+        empty.write.mode("overwrite").format(file_format).save(hour_folder(root, dt, hour))
 
 
 def _ddl_columns(schema: T.StructType) -> str:

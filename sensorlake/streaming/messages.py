@@ -93,6 +93,17 @@ def stream_readings(messages: DataFrame) -> DataFrame:
     return keep_where(typed, _complete(), [F.col(c) for c in cols])
 
 
+def stream_unique_readings(messages: DataFrame) -> DataFrame:
+    """Like ``stream_readings``, but copies of a message give one row, however much later they arrive.
+
+    Messages are copies if their data is the same, byte for byte. The stream's
+    state keeps a digest of each message, 32 bytes, since a copy may come at any time.
+    """
+    known = F.sha2("data", 256)
+    first = stream_readings(messages.withColumn("sequence_number", known)).withColumnRenamed("sequence_number", "digest")
+    return first.dropDuplicates(["digest"]).select("timestamp", "device_id", *METRICS, "location")
+
+
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     """Messages that do not become readings, with the reason, data unchanged."""
     typed = typed_messages(decode_messages(messages))

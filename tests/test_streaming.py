@@ -204,3 +204,13 @@ def test_bare_numbers_read_alike_however_a_file_is_stored(spark):
     rows = [(f"dt=2024-03-06/hour=05/x.jsonl{suffix}", body) for suffix, body in (("", text), (".gz", gzip.compress(text)))]
     read = ingest_jsonl(spark.createDataFrame(rows, "object_key string, body binary")).drop("source_file").collect()
     assert len(read) == 4 and len(set(map(str, read))) == 2
+
+
+def test_copies_count_once_across_batches_and_restarts(spark):
+    run = run_dir(spark, "test-unique")
+    waves = [[GOOD, {**GOOD, "device_id": "d2"}], [GOOD, json.dumps(GOOD).encode() + b" "], [GOOD, b"junk"]]
+    for i, wave in enumerate(waves):  # each wave is a restart from the same checkpoint, days after the one before
+        _messages(spark, wave, [T0 + timedelta(days=3 * i)] * len(wave)).write.parquet(f"{run}/src/wave={i}")
+        stream = sj.message_stream(spark, f"{run}/src/wave=*")
+        sj.run_to_files(sm.stream_unique_readings(stream), f"{run}/data", f"{run}/checkpoint")
+    assert sorted(r.device_id for r in spark.read.parquet(f"{run}/data").collect()) == ["d1", "d1", "d2"]
