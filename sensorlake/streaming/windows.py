@@ -9,16 +9,17 @@ its window opened is too late and is left out, so the result does not depend
 on how the stream is batched.
 
 The open windows are not kept in the streaming state store: each micro-batch
-stages its on-time readings in a folder of its own (overwritten if the batch
-is retried) and logs the largest event time seen. The windows a batch closes
-are then scored by the batch detection, whose statistics are partial
-aggregates and joins, so a device that sends a large share of the readings
-is spread over many tasks instead of being held in one state entry.
+stages its on-time readings by hour, and logs the largest event time seen and
+which windows are still open. The windows that are due are then scored by the
+batch detection, whose statistics are partial aggregates and joins, so a device
+that sends a large share of the readings is spread over many tasks instead of
+being held in one state entry. A batch reads the log of the one before it and
+the hours that are due, nothing else, so its cost doesn't grow as the stream runs.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,13 @@ from sensorlake.operators import alerts as al
 from sensorlake.operators.detect import DEFAULT_THRESHOLD, detect_anomalies
 from sensorlake.schema import ANOMALY_COLUMNS, METRICS
 from sensorlake.session import work_dir
-from sensorlake.sources.tables import replace_hours
+from sensorlake.sources.tables import folder_exists, hour_folder, replace_hours
 
 CLOSE_AFTER_HOURS = 2
 MAX_ARRIVAL_DELAY_HOURS = 3
 
+HOUR_MICROS = 3_600_000_000
+
 STAGED_SCHEMA = (
     "timestamp timestamp, device_id string, sensor_a double, sensor_b double, sensor_c double, "
     "arrival_time timestamp, w timestamp, dt string, hour string, batch_id bigint"
@@ -86,6 +89,24 @@ def stream_anomalies(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     return closed_window_anomalies(rows, None, high, threshold)
 
 
+def closes_at(dt: str, hour: str) -> int:
+    """The event time, in microseconds, that closes a window."""
+    start = datetime.strptime(f"{dt}T{hour}", "%Y-%m-%dT%H").replace(tzinfo=timezone.utc)
+    return int(start.timestamp()) * 1_000_000 + CLOSE_AFTER_HOURS * HOUR_MICROS
+
+
+LOG_SCHEMA = "latest bigint, waiting array<struct<dt: string, hour: string>>"
+
+
+def read_log(spark: SparkSession, log_root: str, batch_id: int) -> tuple[int | None, set[tuple[str, str]]]:
+    """The largest event time up to a batch, and the windows with readings that were open after it."""
+    folder = f"{log_root}/batch_id={batch_id}"
+    if not folder_exists(spark, folder):
+        return None, set()
+    latest, waiting = spark.read.schema(LOG_SCHEMA).parquet(folder).first()
+    return latest, {tuple(window) for window in waiting}
+
+
 def run_window_detection(
     spark: SparkSession,
     readings: DataFrame,
@@ -106,33 +127,29 @@ def run_window_detection(
     the windows' alerts are kept in the same way.
     """
     staged_root = f"{state_root.rstrip('/')}/rows"
-    progress_root = f"{state_root.rstrip('/')}/progress"
+    log_root = f"{state_root.rstrip('/')}/log"
     work_dir(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("timestamp").isNotNull() & F.col("device_id").isNotNull()).checkpoint()
-        rows = window_rows(batch)
-        # A retried batch replaces its own rows; a window's rows are found by day and hour.
-        rows.write.mode("overwrite").partitionBy("dt", "hour").parquet(f"{staged_root}/batch_id={batch_id}")
-        latest = batch.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("timestamp").alias("max_ts"))
-        latest.write.mode("overwrite").parquet(f"{progress_root}/batch_id={batch_id}")
-        seen = spark.read.schema("max_ts timestamp, batch_id bigint").option("basePath", progress_root).parquet(f"{progress_root}/batch_id=*")
-        seen = seen.where(F.col("batch_id") <= batch_id)
-        low, high = seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_ts"))), F.max("max_ts")).first()
-
-        staged = spark.read.schema(STAGED_SCHEMA).option("basePath", staged_root).parquet(staged_root).where(F.col("batch_id") <= batch_id)
-        window = F.concat("dt", F.lit("T"), F.col("hour"))  # of partition columns only, so other windows are not read
-        late = [r[0] for r in rows.where(closes_between(None, high)).select(window).distinct().collect()]
-        closed_by = [None if t is None else (t - timedelta(hours=CLOSE_AFTER_HOURS)).strftime("%Y-%m-%dT%H") for t in (low, high)]
-        newly = F.lit(high is not None) & (window <= F.lit(closed_by[1])) & (F.lit(low is None) | (window > F.lit(closed_by[0] or "")))
-        due = staged.where(newly | window.isin(late))
-        hours = [tuple(r) for r in due.select("dt", "hour").distinct().collect()]
-        if not hours:
-            return
-        found = detect_anomalies(due, threshold).select(*ANOMALY_COLUMNS).checkpoint()
-        replace_hours(found, out, hours)
-        if alerts_out is not None:
-            replace_hours(al.alert_summaries(found, threshold, anomalies_root).checkpoint(), alerts_out, hours)
+        rows = window_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # A retried batch replaces its own rows.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour", "batch_id").parquet(staged_root)
+        arrived = {tuple(r) for r in rows.select("dt", "hour").distinct().collect()}  # at most a few hours
+        latest, waiting = read_log(spark, log_root, batch_id - 1)
+        latest = max(filter(None, (latest, batch.agg(F.max(F.unix_micros("timestamp"))).first()[0])), default=None)
+        waiting = waiting | arrived
+        due = {window for window in waiting if latest is not None and closes_at(*window) <= latest}
+        if due:
+            folders = [hour_folder(staged_root, *window) for window in sorted(due)]
+            staged = spark.read.schema(STAGED_SCHEMA).option("basePath", staged_root).parquet(*folders)
+            found = detect_anomalies(staged.where(F.col("batch_id") <= batch_id), threshold).select(*ANOMALY_COLUMNS).checkpoint()
+            replace_hours(found, out, due)
+            if alerts_out is not None:
+                replace_hours(al.alert_summaries(found, threshold, anomalies_root).checkpoint(), alerts_out, due)
+        # Written last: a batch that fails before is retried with the log that it started from.
+        log = spark.createDataFrame([(latest, sorted(waiting - due))], LOG_SCHEMA)
+        log.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
 
     readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(
         availableNow=True
@@ -141,7 +158,6 @@ def run_window_detection(
 
 def read_window_output(spark: SparkSession, out: str, schema) -> DataFrame:
     """Everything a window detection run has written to ``out``; nothing if no window has closed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not folder_exists(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", out).parquet(out)

@@ -214,3 +214,19 @@ def test_copies_count_once_across_batches_and_restarts(spark):
         stream = sj.message_stream(spark, f"{run}/src/wave=*")
         sj.run_to_files(sm.stream_unique_readings(stream), f"{run}/data", f"{run}/checkpoint")
     assert sorted(r.device_id for r in spark.read.parquet(f"{run}/data").collect()) == ["d1", "d1", "d2"]
+
+
+def test_batches_read_only_the_hours_that_are_due(spark):
+    """Hours staged long ago are made unreadable: later batches don't notice, and the log holds open windows only."""
+    run = run_dir(spark, "test-due")
+    schema = "timestamp timestamp, device_id string, sensor_a double, sensor_b double, sensor_c double, arrival_time timestamp"
+    for i in range(5):
+        start = T0 + timedelta(hours=4 * i)
+        rows = [(start + timedelta(minutes=m), "d1", 99.0 if m == 9 else 20.0 + m % 3, 1.0, 1.0, start + timedelta(minutes=m)) for m in range(20)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{run}/src/batch={i}")
+        stream = spark.readStream.schema(schema).parquet(f"{run}/src/batch=*")
+        sw.run_window_detection(spark, stream, f"{run}/data", f"{run}/checkpoint", f"{run}/state")
+        if i == 1:
+            spark.createDataFrame([("no readings",)], "value string").write.mode("append").text(f"{run}/state/rows/dt=2024-03-06/hour=05/batch_id=0")
+    assert sorted(r.hour for r in sw.read_window_output(spark, f"{run}/data", ANOMALY_SCHEMA).collect()) == ["05", "09", "13", "17"]
+    assert sw.read_log(spark, f"{run}/state/log", 4)[1] == {("2024-03-06", "21")}
