@@ -494,6 +494,11 @@ def run_hours(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str
     return pipe.run_hours(spark, _objects(spark, root), run_dir(spark, "run-hours"), start, end)
 
 
+def catch_up_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly job for the landing hours whose tables miss stored objects."""
+    return pipe.catch_up_hours(spark, _objects(spark, root), table(spark, root, "hour_runs"), run_dir(spark, "catch-up"))
+
+
 def merge_anomalies(spark: SparkSession, root: str, start: str = FIRST_HOUR, end: str = LAST_HOUR) -> DataFrame:
     """Merge a fresh detection over the readings into the stored anomalies table.
 

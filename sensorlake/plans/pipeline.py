@@ -12,8 +12,10 @@ executor then costs at most one stage, and the Python parsing runs once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,38 @@ def run_hours(
     )
 
 
+RUN_SCHEMA = "run_id string, dt string, hour string, started_at timestamp, finished_at timestamp, state string"
+
+
+def catch_up_hours(spark: SparkSession, objects: DataFrame, runs: DataFrame, out_root: str, threshold: float = det.DEFAULT_THRESHOLD) -> DataFrame:
+    """Run the hourly job for just the hours whose tables miss stored objects, and log these runs.
+
+    ``runs`` is the log of earlier runs. Those of this one are added to the
+    folder ``_runs`` under ``out_root``, as successful or, if the job raises, as
+    failed; with them in ``runs`` the next catch-up skips the hours. Returns for
+    each hour found when it was last processed, its objects and those missed, and
+    what came of it. All other hours stay as they are.
+    """
+    work_dir(spark)
+    started = datetime.now(timezone.utc)
+    found = land.missed_hours(objects, runs).checkpoint()
+    hours = [(r.dt, r.hour) for r in found.select("dt", "hour").collect()]  # at most 24 a day
+    if not hours:
+        return found.select("dt", "hour", "last_processed", "objects", "missed_objects", *(F.lit(0).cast("bigint").alias(c) for c in ("raw_rows", "curated_rows", "anomaly_rows")), F.lit("").alias("status"))
+    wanted = land.with_landing_hour(objects).join(F.broadcast(found), ["dt", "hour"], "left_semi").select(*objects.columns)
+    first, last = (f"{dt}T{hour}" for dt, hour in (min(hours), max(hours)))
+    state = "failed"
+    try:
+        outcome = run_hours(spark, wanted, out_root, first, last, threshold)
+        state = "success"
+    finally:
+        finished = datetime.now(timezone.utc)
+        log = [(uuid.uuid4().hex, dt, hour, started, finished, state) for dt, hour in hours]
+        spark.createDataFrame(log, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/_runs")
+    return found.join(F.broadcast(outcome.drop("objects")), ["dt", "hour"]).select(
+        "dt", "hour", "last_processed", "objects", "missed_objects", "raw_rows", "curated_rows", "anomaly_rows", "status")
+
+
 def write_alerts(messages: DataFrame, root: str, processed: Iterable[tuple[str, str]] = ()) -> None:
     """One JSON message per alerting hour; a processed hour that no longer alerts loses its earlier message."""
     work_dir(messages.sparkSession)

@@ -138,6 +138,15 @@ def late_objects_by_hour(objects: DataFrame, runs: DataFrame) -> DataFrame:
     return listed.join(F.broadcast(first), ["dt", "hour"], "left").groupBy("dt", "hour", "first_processed").agg(F.count("*").alias("objects"), late)
 
 
+def missed_hours(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """Landing hours with objects stored after the start of their last successful run, or without such a run."""
+    listed = list_landing_objects(objects, "0000-01-01T00", "9999-12-31T23")
+    last = runs.where("state = 'success'").groupBy("dt", "hour").agg(F.max("started_at").alias("last_processed"))  # a row per hour
+    missed = F.count_if(F.col("last_processed").isNull() | (F.col("last_modified") > F.col("last_processed"))).alias("missed_objects")
+    hours = listed.join(F.broadcast(last), ["dt", "hour"], "left").groupBy("dt", "hour", "last_processed").agg(F.count("*").alias("objects"), missed)
+    return hours.where("missed_objects > 0")
+
+
 def landing_hour_recovery(objects: DataFrame, runs: DataFrame) -> DataFrame:
     """Per landing hour with late objects, how long reruns took to bring them into the tables.
 

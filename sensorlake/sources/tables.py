@@ -8,6 +8,7 @@ run processed but that came out empty are cleared explicitly.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,26 @@ def replace_hours(df: DataFrame, root: str, processed: Iterable[tuple[str, str]]
     clear_hours(df.sparkSession, root, emptied, df.schema, file_format)
 
 
+def switch_hours(df: DataFrame, table: str, location: str, processed: Iterable[tuple[str, str]], sort_by: Sequence[str] = ()) -> None:
+    """Like ``replace_hours`` for a table of the catalog, but a reader never sees half of an hour.
+
+    The new rows are written to a fresh folder under ``location``, and only then
+    is each hour's partition pointed there, in one step. The files that it had
+    before stay, so queries that are already running finish with them.
+    """
+    spark = df.sparkSession
+    fresh = f"{location.rstrip('/')}/_version={uuid.uuid4().hex[:12]}"
+    filled = {(r.dt, r.hour) for r in df.select(*PARTITION_COLUMNS).distinct().collect()}  # 24 a day
+    write_partitioned(df, fresh, sort_by)
+    data = [f for f in df.schema.fields if f.name not in PARTITION_COLUMNS]
+    spark.createDataFrame([], T.StructType(data)).write.parquet(f"{fresh}/empty")
+    for dt, hour in sorted(filled | set(processed)):
+        folder = hour_folder(fresh, dt, hour) if (dt, hour) in filled else f"{fresh}/empty"
+        partition = f"PARTITION (dt='{dt}', hour='{hour}')"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{folder}'")
+
+
 def hour_folder(root: str, dt: str, hour: str) -> str:
     return f"{root.rstrip('/')}/dt={dt}/hour={hour}"
 

@@ -48,3 +48,15 @@ def test_catalog_tables_partitions_and_add(spark):
     assert [r.column_name for r in tbl.describe_columns(spark, f"{db}.{tbl.CURATED_TABLE}").collect()] == [
         f.name for f in CURATED_SCHEMA.fields
     ]
+
+
+def test_readers_see_an_hour_before_or_after_a_switch(spark):
+    location = run_dir(spark, "test-switch")
+    name = f"switched_{location.rsplit('-', 1)[-1]}"
+    tbl.create_anomalies_table(spark, location, name)
+    tbl.switch_hours(_anomalies(spark, [("a", 4.0, "2024-03-06", "05"), ("b", 5.0, "2024-03-06", "06"), ("c", 5.0, "2024-03-06", "07")]), name, location, [])
+    running = spark.table(name).toLocalIterator()  # reads one hour's file after another
+    seen = [next(running).device_id]
+    tbl.switch_hours(_anomalies(spark, [("d", 4.0, "2024-03-06", "05"), ("e", 4.0, "2024-03-06", "05")]), name, location, [("2024-03-06", "06"), ("2024-03-06", "08")])
+    assert sorted(seen + [r.device_id for r in running]) == ["a", "b", "c"]
+    assert sorted((r.device_id, r.hour) for r in spark.table(name).collect()) == [("c", "07"), ("d", "05"), ("e", "05")]
