@@ -7,7 +7,7 @@ what one task orders grows with the hours, not with the readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -132,3 +132,24 @@ def site_outages(flagged: DataFrame, least_devices: int = 3, down_micros: int =
     devices = touched.where("start <= until AND end >= from").groupBy("location", "outage").agg(F.count_distinct("device_id").alias("devices"))
     return outages.join(devices, ["location", "outage"]).select(
         "location", F.timestamp_micros("from").alias("started_at"), F.timestamp_micros("until").alias("ended_at"), "peak_devices", "devices")
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def repaired_id(device_id: str = "device_id") -> Column:
+    """A device id without outer spaces and tabs, A-Z in lower case; accents and inner spaces stay."""
+    return F.translate(F.btrim(device_id, F.lit(" \t")), UPPER, LOWER)
+
+
+def split_devices(curated: DataFrame) -> DataFrame:
+    """Device-hours in which some reading spells the id of its device differently from ``repaired_id``.
+
+    ``device_id`` is the repaired id, ``renamed`` counts the readings whose id
+    differs from it, and ``spellings`` the ids found. Readings without an id are left out.
+    """
+    spelled = curated.where("device_id IS NOT NULL").groupBy("dt", "hour", "device_id").agg(F.count("*").alias("n"))
+    groups = spelled.withColumn("repaired", repaired_id()).groupBy("dt", "hour", "repaired")
+    renamed = F.coalesce(F.sum(F.when(F.col("device_id") != F.col("repaired"), F.col("n"))), F.lit(0)).alias("renamed")
+    found = groups.agg(F.sum("n").alias("readings"), renamed, F.count("*").alias("spellings"))
+    return found.where("renamed > 0").withColumnRenamed("repaired", "device_id")

@@ -24,6 +24,7 @@ from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
 from sensorlake.operators import devices as dev
+from sensorlake.operators import forecast as cast
 from sensorlake.operators import reports as rep
 from sensorlake.operators import rolling as roll
 from sensorlake.operators.median import approx_medians
@@ -35,6 +36,7 @@ from sensorlake.sources import landing as land
 from sensorlake.sources import tables as tbl
 from sensorlake.streaming import jobs as sj
 from sensorlake.streaming import messages as sm
+from sensorlake.streaming import silences as sil
 from sensorlake.streaming import windows as sw
 
 # Default report parameters: the report day ("as of"), the day before it,
@@ -183,6 +185,21 @@ def rolling_device_baseline(spark: SparkSession, root: str) -> DataFrame:
     return roll.rolling_device_baseline(curated(spark, root))
 
 
+def repair_device_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Merge devices split by the spelling of their ids, in both tables, and rescore the hours concerned."""
+    rows = curated_once(spark, root)
+    base = run_dir(spark, "repaired-ids")
+    tbl.write_partitioned(det.detect_anomalies(rows), f"{base}/anomalies", sort_by=("timestamp",))
+    return pipe.repair_device_ids(rows, f"{base}/curated", f"{base}/anomalies")
+
+
+def sensor_forecast(spark: SparkSession, root: str, dt: str = REPORT_DAY) -> DataFrame:
+    """Expected sensor medians of every device and hour of a day, from a stored model of the days before."""
+    learned = curated_once(spark, root).where(F.col("dt") < dt)
+    curves = pipe.stage(cast.daily_curves(learned), run_dir(spark, "daily-curves"), cast.CURVE_SCHEMA)
+    return cast.forecast_day(curves, dt)
+
+
 def approx_device_hour_medians(spark: SparkSession, root: str) -> DataFrame:
     """Per device, hour and sensor: a sketch median with bounded rank error."""
     rows = curated(spark, root).where(F.col("device_id").isNotNull())
@@ -597,6 +614,13 @@ def stream_unique_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/data")
 
 
+def stream_silences(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of more than 15 minutes in which a device of the message stream sent nothing."""
+    run = run_dir(spark, "silences")
+    sil.watch_silences(_message_stream(spark, root), f"{run}/state", f"{run}/checkpoint")
+    return sil.read_silences(spark, f"{run}/state")
+
+
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages that cannot become readings, written to their own table."""
     run = run_dir(spark, "quarantine")

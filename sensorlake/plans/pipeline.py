@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
+from sensorlake.operators import devices as dev
 from sensorlake.schema import ANOMALY_SCHEMA, CURATED_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA
 from sensorlake.session import run_dir, work_dir
 from sensorlake.sources import landing as land
@@ -205,6 +206,37 @@ def write_merge(
     return tbl.scan_anomalies(spark, table_root)
 
 
+def repair_device_ids(curated: DataFrame, curated_root: str, anomalies_root: str, threshold: float = det.DEFAULT_THRESHOLD) -> DataFrame:
+    """Merge devices that were split by the spelling of their ids, and rescore the hours in which they were.
+
+    Writes the curated rows with repaired ids to ``curated_root``. In the
+    anomalies table the rows of the affected device-hours are replaced; only the
+    hours with such devices are read and written. ``curated`` is read several
+    times, so it should be stored.
+
+    Returns one row per affected device-hour: those of ``split_devices``, with
+    the anomaly rows before (``old_anomaly_rows``) and after (``new_anomaly_rows``).
+    """
+    spark = curated.sparkSession
+    work_dir(spark)
+    keys = [*PARTITION_COLUMNS, "device_id"]
+    split = dev.split_devices(curated).checkpoint()
+    hours = [tuple(r) for r in split.select(*PARTITION_COLUMNS).distinct().collect()]  # 24 a day
+    repaired = curated.withColumn("device_id", dev.repaired_id())
+    tbl.write_partitioned(repaired, curated_root)
+
+    new = det.detect_anomalies(repaired.join(split, keys, "left_semi"), threshold).checkpoint()
+    old = tbl.scan_anomalies(spark, anomalies_root).where(F.concat(*PARTITION_COLUMNS).isin([dt + hour for dt, hour in hours]))
+    old = old.withColumn("spelled", F.col("device_id")).withColumn("device_id", dev.repaired_id())
+    before = old.join(split, keys, "left_semi").groupBy(*keys).agg(F.count("*").alias("old_anomaly_rows")).checkpoint()
+    kept = old.join(split, keys, "left_anti").withColumn("device_id", F.col("spelled")).select(*new.columns)
+    tbl.replace_hours(kept.union(new).checkpoint(), anomalies_root, hours, sort_by=("timestamp",))
+
+    after = new.groupBy(*keys).agg(F.count("*").alias("new_anomaly_rows"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("old_anomaly_rows", "new_anomaly_rows")]
+    return split.join(before, keys, "left").join(after, keys, "left").select(*split.columns, *counts)
+
+
 # Reference SQL (DuckDB) for merging a fresh detection over ``readings`` into a
 # ``stored_anomalies`` view, for the sample range of hours.
 def _merge_sql() -> str:
@@ -224,4 +256,5 @@ WHERE EXISTS (SELECT 1 FROM status t WHERE t.dt = n.dt AND t.hour = n.hour AND t
 """
 
 
+
 MERGE_ANOMALIES_SQL = _merge_sql()
