@@ -19,8 +19,9 @@ from pyspark.sql.window import Window
 
 SCALE = 256
 NEIGHBOURS = 5
-# Candidates that one task holds at a time, and queries compared with them at once.
+# Candidates that one task holds at a time, at most so many and so many components, and queries compared with them at once.
 CHUNK_ROWS = 100_000
+CHUNK_COMPONENTS = 16_000_000
 QUERY_BLOCK = 64
 # Chunks at least, so that a small table still uses the whole cluster.
 LEAST_CHUNKS = 32
@@ -46,42 +47,70 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> tuple[np.ndarray,
     return sums / np.sqrt(lengths), np.sqrt(np.maximum(0, squares - sums * sums / lengths))
 
 
-def best_in_chunk(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def compact(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers as doubles where all products of two such vectors stay exact, and else as they are."""
+    exact = vectors.astype(np.float64)
+    return exact if np.linalg.norm(exact, axis=1).max(initial=0) < 2**26 else vectors
+
+
+class Chunk:
+    """Candidates in the order of their ids, with the statistics of their segments."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[order], compact(vectors[order])
+        self.levels = [segment_statistics(self.vectors.astype(np.float64, copy=False), n) for n in SEGMENTS]
+        self.norm = np.linalg.norm(self.vectors.astype(np.float64, copy=False), axis=1).max(initial=0)
+
+    def products(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Inner products of all queries with the candidates at some places."""
+        vectors = self.vectors if len(places) == len(self.ids) else self.vectors[places]
+        if queries.dtype != vectors.dtype:
+            queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+        return queries @ vectors.T
+
+
+def best_in_chunk(chunk: Chunk, query_ids: np.ndarray, queries: np.ndarray, k: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The k best candidates of a chunk for each query: query ids, candidate ids and scores.
 
-    All values are whole numbers. A query's own row, the one with its id, is no candidate.
+    All values are whole numbers. A query's own row, the one with its id, is no
+    candidate. Queries are taken in blocks; candidates that no query of a block
+    needs are left out, and the others are scored with one matrix product. So a
+    block takes as much memory however few candidates can be ruled out.
     """
-    exact, asked = vectors.astype(np.float64), queries.astype(np.float64)
-    levels = [(segment_statistics(exact, n), segment_statistics(asked, n)) for n in SEGMENTS]
-    size = 1e-9 * np.sqrt((exact * exact).sum(axis=1).max(initial=0))  # covers rounding of the bounds
-    (means, spreads), (query_means, query_spreads) = levels[0]
     for start in range(0, len(queries), QUERY_BLOCK):
-        block = slice(start, start + QUERY_BLOCK)
-        slack = size * np.sqrt((asked[block] ** 2).sum(axis=1)) + 1e-6
-        bound = query_means[block] @ means.T + query_spreads[block] @ spreads.T + slack[:, None]
-        bound[query_ids[block, None] == ids[None, :]] = -np.inf
-        # The exact scores of the most promising candidates set what others must reach.
-        k_here = min(k, len(ids))
-        first = np.argpartition(-bound, k_here - 1, axis=1)[:, :k_here]
-        reached = np.einsum("qd,qkd->qk", queries[block], vectors[first])
-        reached = np.where(np.isneginf(np.take_along_axis(bound, first, axis=1)), -np.inf, reached).min(axis=1)
-        q, c = np.nonzero((bound >= reached[:, None]) & ~np.isneginf(bound))
-        for (m, s), (qm, qs) in levels[1:]:
-            near = (qm[block][q] * m[c]).sum(axis=1) + (qs[block][q] * s[c]).sum(axis=1) + slack[q] >= reached[q]
-            q, c = q[near], c[near]
-        scores = np.einsum("nd,nd->n", queries[block][q], vectors[c])
-        order = np.lexsort((ids[c], -scores, q))
-        q, c, scores = q[order], c[order], scores[order]
-        place = np.arange(len(q)) - np.searchsorted(q, q)
-        top = place < k
-        yield query_ids[block][q[top]], ids[c[top]], scores[top]
+        asked_ids, asked = query_ids[start : start + QUERY_BLOCK], compact(queries[start : start + QUERY_BLOCK])
+        precise = asked.astype(np.float64, copy=False)
+        slack = 1e-9 * chunk.norm * np.linalg.norm(precise, axis=1) + 1e-6  # covers rounding of the bounds
+        near, reached = np.arange(len(chunk.ids)), None
+        for segments, (means, spreads) in zip(SEGMENTS, chunk.levels, strict=True):
+            asked_means, asked_spreads = segment_statistics(precise, segments)
+            bound = asked_means @ means[near].T + asked_spreads @ spreads[near].T + slack[:, None]
+            bound[asked_ids[:, None] == chunk.ids[near]] = -np.inf
+            if reached is None:
+                # The scores of the most promising candidates set what others must reach.
+                count = min(k, len(near))
+                first = np.argpartition(-bound, count - 1, axis=1)[:, :count]
+                scores = np.einsum("qd,qkd->qk", precise, chunk.vectors[first].astype(np.float64, copy=False)) - slack[:, None]
+                reached = np.where(np.isneginf(np.take_along_axis(bound, first, axis=1)), -np.inf, scores).min(axis=1)
+            near = near[(bound >= reached[:, None]).any(axis=0)]
+        scores = chunk.products(asked, near)
+        own = asked_ids[:, None] == chunk.ids[near]
+        scores[own] = -np.inf if scores.dtype == np.float64 else np.iinfo(np.int64).min
+        last = max(0, len(near) - k)
+        q, c = np.nonzero((scores >= np.partition(scores, last, axis=1)[:, last, None]) & ~own)
+        found = scores[q, c].astype(np.int64)
+        order = np.lexsort((c, -found, q))
+        q, c, found = q[order], c[order], found[order]
+        top = np.arange(len(q)) - np.searchsorted(q, q) < k
+        yield asked_ids[q[top]], chunk.ids[near[c[top]]], found[top]
 
 
 def _search(k: int):
     """Each chunk's candidates come first and are held; its queries follow and stream past them."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, held, ids, vectors = None, [], None, None
+        group, held, chunk = None, [], None
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -93,15 +122,15 @@ def _search(k: int):
                 part_ids = part.column("vec_id").to_numpy()
                 part_vectors = part.column("vector").flatten().to_numpy().reshape(len(part_ids), -1)
                 if (key := tuple(keys[start])) != group:
-                    group, held, vectors = key, [], None
+                    group, held, chunk = key, [], None
                 if not asks[start]:
                     held.append((part_ids, part_vectors))
                     continue
-                if not held:
+                if held:
+                    chunk, held = Chunk(*(np.concatenate(x) for x in zip(*held, strict=True))), []
+                if chunk is None:
                     continue
-                if vectors is None:
-                    ids, vectors = (np.concatenate(x) for x in zip(*held, strict=True))
-                for query, candidate, score in best_in_chunk(ids, vectors, part_ids, part_vectors, k):
+                for query, candidate, score in best_in_chunk(chunk, part_ids, part_vectors, k):
                     yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(candidate), pa.array(score)], ["query_id", "vec_id", "score"])
 
     return search
@@ -120,7 +149,8 @@ def top_matches(vectors: DataFrame, is_query, k: int = NEIGHBOURS, chunk_rows: i
     and one batch of queries at most.
     """
     usable = vectors.where("vector IS NOT NULL AND size(vector) > 0").select("vec_id", "vector", F.size("vector").alias("size"), is_query.alias("asks"))
-    chunks = max(LEAST_CHUNKS, -(-usable.count() // chunk_rows))
+    rows, components = usable.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    chunks = max(LEAST_CHUNKS, -(-rows // chunk_rows), -(-components // CHUNK_COMPONENTS))
     candidates = usable.select(F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).cast("int").alias("chunk"), "size", F.lit(False).alias("is_query"), "vec_id", "vector")
     queries = usable.where("asks").select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), "size", F.lit(True).alias("is_query"), "vec_id", "vector")
     dealt = candidates.union(queries).repartition("chunk").sortWithinPartitions("chunk", "size", "is_query")
