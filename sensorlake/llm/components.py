@@ -15,18 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loops. Each round hangs every node's larger neighbours, then its smaller
     ones, on the smallest neighbour, so that the graph becomes a set of stars
     in about as many rounds as the logarithm of its longest path. A round is
-    two groupings that combine before the shuffle and two joins, which Spark
-    can split for a node with very many edges; no node's neighbours are ever
-    gathered in one place. Each round's edges are written to the shared folder.
+    two groupings that combine before the shuffle and two joins. What the
+    groupings find is written to the shared folder before it is joined, as are
+    the edges: only then does Spark split the join for a node with very many
+    edges. So no node's neighbours are ever gathered in one place.
     """
     edges = stored(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "links")
     mark = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        hung = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smallest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "smallest")
+        hung = stored(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")), "hung")
         # Here every edge runs from a larger node (a) to a smaller one (b).
-        lowest = hung.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = stored(hung.groupBy("a").agg(F.min("b").alias("m")), "lowest")
         stars = hung.join(lowest, "a").select(F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = stored(stars.select("e.*").where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
