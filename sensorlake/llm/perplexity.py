@@ -14,7 +14,7 @@ All counts cover every training document.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,6 +69,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(text_bytes("text")).mapInArrow(counted, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+class Places(dict):
+    """Where each word or ending stands in an array; -1 for those that are not held."""
+
+    def __missing__(self, key: bytes) -> int:
+        return -1
+
+    def of(self, keys: Collection[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
 @dataclass
 class WordTable:
     """What every task holds: words with their counts, and the units of clustered words and of endings.
@@ -76,17 +86,21 @@ class WordTable:
     Clustered words have the first units, endings those after them. The last unit is for endings never seen.
     """
 
-    counts: dict[bytes, int]
-    unit: dict[bytes, int]
-    ending: dict[bytes, int]
+    place: Places
+    counts: np.ndarray
+    clustered: int  # the first words are clustered, and their units are their places
+    ending: Places
 
     def __len__(self) -> int:
-        return len(self.unit) + len(self.ending) + 1
+        return self.clustered + len(self.ending) + 1
 
-    def units(self, tokens: list[bytes]) -> np.ndarray:
+    def units(self, tokens: list[bytes], places: np.ndarray | None = None) -> np.ndarray:
         """The unit of each word."""
-        get, ending, unseen = self.unit.get, self.ending.get, len(self) - 1
-        return np.fromiter((u if (u := get(w)) is not None else ending(w[-ENDING_LETTERS:], unseen) for w in tokens), np.int64, len(tokens))
+        units = self.place.of(tokens) if places is None else places.copy()
+        others = np.flatnonzero((units < 0) | (units >= self.clustered))
+        endings = self.ending.of([tokens[i][-ENDING_LETTERS:] for i in others.tolist()])
+        units[others] = np.where(endings < 0, len(self) - 1, self.clustered + endings)
+        return units
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +152,7 @@ def count_neighbours(docs: DataFrame, table: WordTable, tokens: int) -> Neighbou
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
-        start, held = table.unit[END], 0
+        start, held = table.place[END], 0
 
         def blocks() -> Iterator[pa.RecordBatch]:
             # Each text ends with the unit that the next starts after.
@@ -200,9 +214,9 @@ def best_class(pairs: np.ndarray, right: np.ndarray, left: np.ndarray, own: floa
     ``right`` and ``left`` are how often each class follows and precedes it, ``own`` how often it follows itself.
     """
     # What each class would gain: its row and its column change, and the cell where they cross.
-    before = n_log_n(pairs)
-    rows = (n_log_n(pairs + right) - before).sum(axis=1)
-    columns = (n_log_n(pairs + left[:, None]) - before).sum(axis=0)
+    after, before = np.flatnonzero(right), np.flatnonzero(left)
+    rows = (n_log_n(pairs[:, after] + right[after]) - n_log_n(pairs[:, after])).sum(axis=1)
+    columns = (n_log_n(pairs[before] + left[before, None]) - n_log_n(pairs[before])).sum(axis=0)
     cell = np.diag(pairs)
     cross = n_log_n(cell + right + left + own) - n_log_n(cell + right) - n_log_n(cell + left) + n_log_n(cell)
     first, second = pairs.sum(axis=1) + left, pairs.sum(axis=0) + right
@@ -322,16 +336,15 @@ class ClassModel:
         The counts of the last are not held here; each adds the log of its count to both sums.
         """
         tokens = words(text)
-        units = self.table.units(tokens)
+        places = self.table.place.of(tokens)
+        units = self.table.units(tokens, places)
         classes = self.class_of[units]
-        total = self.transition[np.append(self.class_of[self.table.unit[END]], classes[:-1]), classes].sum() + self.emission[units].sum()
-        counts = list(map(self.table.counts.get, tokens))
-        found = [c for c in counts if c is not None]
-        rare = [w for w, c in zip(tokens, counts, strict=True) if c is None] if len(found) < len(tokens) else []
-        logs = np.log10(np.array(found, np.float64) + 1)
-        clustered = len(self.table.unit)
-        shared = np.fromiter((u >= clustered for u, c in zip(units.tolist(), counts, strict=True) if c is not None), bool, len(found))
-        return len(tokens), len(found), float(logs.sum()), float(total + logs[shared].sum()), rare
+        total = self.transition[np.append(self.class_of[self.table.place[END]], classes[:-1]), classes].sum() + self.emission[units].sum()
+        held = places >= 0
+        counts = self.table.counts[places[held]]
+        logs = np.log10(counts + 1.0)
+        rare = [tokens[i] for i in np.flatnonzero(~held).tolist()]
+        return len(tokens), int((counts > 0).sum()), float(logs.sum()), float(total + logs[units[held] >= self.table.clustered].sum()), rare
 
 
 def smoothed(pairs: np.ndarray, counts: np.ndarray, class_of: np.ndarray, ending_size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -357,16 +370,20 @@ def train_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
         least = step
     kept = vocabulary.where((F.col("count") >= LEAST_COUNT) | (size >= least if least is not None else F.lit(False))).collect()
     counts = {bytes(r["word"]): r["count"] for r in kept} | {END: next((r[1] for r in vocabulary.where(F.col("word") == F.lit(END)).collect()), 0)}
-    clustered = [END, *sorted(w for w, c in counts.items() if c >= LEAST_COUNT and w != END)]
+    # Clustered words come first, of them the end.
+    held_words = sorted(counts, key=lambda w: (w != END, counts[w] < LEAST_COUNT, w))
+    clustered = sum(w == END or c >= LEAST_COUNT for w, c in counts.items())
+    held_counts = np.array([counts[w] for w in held_words])
 
     # At most 65,792 endings of one or two bytes.
     ending = F.when(F.octet_length("word") < ENDING_LETTERS, F.col("word")).otherwise(F.expr(f"substring(word, -{ENDING_LETTERS}, {ENDING_LETTERS})"))
     rare = vocabulary.where((F.col("count") < LEAST_COUNT) & (F.col("word") != F.lit(END)))
     endings = rare.groupBy(ending.alias("ending")).agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).collect()
     endings.sort(key=lambda r: (-r["tokens"], r["ending"]))
-    table = WordTable(counts, {w: i for i, w in enumerate(clustered)}, {bytes(r["ending"]): len(clustered) + i for i, r in enumerate(endings)})
-    size_of = np.array([1.0] * len(clustered) + [1.0 + r["tokens"] + r["distinct"] for r in endings] + [1.0])
-    unit_counts = np.array([counts[w] for w in clustered] + [r["tokens"] for r in endings] + [0])
+    ending_places = Places({bytes(r["ending"]): i for i, r in enumerate(endings)})
+    table = WordTable(Places({w: i for i, w in enumerate(held_words)}), held_counts, clustered, ending_places)
+    size_of = np.array([1.0] * clustered + [1.0 + r["tokens"] + r["distinct"] for r in endings] + [1.0])
+    unit_counts = np.array([*held_counts[:clustered], *(r["tokens"] for r in endings), 0])
 
     class_of, pairs = cluster(count_neighbours(docs, table, total[0]), unit_counts)
     return ClassModel(table, total[0], total[1], class_of, *smoothed(pairs, unit_counts, class_of, size_of)), vocabulary
@@ -377,7 +394,8 @@ def score_documents(docs: DataFrame, model: ClassModel, vocabulary: DataFrame) -
 
     ``docs`` has ``doc_id`` and ``text``; a null text counts as empty, which is
     the end alone. ``base_score`` is that of the words by themselves, each
-    counted once more than it occurred. Rows that repeat are scored each.
+    counted once more than it occurred. Rows that repeat are scored each. Under
+    a model that learned from no text, no word is known and all score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

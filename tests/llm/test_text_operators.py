@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.llm import bpe, fingerprints, language, mixing, nearest, packing, perplexity, sharding, simhash
+from sensorlake.llm import bpe, components, fingerprints, language, mixing, nearest, packing, perplexity, sharding, simhash
 from sensorlake.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score string, fingerprint string"
@@ -108,6 +108,15 @@ def test_scores_add_up_and_beat_single_words(spark):
     assert sum(scored[i].score - scored[i].base_score for i in range(0, 120, 5)) > 0
 
 
+def test_scores_without_training_text(spark):
+    docs = rows(spark, ["the thing", None])
+    model, vocabulary = perplexity.train_class_model(docs.limit(0))
+    found = {r.doc_id: r for r in perplexity.score_documents(docs, model, vocabulary).collect()}
+    assert [(found[i].n_tokens, found[i].n_known, found[i].base_score) for i in range(2)] == [(3, 0, 0.0), (1, 0, 0.0)]
+    assert all(math.isfinite(r.score) for r in found.values())
+    assert perplexity.score_documents(docs.limit(0), model, vocabulary).count() == 0
+
+
 def test_every_word_of_some_frequency_is_clustered_by_its_neighbours(spark):
     rng = random.Random(8)
     # Two kinds of words that take turns; their endings tell nothing.
@@ -137,6 +146,32 @@ def test_simhash_groups_match_brute_force(spark):
         assert [found.get(i, i) for i in range(len(values))] == group
 
 
+def test_hub_of_links_is_split(spark, monkeypatch):
+    """Nine tenths of the links share one node; the joins that hang its neighbours elsewhere take several tasks."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    plans, write = [], components.stored
+
+    def observed(df, name):
+        if name == "hung":
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(components, "stored", observed)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    links = spark.range(1, 400_000).selectExpr("if(id % 10 = 0, id - 1, 0) AS a", "id AS b").repartition(8)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = connected_components(links)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert found.where("component != 0").isEmpty() and found.count() == 399_999
+    assert "skew=true" in plans[0]
+
+
 def test_simhash_of_odd_texts(spark):
     found = {r.doc_id: r for r in simhash.near_duplicate_groups(rows(spark, ODD_TEXTS)).collect()}
     assert [found[i].simhash for i in range(3)] == [0, 0, 0] and found[2].component_id == 0
@@ -221,6 +256,18 @@ def test_nearest_vectors_match_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         assert [found.pop((q, k + 1)) for k in range(5)] == [(i, scores[i]) for i in best]
     assert not found
+    assert nearest.top_matches(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_beyond_doubles_stay_exact():
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-(2**29), 2**29, size=(500, 8))
+    ids = rng.permutation(500)
+    found = list(zip(*map(np.concatenate, zip(*nearest.best_in_chunk(nearest.Chunk(ids, vectors), ids[:70], vectors[:70])))))
+    for q in range(70):
+        scores = vectors @ vectors[q]
+        best = [(ids[q], ids[i], scores[i]) for i in np.lexsort((ids, -scores)) if i != q][:5]
+        assert [r for r in found if r[0] == ids[q]] == best
 
 
 def test_round_trip_digests(spark, sf0001):
