@@ -13,6 +13,17 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for columns of an operator's own, changed where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def text_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text; null gives no bytes. Python functions take these."""
     return text_or_empty(text).cast("binary")

@@ -2,9 +2,10 @@
 
 A fingerprint keeps every hash of a five-word shingle that lies below a fixed
 share of all hash values, so it grows with the text. The union of two
-fingerprints is that of the joined texts, and the share of one fingerprint
+fingerprints stands for both texts together, and the share of one fingerprint
 found in another estimates the share of the text, however unequal the two are.
-The smallest hash is always kept, so that no text with a word has an empty one.
+The smallest hash is always kept, so that no text with a word has an empty one;
+from a text without any hash below the share, a union has that one hash more.
 
 Everything here is built from Spark's own functions.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import text_or_empty
+from sensorlake.llm.common import free_names, text_or_empty
 
 SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 4
@@ -27,18 +28,19 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     fewer words than a shingle is one shingle; a null text or one without words
     has an empty fingerprint. Equal texts have equal fingerprints.
     """
+    found, hashed, chosen = free_names(docs, "words", "hashes", "kept")
     below = int(-(2**63) + share * 2**64)
     words = F.split(F.trim(F.lower(F.translate(text_or_empty(text), "\t\n\x0b\x0c\r", "     "))), " +")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_words") - (shingle_words - 1), F.lit(1)))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("_words", i, shingle_words)))
-    kept = F.array_sort(F.array_union(F.array(F.array_min("_hashes")), F.filter("_hashes", lambda h: h < below)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(found) - (shingle_words - 1), F.lit(1)))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(found, i, shingle_words)))
+    kept = F.array_sort(F.array_union(F.array(F.array_min(hashed)), F.filter(hashed, lambda h: h < below)))
     empty = F.array().cast("array<bigint>")
     rest = [c for c in docs.columns if c != name]
     return (
-        docs.withColumn("_words", words)
-        .withColumn("_hashes", hashes)
-        .withColumn("_kept", F.when(F.element_at("_words", 1) == "", empty).otherwise(kept))
-        .select(*rest, F.col("_kept").alias(name))
+        docs.withColumn(found, words)
+        .withColumn(hashed, hashes)
+        .withColumn(chosen, F.when(F.element_at(found, 1) == "", empty).otherwise(kept))
+        .select(*rest, F.col(chosen).alias(name))
     )
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import held_out, text_bytes
+from sensorlake.llm.common import free_names, held_out, text_bytes
 
 FEATURES = 1 << 15
 LONGEST_NGRAM = 3
@@ -167,7 +167,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             yield pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"])
 
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*rest, predicted.asNondeterministic()(text_bytes(text)).alias("_language")).select(*rest, "_language.*")
+    (found,) = free_names(docs, "language")
+    return docs.select(*rest, predicted.asNondeterministic()(text_bytes(text)).alias(found)).select(*rest, f"{found}.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sensorlake.llm.common import stored, text_or_empty
+from sensorlake.llm.common import free_names, stored, text_or_empty
 
 SHARDS = 16
 SEED = 7
@@ -71,27 +71,26 @@ def shuffle_into_shards(rows: DataFrame, keys: list[str], shards: int = SHARDS,
     twice and should be narrow.
     """
     rows = rows.drop("shard", "slot")
+    cell, ends, place, stretch, within, before = free_names(rows, "cell", "ends", "place", "stretch", "within", "before")
     cells = max(1, isqrt(rows.count()))
 
     def draw(step: int):
         return F.xxhash64(F.lit(seed), F.lit(step), *keys)
 
     # Equal keys would share a cell, so those are dealt out by a running number per input task.
-    placed = stored(rows.withColumn("_cell", F.pmod(F.xxhash64(draw(0), F.monotonically_increasing_id()), F.lit(cells)).cast("int")), "cells")
-    counts = dict(placed.groupBy("_cell").count().collect())  # one small row per cell
+    placed = stored(rows.withColumn(cell, F.pmod(F.xxhash64(draw(0), F.monotonically_increasing_id()), F.lit(cells)).cast("int")), "cells")
+    counts = dict(placed.groupBy(cell).count().collect())  # one small row per cell
     matrix = communication_matrix([counts.get(c, 0) for c in range(cells)], shards, seed)
-    until = rows.sparkSession.createDataFrame([(c, row) for c, row in enumerate(np.cumsum(matrix, axis=1).tolist())], "_cell int, _until array<bigint>")
+    until = rows.sparkSession.createDataFrame([(c, row) for c, row in enumerate(np.cumsum(matrix, axis=1).tolist())], f"{cell} int, {ends} array<bigint>")
 
-    place = F.row_number().over(Window.partitionBy("_cell").orderBy(draw(1), *keys))
-    sent = placed.withColumn("_place", place).join(F.broadcast(until), "_cell")
-    sent = sent.withColumn("shard", F.size(F.filter("_until", lambda end: end < F.col("_place"))))
+    sent = placed.withColumn(place, F.row_number().over(Window.partitionBy(cell).orderBy(draw(1), *keys))).join(F.broadcast(until), cell)
+    sent = sent.withColumn("shard", F.size(F.filter(ends, lambda end: end < F.col(place))))
     # A shard is put in order of a fresh draw, one stretch of the draws at a time.
-    sent = stored(sent.drop("_cell", "_place", "_until").withColumn("_stretch", F.pmod(draw(2), F.lit(cells)).cast("int")), "shards")
-    stretches = sent.groupBy("shard", "_stretch").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1))
-    stretches = stretches.select("shard", "_stretch", F.coalesce(before, F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("shard", "_stretch").orderBy(draw(3), *keys))
-    return sent.withColumn("_within", within).join(stretches, ["shard", "_stretch"]).withColumn("slot", F.col("_before") + F.col("_within") - 1).drop("_stretch", "_within", "_before")
+    sent = stored(sent.drop(cell, place, ends).withColumn(stretch, F.pmod(draw(2), F.lit(cells)).cast("int")), "shards")
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1))
+    stretches = sent.groupBy("shard", stretch).count().select("shard", stretch, F.coalesce(earlier, F.lit(0)).alias(before))
+    numbered = sent.withColumn(within, F.row_number().over(Window.partitionBy("shard", stretch).orderBy(draw(3), *keys)))
+    return numbered.join(stretches, ["shard", stretch]).withColumn("slot", F.col(before) + F.col(within) - 1).drop(stretch, within, before)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,6 +231,14 @@ def test_shards_are_exact_and_gapless(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), ["key"]).count() == 0
 
 
+def test_columns_of_any_name_are_kept(spark):
+    names = ["words", "hashes", "Kept", "language", "cell", "ends", "place", "stretch", "within", "before", "count"]
+    docs = spark.createDataFrame([(i, f"some text {i}", *names) for i in range(40)], ["doc_id", "text", *names])
+    model = language.train_language_model(docs.select("doc_id", "text", F.lit("en").alias("lang")))
+    for result in (fingerprints.add_fingerprint(docs), language.with_language(docs, model), sharding.shuffle_into_shards(docs, ["doc_id"], 3)):
+        assert sorted(map(tuple, result.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_counts_sent_to_shards_follow_the_hypergeometric_law():
     draw = np.random.default_rng(2)
     for wanted, others, taken in [(7, 5, 6), (3, 900, 40), (50, 10, 55)]:
