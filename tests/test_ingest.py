@@ -4,6 +4,7 @@ import gzip
 import json
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from sensorlake.functions import records as rec
@@ -190,3 +191,31 @@ def test_csv_exports_with_any_mark_and_line_ends(spark, tmp_path):
     rows = land.read_csv_exports(spark, str(tmp_path)).collect()
     assert {(r.device_id, r.timestamp, r.location, r.dt, r.hour) for r in rows} == {
         (f"{d}{i}", *rest, "2024-03-06", "05") for i, end in enumerate(["\n", "\r\n", "\r"]) for d, rest in [("d", ("t", f"a{end}b")), ("e", (None, None))]}
+
+
+def test_large_csv_exports_are_parsed_piece_by_piece():
+    text = ("﻿device_id,location\r" + "".join(f'd{i},"é,\r{i}"\r' for i in range(50_000))).encode()
+    size, taken = 1001, []
+
+    def batches():
+        for start in range(0, len(text), size):
+            taken.append(start)
+            yield pa.RecordBatch.from_pydict({"object_key": ["a.csv"], "piece": [text[start : start + size]]})
+
+    parsed = rec.parse_csv_pieces(batches())
+    found = next(parsed).to_pylist()
+    assert len(taken) * size < len(text) / 5
+    found += [row for batch in parsed for row in batch.to_pylist()]
+    assert [(r["device_id"], r["location"]) for r in found] == [(f"d{i}", f"é,\r{i}") for i in range(50_000)]
+
+
+def test_csv_exports_of_several_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(land, "PIECE_BYTES", 7)
+    folder = tmp_path / "dt=2024-03-06" / "hour=05"
+    folder.mkdir(parents=True)
+    text = "device_id,location\r\nd1,é\r\n\r\nd2,\"a\r\nb\"\r\n"
+    packed = gzip.compress(text.encode())
+    for name, body in {"a.csv": text.encode(), "b.gz": packed, "cut.gz": packed[:-9], "empty.csv": b"", "header.csv": b"device_id\n \n"}.items():
+        (folder / name).write_bytes(body)
+    rows = land.read_csv_exports(spark, str(tmp_path)).collect()
+    assert sorted((r.source_file[-5:], r.device_id, r.location) for r in rows) == [(f, d, v) for f in ("/b.gz", "a.csv") for d, v in (("d1", "é"), ("d2", "a\r\nb"))]
