@@ -5,10 +5,11 @@ import random
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.functions.rolling import median_and_mad
+from sensorlake.functions.rolling import median_and_mad, medians_and_mads, score_windows
 from sensorlake.operators import rolling
 from sensorlake.plans import jobs
 
@@ -33,6 +34,30 @@ def test_deviation_by_bisection():
         assert all(map(same, median_and_mad(sorted(values)), by_sorting(values))), values
 
 
+def test_many_windows_at_once():
+    rng = np.random.default_rng(2)
+    for n, most in [(40, 40), (3000, 900), (3000, 30)]:
+        values = rng.choice([0.0, 1.5, 1e9, math.inf, -math.inf, *rng.normal(size=9)], n)
+        starts = np.sort(rng.integers(0, n, n))
+        ends = np.maximum.accumulate(np.minimum(starts + rng.integers(1, most, n), n))
+        for start, end, *found in zip(starts, ends, *medians_and_mads(values, starts, ends)):
+            assert all(map(same, found, by_sorting(values[start:end].tolist())))
+
+
+def test_windows_reach_over_batches_and_chunks(monkeypatch):
+    monkeypatch.setattr("sensorlake.functions.rolling.CHUNK_ROWS", 50)
+    rng = random.Random(3)
+    rows = [{"device": d, "slice": s, "time_micros": t, "own": t >= 300, "x": float(rng.randint(0, 50))}
+            for d, size in (("a", 1), ("b", 700), ("c", 20), ("d", 300)) for s in (0, 1) for t in sorted(rng.choices(range(600), k=size))]
+    batches = (pa.RecordBatch.from_pylist(rows[i : i + 7]) for i in range(0, len(rows), 7))
+    found = [tuple(r.values()) for b in score_windows(100, ("device", "slice"), "time", "own", ("x",), ["n", "median", "mad"])(batches) for r in b.to_pylist()]
+    expected = []
+    for r in filter(lambda r: r["own"], rows):
+        window = [o["x"] for o in rows if (o["device"], o["slice"]) == (r["device"], r["slice"]) and r["time_micros"] - 100 < o["time_micros"] <= r["time_micros"]]
+        expected.append((r["device"], r["x"], len(window), *by_sorting(window)))
+    assert found == expected
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_scores_equal_those_of_whole_windows(spark, data_root, folder):
     curated = jobs.curated(spark, f"{data_root}/{folder}").where("timestamp IS NOT NULL AND device_id IS NOT NULL")
