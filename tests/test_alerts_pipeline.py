@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from sensorlake.operators import alerts as al
 from sensorlake.operators import curate as cur
 from sensorlake.operators import detect as det
@@ -116,3 +118,11 @@ def test_merge_replaces_clears_and_keeps(spark):
     once = sorted(tuple(r) for r in pipeline.write_merge(spark, root, new, status).collect())
     twice = sorted(tuple(r) for r in pipeline.write_merge(spark, root, new, status).collect())
     assert once == twice and sorted((r[1], r[10]) for r in once) == merged
+
+
+def test_steps_run_together_and_failures_are_raised(spark):
+    done = []
+    assert pipeline.together(spark, lambda: spark.range(3).count(), lambda: "b") == [3, "b"]
+    with pytest.raises(ZeroDivisionError):
+        pipeline.together(spark, lambda: 1 / 0, lambda: done.append(spark.range(2).count()))
+    assert done == [2]

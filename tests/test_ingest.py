@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sensorlake.functions import records as rec
+from sensorlake.session import configure
 from sensorlake.sources import landing as land
 
 # Readings made up for the tests.
@@ -219,3 +220,19 @@ def test_csv_exports_of_several_pieces(spark, tmp_path, monkeypatch):
         (folder / name).write_bytes(body)
     rows = land.read_csv_exports(spark, str(tmp_path)).collect()
     assert sorted((r.source_file[-5:], r.device_id, r.location) for r in rows) == [(f, d, v) for f in ("/b.gz", "a.csv") for d, v in (("d1", "é"), ("d2", "a\r\nb"))]
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    configure(spark)
+    paths = [tmp_path / f"{i}.json" for i in range(300)]
+    for path in paths:
+        path.write_text("{}")
+    spark.sparkContext.setJobGroup("look-up", "look-up")
+    try:
+        files = land.read_landing_folder(spark, [str(path) for path in paths])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 100 for s in stages)
+    assert files.count() == 300

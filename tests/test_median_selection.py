@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import median
 from sensorlake.operators.detect import detect_anomalies, device_hour_baselines
 from sensorlake.operators.median import exact_medians
 
@@ -36,6 +37,16 @@ def test_selection_equals_exact_median(spark):
             assert a == b or (math.isnan(a) and math.isnan(b)), (g, accuracy, margin, a, b)
 
 
+def test_small_groups_need_one_pass(spark, monkeypatch):
+    rnd = random.Random(5)
+    sizes = [*range(1, 60), 998, 999, 4998, 4999]
+    values = {n: [rnd.choice((rnd.gauss(0, 1), round(rnd.gauss(0, 1), 1))) for _ in range(n)] for n in sizes}
+    df = spark.createDataFrame([(n, v) for n in sizes for v in values[n]], "g long, v double").repartition(7)
+    monkeypatch.setattr(median, "_middle_of_ranges", None)
+    got = {r.g: (r.n, r.v) for r in exact_medians(df, ["g"], ["v"]).collect()}
+    assert got == {n: (n, pytest.approx(statistics.median(values[n]), rel=1e-12)) for n in sizes}
+
+
 @pytest.fixture
 def no_broadcast(spark):
     settings = {
