@@ -13,7 +13,6 @@ that is cut into lengths of powers of two, which need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import count
 from operator import itemgetter
@@ -24,14 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.bpe import FragmentEncoder, load, tokenizer_file
+from sensorlake.llm.bpe import tokenizer_file
 from sensorlake.llm.common import text_bytes
+from sensorlake.llm.words import word_encoder
 
 CAPACITY = 4096
 END_ID = 2
 # Tokens that a task gathers before it packs them: about 120 windows, in 5 MB.
 GATHERED_TOKENS = 500_000
-REMEMBERED_WORDS = 400_000
 # A document isn't cut to save less padding than this.
 LEAST_CUT = 16
 
@@ -118,24 +117,6 @@ def sequences(lengths: Sequence[int], capacity: int = CAPACITY) -> list[list[Pie
     return whole + fill([[rests[i] for i in window] for window in windows], capacity)
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> FragmentEncoder:
-    """Encodes new words one by one, and remembers many: up to 150 MB.
-
-    A word of lower-case ASCII letters is left as it is by normalization and
-    splitting, so it goes straight to the merges.
-    """
-    tokenizer = load(path)
-    merges = tokenizer.model
-
-    def ids(word: str) -> list[int]:
-        if word.isascii() and word.isalpha() and word.islower():
-            return [token.id for token in merges.tokenize(word)]
-        return tokenizer.encode(word, add_special_tokens=False).ids
-
-    return FragmentEncoder(tokenizer, lambda words: map(ids, words), REMEMBERED_WORDS)
-
-
 SCHEMA = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, token_ids binary"
 
 
@@ -168,8 +149,8 @@ def pack_near_equal(docs: DataFrame, path: str, end_id: int = END_ID, capacity:
         encoder = word_encoder(path)
         next_id, held, gathered = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), np.uint32(end_id)).astype("<u4")
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_texts(batch.column("text")), strict=True):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 held.append((doc_id, ids))
                 gathered += len(ids)
                 if gathered >= GATHERED_TOKENS:

@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sensorlake.llm import bpe, windows
+from sensorlake.llm import bpe, packing, windows, words
 
 
 @pytest.mark.parametrize("typical", [2, 80, 900, 5000])
@@ -44,6 +45,33 @@ def test_words_encode_like_whole_texts():
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", [bpe.WORD_VOCABULARY, packing.BYTE_VOCABULARY + ".json"])
+def test_texts_encoded_together_are_like_each_alone(name, monkeypatch):
+    monkeypatch.setattr(words, "BYTES_AT_ONCE", 2000)
+    tokenizer, rng = bpe.load(bpe.tokenizer_file(name)), random.Random(7)
+    encoder = words.WordEncoder(tokenizer, remembered=300)
+    parts = [*"aeinXZ  .,!*=_1\n\t\x1c\x85ÀéßÖİσΣ日한\u0301\u0338", "The", "ing", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(2000)]
+    encoded = encoder.encode_texts(pa.array([text.encode() for text in texts], pa.binary()))
+    for text, ids in zip(texts, encoded, strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert list(encoder.encode_texts(pa.array([], pa.binary()))) == []
+
+
+def test_each_distinct_word_is_merged_once():
+    encoder, merged = words.WordEncoder(bpe.load(bpe.tokenizer_file())), []
+
+    class Merges:
+        def tokenize(self, word, model=encoder.merges):
+            merged.append(word)
+            return model.tokenize(word)
+
+    encoder.merges = Merges()
+    texts = ["élan vital, éLAN", "vital! Vital élan.", "VITAL élan?!"] * 50
+    assert len(list(encoder.encode_texts(pa.array([text.encode() for text in texts], pa.binary())))) == 150
+    assert len(merged) == len(set(merged)) == 2
+
+
 def test_pieces_join_to_the_encoded_documents(spark):
     texts = [None, "", " \n", "one word", "Same text.", "Same text.", "long words " * 9000, "日本 é <|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(texts)], "doc_id bigint, text string, start string, offset int")
